@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators import constraints as CK
 from starmart.operators import keys as K
+from starmart.operators import quality as Q
 from starmart.operators import reports as R
+from starmart.operators import validation as V
 from starmart.plans.star import StarBuild
-from starmart.sources.tables import read_order_lines
+from starmart.sources.tables import read_order_lines, read_returns
 
 
 def star_build(spark: SparkSession, source_dir: str) -> StarBuild:
@@ -105,3 +108,125 @@ def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_build(spark, source_dir).sales_fact
+
+
+# Contract checks on the delivered lines ---------------------------------------------------
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.not_null_violations(read_order_lines(spark, source_dir))
+
+
+def check_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.text_length_violations(read_order_lines(spark, source_dir))
+
+
+def check_numeric_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.numeric_range_violations(read_order_lines(spark, source_dir))
+
+
+def check_value_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.value_rule_violations(read_order_lines(spark, source_dir))
+
+
+def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CK.repeated_keys(read_order_lines(spark, source_dir), "row_id")
+
+
+# Key checks of the star ------------------------------------------------------------------
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CK.check_unique(star_build(spark, source_dir))
+
+
+def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CK.check_foreign_key(star_build(spark, source_dir))
+
+
+def check_calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CK.check_calendar_coverage(star_build(spark, source_dir))
+
+
+# Data-quality audit ----------------------------------------------------------------------
+
+def dq_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.row_counts(star_build(spark, source_dir))
+
+
+def dq_category_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.category_distribution(star_build(spark, source_dir))
+
+
+def dq_category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.category_share(Q.category_distribution(star_build(spark, source_dir)))
+
+
+def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.duplicate_keys(star_build(spark, source_dir))
+
+
+def dq_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CK.orphans(star_build(spark, source_dir))
+
+
+def dq_staging_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.staging_totals(star_build(spark, source_dir).staged)
+
+
+def dq_fact_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.fact_totals(star_build(spark, source_dir).sales_fact)
+
+
+def dq_customer_summary_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.customer_summary_totals(R.customers_summary(star_build(spark, source_dir)))
+
+
+def dq_shipping_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.shipping_totals(R.sales_by_shipping_mode(star_build(spark, source_dir)))
+
+
+def dq_city_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.city_totals(R.profit_by_city(star_build(spark, source_dir)))
+
+
+def dq_negative_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.negative_profit(star_build(spark, source_dir).sales_fact)
+
+
+def dq_discount_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.discount_range(star_build(spark, source_dir).sales_fact)
+
+
+def dq_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.date_range(star_build(spark, source_dir).staged)
+
+
+def dq_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.reconciliation_of(star_build(spark, source_dir))
+
+
+def dq_audit_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.audit_suite(star_build(spark, source_dir))
+
+
+def dq_lost_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.lost_lines(star_build(spark, source_dir))
+
+
+def dq_customer_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.customer_name_conflicts(star_build(spark, source_dir).clean)
+
+
+def dq_product_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.product_variants(star_build(spark, source_dir).clean)
+
+
+def dq_returns_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.returns_orphans(read_returns(spark, source_dir), star_build(spark, source_dir).staged)
+
+
+def dq_near_duplicate_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.near_duplicate_members(star_build(spark, source_dir).clean)
+
+
+def load_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.reject_summary(read_order_lines(spark, source_dir), star_build(spark, source_dir))

@@ -107,3 +107,23 @@ def value_rule_violations(df: DataFrame, rules: Mapping[str, Column] | None = No
     rules = dict(rules or value_rule_predicates())
     broken = [F.when(~pred, F.struct(F.lit(name).alias("rule"))) for name, pred in rules.items()]
     return _explode_cells(df.where(_any([~p for p in rules.values()])), id_col, broken)
+
+
+# Reference SQL (DuckDB) for the rule checks on delivered ``order_lines``.
+CHECK_NOT_NULL_SQL = "SELECT DISTINCT row_id, column_name FROM (\n" + "\nUNION ALL ".join(
+    f"SELECT row_id, '{c}' AS column_name FROM order_lines WHERE {c} IS NULL"
+    for c in C.ORDER_REQUIRED) + ")"
+
+CHECK_TEXT_LENGTH_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(
+    f"SELECT row_id, '{c}' AS column_name, CAST(length(rtrim({c}, ' ')) AS INTEGER) AS value_length, "
+    f"CAST({n} AS INTEGER) AS max_length FROM order_lines WHERE length(rtrim({c}, ' ')) > {n}"
+    for c, n in C.ORDER_TEXT_LIMITS.items()) + ")"
+
+CHECK_NUMERIC_RANGE_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(
+    f"SELECT row_id, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM order_lines "
+    f"WHERE abs({c}) >= {b}" for c, b in C.ORDER_MONEY_BOUNDS.items()) + ")"
+
+CHECK_VALUE_RULES_SQL = """SELECT DISTINCT * FROM (
+SELECT row_id, 'ship_after_order' AS rule FROM order_lines WHERE NOT (ship_date >= order_date)
+UNION ALL SELECT row_id, 'discount_in_range' FROM order_lines WHERE NOT (discount BETWEEN 0 AND 1)
+UNION ALL SELECT row_id, 'quantity_positive' FROM order_lines WHERE NOT (quantity > 0))"""
