@@ -15,9 +15,11 @@ from starmart.operators import constraints as CK
 from starmart.operators import keys as K
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
+from starmart.operators import staging as ST
 from starmart.operators import validation as V
 from starmart.plans.star import StarBuild
-from starmart.sources.tables import read_order_lines, read_returns
+from starmart.sources.csv_feed import stage_feed
+from starmart.sources.tables import read_feed_csv, read_managers, read_order_lines, read_returns
 
 
 def star_build(spark: SparkSession, source_dir: str) -> StarBuild:
@@ -230,3 +232,15 @@ def dq_near_duplicate_members(spark: SparkSession, source_dir: str) -> DataFrame
 
 def load_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.reject_summary(read_order_lines(spark, source_dir), star_build(spark, source_dir))
+
+
+def stage_orders_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stage_feed(read_feed_csv(spark, source_dir)).rows
+
+
+def stage_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ST.stage_returns(read_returns(spark, source_dir)).rows
+
+
+def stage_managers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ST.stage_managers(read_managers(spark, source_dir)).rows

@@ -99,3 +99,13 @@ tagged AS (SELECT *, {S.first_failing_rule()} AS rule FROM delivered),
 staged AS (SELECT {S.staging_columns()}, loaded_at FROM tagged WHERE rule IS NULL)"""
 
 STAGE_ORDERS_SQL = STAGED_LINES_SQL + "\nSELECT * FROM staged"
+
+STAGE_RETURNS_SQL = """SELECT order_id, returned FROM order_returns
+WHERE order_id IS NOT NULL AND returned IS NOT NULL AND length(rtrim(order_id, ' ')) <= 25"""
+
+STAGE_MANAGERS_SQL = """WITH valid AS (
+  SELECT DISTINCT person, region FROM region_managers
+  WHERE person IS NOT NULL AND region IS NOT NULL
+    AND length(rtrim(person, ' ')) <= 17 AND length(rtrim(region, ' ')) <= 7)
+SELECT person, region FROM valid
+WHERE person IN (SELECT person FROM valid GROUP BY person HAVING count(*) = 1)"""
