@@ -10,14 +10,18 @@ operators at the published star instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart import contracts as C
 from starmart.operators import constraints as CK
 from starmart.operators import keys as K
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
 from starmart.operators import staging as ST
 from starmart.operators import validation as V
+from starmart.plans import warehouse as WH
 from starmart.plans.star import StarBuild
+from starmart.sources import storage as IO
 from starmart.sources.csv_feed import stage_feed
 from starmart.sources.tables import read_feed_csv, read_managers, read_order_lines, read_returns
 
@@ -244,3 +248,74 @@ def stage_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_managers(spark: SparkSession, source_dir: str) -> DataFrame:
     return ST.stage_managers(read_managers(spark, source_dir)).rows
+
+
+# Warehouse: written, checked and published builds ----------------------------------------
+
+def build_star(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stage, cleanse and build the star into a new build folder; publish it if its keys check."""
+    root = root or WH.default_root(spark, source_dir)
+    _, star, _ = WH.build_and_publish(spark, star_build(spark, source_dir), root)
+    return WH.star_counts(star)
+
+
+def publish_report_views(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish a build of the star and the four report views over it; count their rows."""
+    root = root or WH.default_root(spark, source_dir)
+    wh = WH.Warehouse(spark, root)
+    build_id, _, result = WH.build_and_publish(spark, star_build(spark, source_dir), root)
+    if not result.passed:
+        raise RuntimeError(f"build {build_id} failed its key checks; views left unchanged")
+    return WH.view_counts(wh.spark)
+
+
+def fact_clustered_lookup(spark: SparkSession, source_dir: str, first_day: int = 20230101,
+                          last_day: int = 20230331, root: str | None = None) -> DataFrame:
+    """Write the fact clustered by order date, then read one date range back from it."""
+    root = root or WH.default_root(spark, source_dir)
+    path = f"{root}/lookups/{WH.new_build_id()}/sales_fact"
+    IO.write_clustered_fact(star_build(spark, source_dir).sales_fact, path)
+    return IO.read_fact_range(spark, path, first_day, last_day)
+
+
+def export_report_csv(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the shipping and top-cities reports as CSV files; return their lines."""
+    root = root or WH.default_root(spark, source_dir)
+    folder = f"{root}/exports/{WH.new_build_id()}"
+    build = star_build(spark, source_dir)
+    shipping = IO.csv_lines(R.sales_by_shipping_mode(build),
+                            [F.col("total_sales").desc_nulls_first(), F.col("shipping_mode")], "shipping")
+    cities = IO.csv_lines(R.top_cities_by_avg_profit(build),
+                          [F.col("avg_profit").desc_nulls_first(), "city", "state", "country"], "cities")
+    IO.write_csv_lines(shipping, f"{folder}/shipping")
+    IO.write_csv_lines(cities, f"{folder}/cities")
+    return shipping.unionByName(cities)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Provision, stage all deliveries, build, audit, and publish only when the audit passes.
+
+    Returns the reconciliation of the build that is published afterwards: the new one when
+    its orphan and uniqueness checks pass, otherwise the one that stays in place.
+    """
+    root = root or WH.default_root(spark, source_dir)
+    wh = WH.Warehouse(spark, root)
+    wh.provision()
+    orders = ST.stage_orders(read_order_lines(spark, source_dir))
+    feed = stage_feed(read_feed_csv(spark, source_dir))
+    returns = ST.stage_returns(read_returns(spark, source_dir))
+    managers = ST.stage_managers(read_managers(spark, source_dir))
+    csv_rows = feed.rows.select(*C.ORDER_COLUMNS, F.lit(None).cast("timestamp").alias("loaded_at"))
+    build = StarBuild(staged_lines=orders.rows.unionByName(csv_rows))
+    build_id = WH.new_build_id()
+    extra = {"orders_quarantine": orders.quarantine, "orders_csv_quarantine": feed.quarantine,
+             "returns": returns.rows, "returns_quarantine": returns.quarantine,
+             "people": managers.rows, "people_quarantine": managers.quarantine}
+    star = wh.write_build(build, build_id, extra)
+    result = wh.check(star)
+    recon = WH.audit_and_store(wh, build_id)
+    if result.passed:
+        wh.publish(build_id)
+        return recon
+    current = wh.current()
+    return WH.reconciliation_of_build(wh, current) if current else recon

@@ -91,3 +91,6 @@ JOIN geo ON l.country = geo.country AND l.city = geo.city AND l.state = geo.stat
 JOIN prod ON l.product_id = prod.product_id AND l.product_name = prod.product_name
          AND l.category = prod.category AND l.subcategory = prod.subcategory
          AND l.segment = prod.segment"""
+
+FACT_CLUSTERED_LOOKUP_SQL = ("SELECT * FROM (" + FACT_SALES_SQL
+                             + ") WHERE order_date_id BETWEEN 20230101 AND 20230331")

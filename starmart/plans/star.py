@@ -53,6 +53,11 @@ class StarBuild:
         self._staged_lines = staged_lines
         self.dim_rows: dict[str, int] = {}
 
+    @property
+    def from_delivered(self) -> bool:
+        """True when the build stages delivered lines itself."""
+        return self._lines is not None
+
     @cached_property
     def staging(self) -> Staged:
         if self._lines is None:
