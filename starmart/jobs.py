@@ -23,6 +23,7 @@ from starmart.plans import warehouse as WH
 from starmart.plans.star import StarBuild
 from starmart.sources import storage as IO
 from starmart.sources.csv_feed import stage_feed
+from starmart.streaming import ingest as SI
 from starmart.sources.tables import read_feed_csv, read_managers, read_order_lines, read_returns
 
 
@@ -319,3 +320,37 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, root: str | None = N
         return recon
     current = wh.current()
     return WH.reconciliation_of_build(wh, current) if current else recon
+
+
+# Streaming --------------------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{WH.default_root(spark, source_dir)}/streams/{name}-{WH.new_build_id()}"
+
+
+def stream_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the delivered order lines; the accepted lines once all have arrived."""
+    root = _stream_root(spark, source_dir, "orders")
+    return SI.ingest_orders(spark, source_dir, root, path_glob="order_lines.parquet")
+
+
+def stream_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the delivered CSV lines; the accepted rows once all files have arrived."""
+    root = _stream_root(spark, source_dir, "csv")
+    return SI.ingest_csv(spark, source_dir, root, path_glob="order_feed_csv.parquet")
+
+
+def stream_sales_by_shipping_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shipping-mode report kept current while the order lines stream in."""
+    root = _stream_root(spark, source_dir, "shipping")
+    SI.ingest_orders(spark, source_dir, root, path_glob="order_lines.parquet",
+                     totals=("shipping_totals",))
+    return SI.shipping_report(SI.current_totals(spark, root, "shipping_totals"))
+
+
+def stream_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The top-ten cities kept current while the order lines stream in."""
+    root = _stream_root(spark, source_dir, "cities")
+    SI.ingest_orders(spark, source_dir, root, path_glob="order_lines.parquet",
+                     totals=("city_totals",))
+    return SI.top_cities_report(SI.current_totals(spark, root, "city_totals"))
