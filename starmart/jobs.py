@@ -19,6 +19,7 @@ from starmart.operators import quality as Q
 from starmart.operators import reports as R
 from starmart.operators import staging as ST
 from starmart.operators import validation as V
+from starmart.plans import incremental as INC
 from starmart.plans import warehouse as WH
 from starmart.plans.star import StarBuild
 from starmart.sources import storage as IO
@@ -354,3 +355,12 @@ def stream_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     SI.ingest_orders(spark, source_dir, root, path_glob="order_lines.parquet",
                      totals=("city_totals",))
     return SI.top_cities_report(SI.current_totals(spark, root, "city_totals"))
+
+
+def incremental_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension after merging the clean lines month by month.
+
+    Computed in one grouped pass that equals the end state of
+    :class:`starmart.plans.incremental.IncrementalLoader`, the restartable batch job.
+    """
+    return INC.final_customer_dim(star_build(spark, source_dir).clean)
