@@ -261,9 +261,15 @@ def normal_form(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).split()).lower()
 
 
-@F.pandas_udf(T.StringType())
-def _normal_form(values: pd.Series) -> pd.Series:
-    return values.map(normal_form)
+def _normal_form_udf():
+    """A vectorised :func:`normal_form`; defined locally so it ships with the task by value."""
+    import unicodedata as ud
+
+    def normalise(values: pd.Series) -> pd.Series:
+        return values.map(lambda t: None if t is None
+                          else " ".join(ud.normalize("NFC", t).split()).lower())
+
+    return F.pandas_udf(normalise, T.StringType())
 
 
 NEAR_DUPLICATE_ATTRIBUTES = ["ship_mode", "segment", "country", "state", "city", "customer_name"]
@@ -280,7 +286,7 @@ def near_duplicate_members(clean: DataFrame,
                                 for a in attributes]))
     values = (clean.select(cells.alias("_m")).select("_m.*")
               .groupBy("attribute", "value").agg(F.count("*").alias("line_count")))
-    normed = values.withColumn("normalized", _normal_form("value"))
+    normed = values.withColumn("normalized", _normal_form_udf()("value"))
     forms = Window.partitionBy("attribute", "normalized")
     return (normed.withColumn("_values", F.count("*").over(forms))
             .where(F.col("_values") >= 2)
