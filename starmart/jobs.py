@@ -9,6 +9,8 @@ operators at the published star instead.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,36 @@ from starmart.streaming import ingest as SI
 from starmart.sources.tables import read_feed_csv, read_managers, read_order_lines, read_returns
 
 
+_BUILDS: dict[tuple, StarBuild] = {}
+
+
+def _input_identity(spark: SparkSession, source_dir: str) -> tuple:
+    """Names, sizes and modification times of the delivered line files, where visible."""
+    files = sorted(read_order_lines(spark, source_dir).inputFiles())
+    stats = []
+    for f in files:
+        local = f[len("file:"):] if f.startswith("file:") else f
+        try:
+            st = os.stat(local)
+            stats.append((f, st.st_size, st.st_mtime_ns))
+        except OSError:
+            stats.append((f, None, None))
+    return tuple(stats)
+
+
 def star_build(spark: SparkSession, source_dir: str) -> StarBuild:
-    """A lazy star load over the delivered order lines in ``source_dir``."""
-    return StarBuild(read_order_lines(spark, source_dir))
+    """The star load over the delivered order lines in ``source_dir``, shared within a session.
+
+    A build materialises its clean lines and dimensions once (checkpointed), so every job
+    of one session reads the same star instead of re-staging the lines per report. A change
+    to the input files gives a new build.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir),
+           _input_identity(spark, source_dir))
+    build = _BUILDS.get(key)
+    if build is None:
+        build = _BUILDS[key] = StarBuild(read_order_lines(spark, source_dir))
+    return build
 
 
 # Reports -------------------------------------------------------------------------------

@@ -64,10 +64,12 @@ class StarBuild:
             raise ValueError("this build started from staged lines")
         return stage_orders(self._lines)
 
-    @property
+    @cached_property
     def staged(self) -> DataFrame:
-        """Lines of ``stg.orders`` (before replay removal)."""
-        return self._staged_lines if self._staged_lines is not None else self.staging.rows
+        """Lines of ``stg.orders`` (before replay removal), materialised once."""
+        lines = self._staged_lines if self._staged_lines is not None else self.staging.rows
+        checkpoint_dir(lines.sparkSession)
+        return lines.checkpoint(eager=True)
 
     @cached_property
     def cleansed(self) -> Cleansed:
@@ -76,7 +78,6 @@ class StarBuild:
     @cached_property
     def clean(self) -> DataFrame:
         """Clean lines, materialised once for all star tables."""
-        checkpoint_dir(self.staged.sparkSession)
         return self.cleansed.clean.checkpoint(eager=True)
 
     @property
@@ -114,6 +115,10 @@ class StarBuild:
     def calendar_dim(self) -> DataFrame:
         return D.build_calendar_dim(self.clean)
 
+    def calendar_rows(self, name: str) -> int | None:
+        """Days in the calendar: bounded by the date span, not by the number of lines."""
+        return self.calendar_dim.count() if name == "calendar_dim" else None
+
     @cached_property
     def fact_build(self) -> FactBuild:
         return build_sales_fact(self.clean, self.shipping_dim, self.geo_dim, self.customer_dim,

@@ -138,7 +138,8 @@ class Warehouse:
             if t == "sales_fact":
                 IO.write_clustered_fact(build.sales_fact, p("dw", t))
             else:
-                IO.write_dimension(getattr(build, t), p("dw", t), t)
+                table = getattr(build, t)
+                IO.write_dimension(table, p("dw", t), t, build.dim_rows.get(t, build.calendar_rows(t)))
         return self.read_star(build_id)
 
     def read_star(self, build_id: str) -> Star:

@@ -32,10 +32,19 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
-def write_dimension(df: DataFrame, path: str, name: str) -> None:
-    """A dimension range-partitioned and sorted by its lookup columns."""
+def write_dimension(df: DataFrame, path: str, name: str, rows: int | None = None,
+                    single_file_rows: int = 1_000_000) -> None:
+    """A dimension sorted by its lookup columns.
+
+    A dimension of a known size within ``single_file_rows`` is written as one sorted file;
+    a larger one is range-partitioned so each file covers a contiguous key range.
+    """
     order = [F.col(c).asc_nulls_first() for c in DIMENSION_ORDER.get(name, [])]
-    write_new(df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df, path)
+    if rows is not None and rows <= single_file_rows:
+        laid_out = df.coalesce(1).sortWithinPartitions(*order)
+    else:
+        laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    write_new(laid_out, path)
 
 
 def write_clustered_fact(fact: DataFrame, path: str) -> None:

@@ -11,14 +11,25 @@ def _path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has task slots.
+
+    A large table arrives in many splits and is returned unchanged; a small file with a
+    single row group would otherwise push every step before the first shuffle through one
+    task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered order lines (``order_lines``): one row per line, exact repeats possible."""
-    return spark.read.schema(C.DELIVERED_ORDER_LINES).parquet(_path(folder, "order_lines"))
+    return spread(spark.read.schema(C.DELIVERED_ORDER_LINES).parquet(_path(folder, "order_lines")))
 
 
 def read_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Physical lines of delivered CSV files (``order_feed_csv``)."""
-    return spark.read.schema(C.DELIVERED_CSV_LINES).parquet(_path(folder, "order_feed_csv"))
+    return spread(spark.read.schema(C.DELIVERED_CSV_LINES).parquet(_path(folder, "order_feed_csv")))
 
 
 def read_returns(spark: SparkSession, folder: str) -> DataFrame:
