@@ -21,6 +21,7 @@ from starmart.functions import sql as S
 from starmart.functions.text import joined
 from starmart.operators.cleanse import CLEAN_LINES_SQL
 from starmart.operators import constraints as K
+from starmart.operators.constraints import ORPHANS_SQL
 from starmart.operators import reports as R
 
 D38_16 = T.DecimalType(38, 16)
@@ -455,3 +456,30 @@ reasons AS (
   UNION ALL SELECT rule, count(*) FROM tagged WHERE rule IS NOT NULL GROUP BY rule
   UNION ALL SELECT 'replayed_line', count(*) FROM removed)
 SELECT reason, CAST(n AS BIGINT) AS rejected_rows FROM reasons WHERE n > 0"""
+
+
+def _cells(check: str, sql: str, cells: list[str], labels: list[str] | None = None) -> str:
+    label = (" || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in labels) + " || '.' || ") if labels else ""
+    return "\nUNION ALL ".join(
+        f"SELECT '{check}' AS check_name, {label}'{c}' AS item, CAST({c} AS VARCHAR) AS value "
+        f"FROM ({sql}) AS t" for c in cells)
+
+
+AUDIT_SUITE_SQL = "\nUNION ALL ".join([
+    _cells("dq_row_counts", ROW_COUNTS_SQL, ["record_count"], ["table_name"]),
+    _cells("dq_category_distribution", CATEGORY_DISTRIBUTION_SQL, ["product_count"], ["category"]),
+    _cells("dq_duplicate_keys", DUPLICATE_KEYS_SQL, ["duplicate_count"], ["table_name", "customer_id"]),
+    _cells("dq_orphans", ORPHANS_SQL, ["orphaned_records"], ["dimension"]),
+    _cells("dq_staging_totals", STAGING_TOTALS_SQL,
+           ["source", "total_records", "total_sales", "total_profit", "avg_profit", "min_date", "max_date"]),
+    _cells("dq_fact_totals", FACT_TOTALS_SQL,
+           ["source", "total_records", "total_sales", "total_profit", "avg_profit"]),
+    _cells("dq_customer_summary_totals", CUSTOMER_SUMMARY_TOTALS_SQL,
+           ["total_customers", "total_orders_view", "total_sales_view", "total_profit_view"]),
+    _cells("dq_shipping_totals", SHIPPING_TOTALS_SQL,
+           ["shipping_methods_count", "total_sales_all_methods", "total_orders_all_methods"]),
+    _cells("dq_city_totals", CITY_TOTALS_SQL, ["unique_cities", "overall_avg_profit", "overall_total_profit"]),
+    _cells("dq_negative_profit", NEGATIVE_PROFIT_SQL, ["negative_profit_count"]),
+    _cells("dq_discount_range", DISCOUNT_RANGE_SQL, ["min_discount", "max_discount", "avg_discount"]),
+    _cells("dq_date_range", DATE_RANGE_SQL, ["earliest_order", "latest_order", "date_range"]),
+])

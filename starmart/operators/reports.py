@@ -211,3 +211,17 @@ customers AS (SELECT row_number() OVER (ORDER BY customer_id) AS cust_id, custom
 SELECT c.cust_id, c.customer_id, c.customer_name, c.segment, p.city, p.state, p.country,
        CAST(coalesce(p.total_orders, 0) AS BIGINT) AS total_orders, p.total_sales, p.total_profit
 FROM customers c LEFT JOIN per_city p USING (customer_id)"""
+
+
+def _export_sql() -> str:
+    from starmart.sources.storage import csv_lines_sql
+    shipping = csv_lines_sql("shipping", SALES_BY_SHIPPING_MODE_SQL,
+                             ["shipping_mode", "total_sales", "total_orders"],
+                             "total_sales DESC, shipping_mode")
+    cities = csv_lines_sql("cities", TOP_CITIES_BY_AVG_PROFIT_SQL,
+                           ["city", "state", "country", "avg_profit", "total_profit"],
+                           "avg_profit DESC, city, state, country")
+    return shipping + "\nUNION ALL " + cities
+
+
+EXPORT_REPORT_CSV_SQL = _export_sql()

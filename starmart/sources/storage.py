@@ -99,3 +99,18 @@ def csv_lines(report: DataFrame, order: list[Column], name: str) -> DataFrame:
 def write_csv_lines(lines: DataFrame, path: str) -> None:
     """Write lines, in ``line_no`` order, as one text file in a new folder."""
     lines.orderBy("line_no").select("line_text").coalesce(1).write.mode("errorifexists").text(path)
+
+
+def _csv_field_sql(col: str) -> str:
+    v = f"CAST({col} AS VARCHAR)"
+    return (f"CASE WHEN {v} IS NULL THEN '' WHEN contains({v}, ',') OR contains({v}, '\"') "
+            f"THEN '\"' || replace({v}, '\"', '\"\"') || '\"' ELSE {v} END")
+
+
+def csv_lines_sql(report: str, sql: str, columns: list[str], order: str) -> str:
+    """Reference SQL (DuckDB) of :func:`csv_lines` for a report given as SQL."""
+    header = ",".join(f'"{c}"' for c in columns)
+    body = " || ',' || ".join(_csv_field_sql(c) for c in columns)
+    return (f"SELECT '{report}' AS report, CAST(1 AS INTEGER) AS line_no, '{header}' AS line_text\n"
+            f"UNION ALL SELECT '{report}', CAST(row_number() OVER (ORDER BY {order}) + 1 AS INTEGER), "
+            f"{body} FROM ({sql}) AS r")

@@ -92,3 +92,9 @@ def test_audit_suite_equals_single_checks(odd_build):
     dates = Q.date_range(odd_build.staged).first()
     assert suite[("dq_date_range", "earliest_order")] == dates["earliest_order"].isoformat()
     assert "E" not in suite[("dq_discount_range", "avg_discount")]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_audit_suite_matches_reference_sql(which, small_build, odd_build, small_dir, odd_dir):
+    build, folder = (small_build, small_dir) if which == "small" else (odd_build, odd_dir)
+    assert_matches(Q.audit_suite(build), folder, Q.AUDIT_SUITE_SQL)

@@ -85,3 +85,7 @@ def test_failed_checks_leave_previous_star(spark, small_dir, root):
                               star.calendar_dim, bad_fact))
     assert not result.passed
     assert wh.current() == published
+
+
+def test_export_lines_match_reference_sql(spark, odd_dir, root):
+    assert_matches(jobs.export_report_csv(spark, odd_dir, root=root), odd_dir, R.EXPORT_REPORT_CSV_SQL)
