@@ -52,7 +52,11 @@ def tag_replays(staged: DataFrame, content: list[str] | None = None) -> DataFram
 
 def cleanse_orders(staged: DataFrame) -> Cleansed:
     """Split staged lines into clean lines and removed replays (reason ``replayed_line``)."""
-    tagged = tag_replays(staged)
+    return split_replays(tag_replays(staged))
+
+
+def split_replays(tagged: DataFrame) -> Cleansed:
+    """Clean lines and removed replays of lines tagged by :func:`tag_replays`."""
     is_kept = F.col("kept_row_id").isNull() | (F.col("row_id") == F.col("kept_row_id"))
     clean = tagged.where(is_kept).drop("kept_row_id")
     removed = tagged.where(~is_kept).select(

@@ -40,13 +40,16 @@ def resolve_keys(clean: DataFrame, shipping: DataFrame, geo: DataFrame, customer
 
 
 def build_sales_fact(clean: DataFrame, shipping: DataFrame, geo: DataFrame, customer: DataFrame,
-                     product: DataFrame) -> FactBuild:
+                     product: DataFrame, materialise: bool = False) -> FactBuild:
     """Fact rows for lines whose members all resolve; the rest are rejects.
 
     ``sales_id`` is the line's ``row_id``: unique among clean lines, stable across reruns,
-    and free to compute at any scale.
+    and free to compute at any scale. With ``materialise`` the looked-up lines are
+    checkpointed once and the fact and rejects are filters of them.
     """
     j = resolve_keys(clean, shipping, geo, customer, product)
+    if materialise:
+        j = j.checkpoint(eager=True)
     resolved = F.lit(True)
     for k in FACT_KEYS:
         resolved = resolved & F.col(k).isNotNull()

@@ -31,10 +31,15 @@ SMALL_MEMBERS = 1_000_000
 
 @dataclass
 class Keyed:
-    """Members with their key column first, and the number of members."""
+    """Members with their key column first, and the number of members.
+
+    ``materialised`` tells whether ``table`` reads from reliable storage already (the
+    distributed plan) or is still computed from its input (the single-window plan).
+    """
 
     table: DataFrame
     rows: int
+    materialised: bool = False
 
 
 def _order(cols: list[str]) -> list[Column]:
@@ -68,7 +73,7 @@ def assign_keys(members: DataFrame, key_cols: list[str], key_name: str, start_af
         seen += r["n"]
     per_part = F.element_at(F.array(*[F.lit(s).cast("long") for s in shift]), F.col("_part") + 1)
     key = (F.lit(start_after) + F.col("_pos") + per_part + 1).cast("long")
-    return Keyed(tagged.select(key.alias(key_name), *rest), seen)
+    return Keyed(tagged.select(key.alias(key_name), *rest), seen, materialised=True)
 
 
 def surrogate_keys(values: DataFrame, key_cols: list[str], key_name: str) -> DataFrame:

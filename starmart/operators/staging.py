@@ -47,7 +47,11 @@ def stage_orders(lines: DataFrame) -> Staged:
     collapses before the shuffle. Each remaining line either passes every staging rule and
     is typed to the staging schema, or goes to the quarantine with its first failing rule.
     """
-    tagged = tag_order_rules(lines.dropDuplicates(["row_id"]))
+    return split_staging(tag_order_rules(lines.dropDuplicates(["row_id"])))
+
+
+def split_staging(tagged: DataFrame) -> Staged:
+    """Staged rows and quarantine of delivered lines tagged by :func:`tag_order_rules`."""
     rows = narrow_to_staging(tagged, ["loaded_at"])
     quarantine = (tagged.where(F.col("_rule").isNotNull())
                   .select("row_id", F.col("_rule").alias("rule")))

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import contracts as C
 from starmart.operators import dimensions as D
-from starmart.operators.cleanse import Cleansed, cleanse_orders
+from starmart.operators.cleanse import Cleansed, split_replays, tag_replays
 from starmart.operators.fact import FactBuild, build_sales_fact
 from starmart.operators.joins import hint_small
 from starmart.operators.keys import Keyed
-from starmart.operators.staging import Staged, stage_orders
+from starmart.operators.staging import Staged, split_staging, tag_order_rules
 from starmart.session import checkpoint_dir
 
 
@@ -60,33 +60,40 @@ class StarBuild:
 
     @cached_property
     def staging(self) -> Staged:
+        """Staged rows and quarantine, both filters of one materialised rule tagging."""
         if self._lines is None:
             raise ValueError("this build started from staged lines")
-        return stage_orders(self._lines)
+        checkpoint_dir(self._lines.sparkSession)
+        tagged = tag_order_rules(self._lines.dropDuplicates(["row_id"])).checkpoint(eager=True)
+        return split_staging(tagged)
 
     @cached_property
     def staged(self) -> DataFrame:
-        """Lines of ``stg.orders`` (before replay removal), materialised once."""
-        lines = self._staged_lines if self._staged_lines is not None else self.staging.rows
-        checkpoint_dir(lines.sparkSession)
-        return lines.checkpoint(eager=True)
+        """Lines of ``stg.orders`` (before replay removal)."""
+        if self._staged_lines is None:
+            return self.staging.rows
+        checkpoint_dir(self._staged_lines.sparkSession)
+        return self._staged_lines.checkpoint(eager=True)
 
     @cached_property
     def cleansed(self) -> Cleansed:
-        return cleanse_orders(self.staged)
+        """Clean lines and removed replays, both filters of one materialised replay tagging."""
+        return split_replays(tag_replays(self.staged).checkpoint(eager=True))
 
-    @cached_property
+    @property
     def clean(self) -> DataFrame:
-        """Clean lines, materialised once for all star tables."""
-        return self.cleansed.clean.checkpoint(eager=True)
+        """Clean lines for all star tables."""
+        return self.cleansed.clean
 
     @property
     def removed(self) -> DataFrame:
         return self.cleansed.removed
 
     def _dimension(self, name: str, keyed: Keyed) -> DataFrame:
+        """A dimension materialised once, hinted for broadcast when its size is within bound."""
         self.dim_rows[name] = keyed.rows
-        return hint_small(keyed.table, keyed.rows)
+        table = keyed.table if keyed.materialised else keyed.table.checkpoint(eager=True)
+        return hint_small(table, keyed.rows)
 
     @cached_property
     def shipping_dim(self) -> DataFrame:
@@ -121,8 +128,9 @@ class StarBuild:
 
     @cached_property
     def fact_build(self) -> FactBuild:
+        """The fact and its rejects, both filters of one materialised key lookup."""
         return build_sales_fact(self.clean, self.shipping_dim, self.geo_dim, self.customer_dim,
-                                self.product_dim)
+                                self.product_dim, materialise=True)
 
     @property
     def sales_fact(self) -> DataFrame:

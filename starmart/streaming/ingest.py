@@ -31,6 +31,7 @@ from starmart import contracts as C
 from starmart.functions.decimals import exact_sum, mean_half_up
 from starmart.operators import staging as ST
 from starmart.operators.cleanse import _content_match
+from starmart.session import checkpoint_dir
 from starmart.sources.csv_feed import stage_feed
 
 STAGED_COLUMNS = C.ORDER_COLUMNS + ["loaded_at"]
@@ -102,12 +103,18 @@ REMOVED_SCHEMA = "row_id bigint, kept_row_id bigint, reason string"
 
 def judge_order_batch(batch: DataFrame, accepted: DataFrame, quarantined: DataFrame,
                       removed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Accepted, quarantined and removed rows of one micro-batch, given earlier outputs."""
-    staged = ST.stage_orders(batch)
+    """Accepted, quarantined and removed rows of one micro-batch, given earlier outputs.
+
+    The rule tagging and the replay tagging are each materialised once (checkpoint), and
+    the three outputs are filters of them.
+    """
     seen = (accepted.select("row_id").unionByName(quarantined.select("row_id"))
             .unionByName(removed.select("row_id")))
-    fresh = staged.rows.join(seen, "row_id", "left_anti")
-    new_quarantine = staged.quarantine.join(seen, "row_id", "left_anti")
+    tagged = (ST.tag_order_rules(batch.dropDuplicates(["row_id"]))
+              .join(seen, "row_id", "left_anti").checkpoint(eager=True))
+    staged = ST.split_staging(tagged)
+    fresh = staged.rows
+    new_quarantine = staged.quarantine
 
     content = list(C.LINE_CONTENT)
     prior = accepted.select(*content, F.col("row_id").alias("prior_row_id"))
@@ -117,7 +124,8 @@ def judge_order_batch(batch: DataFrame, accepted: DataFrame, quarantined: DataFr
                       .groupBy(*content).agg(F.min("row_id").alias("batch_row_id")))
     t, b = tagged.alias("t"), first_in_batch.alias("b")
     judged = t.join(b, _content_match(t, b, content), "left").select(
-        "t.*", F.coalesce(F.col("t.prior_row_id"), F.col("b.batch_row_id")).alias("kept_row_id"))
+        "t.*", F.coalesce(F.col("t.prior_row_id"), F.col("b.batch_row_id")).alias("kept_row_id")
+    ).checkpoint(eager=True)
     keep = F.col("row_id") == F.col("kept_row_id")
     new_accepted = judged.where(keep).select(*STAGED_COLUMNS)
     new_removed = judged.where(~keep).select("row_id", "kept_row_id",
@@ -164,6 +172,7 @@ class OrderStreamIngest:
             return
         previous = ledger.last_committed()
         attempt = uuid.uuid4().hex
+        checkpoint_dir(ledger.spark)
         batch = batch.persist()
         accepted = ledger.read("accepted", ACCEPTED_SCHEMA)
         quarantined = ledger.read("quarantine", QUARANTINE_SCHEMA)
