@@ -4,11 +4,14 @@ Reports accept any object with the six star tables as attributes: a :class:`Star
 storage (Spark sizes its dimensions from the files) or a :class:`StarBuild` (whose
 dimensions carry a broadcast hint when their counted size is within the bound).
 
-Plans aggregate the fact on its surrogate key before looking up the dimension, so the join
-sees one row per key (or per key and order) instead of one per line; the final grouping by
-dimension attributes merges members such as several postal codes of one city. Distinct
-order counts shuffle on (group, order_id), which spreads even a group that holds most of
-the lines. Money sums are exact decimals, means are exact and rounded half up once.
+Reports without a distinct measure aggregate the fact on its surrogate key before looking
+up the dimension, so the join sees one row per key instead of one per line; the final
+grouping by dimension attributes merges members such as several postal codes of one city.
+Reports with distinct order counts look the dimension up first (a broadcast when it is
+small) and let Spark's distinct aggregation partially aggregate on (group, order_id) before
+its first shuffle, which spreads even a group that holds most of the lines; aggregating on
+(key, order_id) beforehand would only add a shuffle of the same size. Money sums are exact
+decimals, means are exact and rounded half up once.
 """
 
 from __future__ import annotations
@@ -38,13 +41,6 @@ def _profit_total(col: str = "profit") -> F.Column:
     return exact_sum(col, C.MEAN_SCALE).cast(C.PROFIT_TOTAL_TYPE)
 
 
-def _per_key_and_order(fact: DataFrame, key: str) -> DataFrame:
-    """Fact reduced to one row per (dimension key, order) with its sums and line count."""
-    return fact.groupBy(key, "order_id").agg(
-        _sales_total().alias("_sales"), _profit_total().alias("_profit"),
-        F.count("*").alias("_lines"))
-
-
 def sales_by_shipping_mode(star: Star) -> DataFrame:
     """Sales and number of lines per shipping mode, highest sales first (ties by mode)."""
     per_key = star.sales_fact.groupBy("ship_id").agg(
@@ -80,13 +76,13 @@ def top_cities_by_avg_profit(star: Star, k: int = 10) -> DataFrame:
 
 
 def _orders_report(star: Star, dim: DataFrame, key: str, groups: list[str]) -> DataFrame:
-    per_order = _per_key_and_order(star.sales_fact, key)
+    lines = star.sales_fact.select(key, "order_id", "sales", "profit")
     dim = dim.select(key, *groups)
-    grouped = (per_order.join(dim, key).groupBy(*groups)
+    grouped = (lines.join(dim, key).groupBy(*groups)
                .agg(F.count_distinct("order_id").alias("order_count"),
-                    _sales_total("_sales").alias("total_sales"),
-                    _profit_total("_profit").alias("total_profit"),
-                    F.sum("_lines").alias("_lines")))
+                    _sales_total().alias("total_sales"),
+                    _profit_total().alias("total_profit"),
+                    F.count("*").alias("_lines")))
     return grouped.select(
         *groups, "order_count", "total_sales", "total_profit",
         mean_half_up(F.col("total_profit"), F.col("_lines")).alias("avg_profit_per_order"))
@@ -105,20 +101,19 @@ def sales_by_geography(star: Star) -> DataFrame:
 def customers_summary(star: Star, customers: DataFrame | None = None) -> DataFrame:
     """Orders, sales and profit per customer and delivery city, keeping idle customers.
 
-    The fact is reduced per (customer, location, order) and mapped to cities before it meets
-    the customer dimension, so the preserved side of the outer join is the dimension and a
+    The fact is mapped to cities and aggregated per (customer, city) before it meets the
+    customer dimension, so the preserved side of the outer join is the dimension and a
     customer holding many lines adds at most one row per city to it.
     """
     customers = customers if customers is not None else star.customer_dim
     attrs = [c for c in customers.columns if c != "cust_id"]
-    per_order = star.sales_fact.groupBy("cust_id", "geo_id", "order_id").agg(
-        _sales_total().alias("_sales"), _profit_total().alias("_profit"))
+    lines = star.sales_fact.select("cust_id", "geo_id", "order_id", "sales", "profit")
     geo = star.geo_dim.select("geo_id", *CITY)
-    per_city = (per_order.join(geo, "geo_id")
+    per_city = (lines.join(geo, "geo_id")
                 .groupBy("cust_id", *CITY)
                 .agg(F.count_distinct("order_id").alias("total_orders"),
-                     _sales_total("_sales").alias("total_sales"),
-                     _profit_total("_profit").alias("total_profit")))
+                     _sales_total().alias("total_sales"),
+                     _profit_total().alias("total_profit")))
     return (customers.join(per_city, "cust_id", "left")
             .select("cust_id", *attrs, *CITY,
                     F.coalesce(F.col("total_orders"), F.lit(0)).cast("long").alias("total_orders"),
