@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from starmart import contracts as C
 from starmart.functions import sql as S
 from starmart.operators.staging import narrow_to_staging, tag_order_rules
+from starmart.session import checkpoint_dir
 
 # One field: double-quoted (two quotes stand for one) or bare; each starts a line or a comma.
 FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
@@ -38,12 +39,6 @@ class ParsedFeed:
     quarantine: DataFrame
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_replace(field, r'^"|"$', ""), '""', '"')
-    value = F.when(field.startswith('"'), inner).otherwise(field)
-    return F.when(value == "", F.lit(None)).otherwise(value)
-
-
 def _well_typed(name: str, text: Column) -> Column:
     """NULL or a value of the field's declared form."""
     if name in INTEGER_FIELDS:
@@ -68,29 +63,50 @@ def _typed(name: str, text: Column) -> Column:
     return text
 
 
+ALL_TEXT = ", ".join(f"_f{i} string" for i in range(FIELD_COUNT))
+CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "mode": "PERMISSIVE"}
+
+
 def split_lines(feed: DataFrame) -> DataFrame:
-    """Body lines once each, with ``_fields`` (unquoted, NULL for empty) and ``_parses``."""
-    body = (feed.dropDuplicates(["file_name", "line_no"])
-            .where((F.col("line_no") > 1) & (F.col("line_text") != "")))
+    """Body lines once each: ``_f0`` .. ``_f20`` (unquoted, NULL for empty) and ``_shape_ok``.
+
+    Spark's CSV parser reads each line against an explicit all-text schema; one regular
+    expression confirms the line is exactly 21 well-formed fields, which the lenient
+    parser does not enforce. Repeated ``(file_name, line_no)`` rows are dropped after
+    parsing, keeping the parsed struct as one column, so later expressions read its fields
+    instead of re-running the parser for every reference.
+    """
+    body = feed.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     pattern = F.lit(FIELD_PATTERN)
     pieces = F.regexp_extract_all(F.col("line_text"), pattern, 0)
-    raw = F.regexp_extract_all(F.col("line_text"), pattern, 1)
-    covered = F.array_join(pieces, "") == F.col("line_text")
-    return body.select("file_name", "line_no", F.transform(raw, _unquote).alias("_fields"),
-                       (covered & (F.size(raw) == FIELD_COUNT)).alias("_shape_ok"))
+    shape_ok = (F.array_join(pieces, "") == F.col("line_text")) & (F.size(pieces) == FIELD_COUNT)
+    parsed = (body.select("file_name", "line_no", shape_ok.alias("_shape_ok"),
+                          F.from_csv(F.col("line_text"), ALL_TEXT, CSV_OPTIONS).alias("_r"))
+              .dropDuplicates(["file_name", "line_no"]))
+    return parsed.select("file_name", "line_no", "_shape_ok",
+                         *[F.when(F.col(f"_r._f{i}") != "", F.col(f"_r._f{i}")).alias(f"_f{i}")
+                           for i in range(FIELD_COUNT)])
 
 
 def parse_feed(feed: DataFrame) -> ParsedFeed:
-    """Typed rows of parsable lines and a quarantine of the others (reason ``parse``)."""
+    """Typed rows of parsable lines and a quarantine of the others (reason ``parse``).
+
+    The typed, flagged lines are materialised once (checkpoint): both outputs are filters of
+    them, and the staging rules that follow read plain columns.
+    """
     split = split_lines(feed)
-    texts = {c: F.get(F.col("_fields"), i) for i, c in enumerate(C.ORDER_COLUMNS)}
+    texts = {c: F.col(f"_f{i}") for i, c in enumerate(C.ORDER_COLUMNS)}
     typed_ok = F.lit(True)
     for c, t in texts.items():
         typed_ok = typed_ok & _well_typed(c, t)
     parses = F.col("_shape_ok") & F.coalesce(typed_ok, F.lit(False))
-    tagged = split.withColumn("_parses", F.when(F.col("_shape_ok"), parses).otherwise(F.lit(False)))
-    rows = tagged.where("_parses").select(
-        *[_typed(c, texts[c]).alias(c) for c in C.ORDER_COLUMNS], "file_name", "line_no")
+    checkpoint_dir(feed.sparkSession)
+    tagged = split.select(
+        "file_name", "line_no", parses.alias("_parses"),
+        *[_typed(c, texts[c]).alias(c) for c in C.ORDER_COLUMNS]).checkpoint(eager=True)
+    rows = tagged.where("_parses").select(*C.ORDER_COLUMNS, "file_name", "line_no")
     quarantine = tagged.where(~F.col("_parses")).select(
         "file_name", "line_no", F.lit("parse").alias("reason"))
     return ParsedFeed(rows, quarantine)
