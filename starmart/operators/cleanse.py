@@ -30,8 +30,15 @@ class Cleansed:
     removed: DataFrame
 
 
+# Columns of a staged line that may be NULL; every other content column is required.
+NULLABLE_CONTENT = ("postal_code",)
+
+
 def _content_match(left: DataFrame, right: DataFrame, cols: list[str]) -> object:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+    """Equality on every content column, NULL matching NULL where a column may be NULL."""
+    return reduce(lambda a, b: a & b,
+                  [left[c].eqNullSafe(right[c]) if c in NULLABLE_CONTENT else left[c] == right[c]
+                   for c in cols])
 
 
 def tag_replays(staged: DataFrame, content: list[str] | None = None) -> DataFrame:

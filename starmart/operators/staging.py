@@ -21,6 +21,18 @@ class Staged:
     quarantine: DataFrame
 
 
+def one_per_row_id(lines: DataFrame) -> DataFrame:
+    """One row per ``row_id``: exact repeats collapse to one copy.
+
+    A grouped ``min`` over the row as a struct: partial aggregation merges copies before
+    the shuffle (a row repeated many times collapses map-side), and the choice is
+    deterministic even if two different rows ever shared an id.
+    """
+    rest = [c for c in lines.columns if c != "row_id"]
+    return (lines.groupBy("row_id").agg(F.min(F.struct(*rest)).alias("_row"))
+            .select("row_id", *[F.col(f"_row.{c}").alias(c) for c in rest]))
+
+
 def tag_order_rules(lines: DataFrame) -> DataFrame:
     """Add ``_rule``: the first staging rule the line breaks, NULL for a valid line."""
     return lines.withColumn("_rule", first_failing_rule())
@@ -47,7 +59,7 @@ def stage_orders(lines: DataFrame) -> Staged:
     collapses before the shuffle. Each remaining line either passes every staging rule and
     is typed to the staging schema, or goes to the quarantine with its first failing rule.
     """
-    return split_staging(tag_order_rules(lines.dropDuplicates(["row_id"])))
+    return split_staging(tag_order_rules(one_per_row_id(lines)))
 
 
 def split_staging(tagged: DataFrame) -> Staged:

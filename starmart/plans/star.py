@@ -18,7 +18,7 @@ from starmart.operators.cleanse import Cleansed, split_replays, tag_replays
 from starmart.operators.fact import FactBuild, build_sales_fact
 from starmart.operators.joins import hint_small
 from starmart.operators.keys import Keyed
-from starmart.operators.staging import Staged, split_staging, tag_order_rules
+from starmart.operators.staging import Staged, one_per_row_id, split_staging, tag_order_rules
 from starmart.session import checkpoint_dir
 
 
@@ -64,7 +64,7 @@ class StarBuild:
         if self._lines is None:
             raise ValueError("this build started from staged lines")
         checkpoint_dir(self._lines.sparkSession)
-        tagged = tag_order_rules(self._lines.dropDuplicates(["row_id"])).checkpoint(eager=True)
+        tagged = tag_order_rules(one_per_row_id(self._lines)).checkpoint(eager=True)
         return split_staging(tagged)
 
     @cached_property

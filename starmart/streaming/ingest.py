@@ -33,6 +33,7 @@ from starmart.operators import staging as ST
 from starmart.operators.cleanse import _content_match
 from starmart.session import checkpoint_dir
 from starmart.sources.csv_feed import stage_feed
+from starmart.sources.tables import spread
 
 STAGED_COLUMNS = C.ORDER_COLUMNS + ["loaded_at"]
 
@@ -110,7 +111,7 @@ def judge_order_batch(batch: DataFrame, accepted: DataFrame, quarantined: DataFr
     """
     seen = (accepted.select("row_id").unionByName(quarantined.select("row_id"))
             .unionByName(removed.select("row_id")))
-    tagged = (ST.tag_order_rules(batch.dropDuplicates(["row_id"]))
+    tagged = (ST.tag_order_rules(ST.one_per_row_id(spread(batch)))
               .join(seen, "row_id", "left_anti").checkpoint(eager=True))
     staged = ST.split_staging(tagged)
     fresh = staged.rows
@@ -207,7 +208,7 @@ class CsvStreamIngest:
         batch = batch.persist()
         files_seen = ledger.read("files", "file_name string")
         accepted = ledger.read("accepted", _schema_of(C.ORDER_COLUMNS) + ", file_name string, line_no int")
-        fresh_lines = batch.join(files_seen, "file_name", "left_anti")
+        fresh_lines = spread(batch).join(files_seen, "file_name", "left_anti")
         staged = stage_feed(fresh_lines)
         again = staged.rows.join(accepted.select("row_id"), "row_id", "left_semi")
         new_rows = staged.rows.join(accepted.select("row_id"), "row_id", "left_anti")
