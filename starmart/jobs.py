@@ -35,7 +35,8 @@ _BUILDS: dict[tuple, StarBuild] = {}
 
 def _input_identity(spark: SparkSession, source_dir: str) -> tuple:
     """Names, sizes and modification times of the delivered line files, where visible."""
-    files = sorted(read_order_lines(spark, source_dir).inputFiles())
+    files = sorted(spark.read.schema(C.DELIVERED_ORDER_LINES)
+                   .parquet(f"{source_dir.rstrip('/')}/order_lines.parquet").inputFiles())
     stats = []
     for f in files:
         local = f[len("file:"):] if f.startswith("file:") else f
