@@ -159,6 +159,24 @@ class Warehouse:
         no_duplicates = duplicates.limit(1).count() == 0
         return CheckResult(no_orphans and no_duplicates, orphans, duplicates)
 
+    def data_dictionary(self) -> DataFrame:
+        """Published tables and views of both layers with their descriptions and columns.
+
+        Read from the catalog, so it lists what readers see: one row per column with its
+        table, kind, table description and data type.
+        """
+        rows = []
+        for layer in LAYERS:
+            if not self.spark.catalog.databaseExists(layer):
+                continue
+            for table in self.spark.catalog.listTables(layer):
+                for col in self.spark.catalog.listColumns(table.name, layer):
+                    rows.append((layer, table.name, table.tableType, table.description,
+                                 col.name, col.dataType))
+        return self.spark.createDataFrame(
+            rows, "layer string, table_name string, kind string, description string, "
+                  "column_name string, data_type string")
+
     # Publication --------------------------------------------------------------------------
 
     def current(self) -> str | None:

@@ -89,3 +89,13 @@ def test_failed_checks_leave_previous_star(spark, small_dir, root):
 
 def test_export_lines_match_reference_sql(spark, odd_dir, root):
     assert_matches(jobs.export_report_csv(spark, odd_dir, root=root), odd_dir, R.EXPORT_REPORT_CSV_SQL)
+
+
+def test_data_dictionary_lists_published_tables(spark, small_dir, root):
+    jobs.build_star(spark, small_dir, root=root)
+    rows = WH.Warehouse(spark, root).data_dictionary().collect()
+    tables = {(r["layer"], r["table_name"]): r["description"] for r in rows}
+    assert tables[("dw", "sales_fact")].startswith("One row per clean order line")
+    fact_cols = [r["column_name"] for r in rows if r["table_name"] == "sales_fact"]
+    assert fact_cols == [f.name for f in WH.C.SALES_FACT.fields]
+    assert ("dw", "v_sales_by_category") in tables
