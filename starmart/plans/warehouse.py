@@ -267,3 +267,20 @@ UNION ALL SELECT 'dw.v_customers_summary', count(*)
 FROM (SELECT DISTINCT customer_id, city, state, country FROM clean)
 UNION ALL SELECT 'dw.v_sales_by_category', count(DISTINCT category) FROM clean
 UNION ALL SELECT 'dw.v_sales_by_geography', count(*) FROM (SELECT DISTINCT country, state, city FROM clean)"""
+
+
+def _refresh_sql() -> str:
+    from starmart.operators.staging import STAGED_LINES_SQL
+    from starmart.sources.csv_feed import csv_staging_ctes
+
+    assert Q.RECONCILIATION_SQL.startswith(CLEAN_LINES_SQL)
+    assert CLEAN_LINES_SQL.startswith(STAGED_LINES_SQL)
+    orders = STAGED_LINES_SQL.replace("staged AS (SELECT", "staged_orders AS (SELECT", 1)
+    both = (f",\nstaged AS (SELECT * FROM staged_orders UNION ALL "
+            f"SELECT {', '.join(C.ORDER_COLUMNS)}, CAST(NULL AS TIMESTAMPTZ) AS loaded_at FROM csv_accepted)")
+    return (orders + ",\n" + csv_staging_ctes("csv_") + both
+            + CLEAN_LINES_SQL[len(STAGED_LINES_SQL):] + Q.RECONCILIATION_SQL[len(CLEAN_LINES_SQL):])
+
+
+# Reference SQL (DuckDB): reconciliation of a build staged from both order sources.
+WAREHOUSE_REFRESH_SQL = _refresh_sql()

@@ -163,24 +163,30 @@ def _sql_field_value(i: int, name: str) -> str:
 
 _PATTERN_SQL = FIELD_PATTERN.replace("'", "''")
 
-# Reference SQL (DuckDB): accepted rows of the delivered CSV files.
-STAGE_ORDERS_CSV_SQL = f"""WITH body AS (
+def csv_staging_ctes(prefix: str = "") -> str:
+    """Common table expressions ending in ``<prefix>accepted``: the accepted CSV rows."""
+    p = prefix
+    return f"""{p}body AS (
   SELECT DISTINCT file_name, line_no, line_text FROM order_feed_csv WHERE line_no > 1 AND line_text <> ''),
-split AS (
+{p}split AS (
   SELECT file_name, line_no, line_text,
          regexp_extract_all(line_text, '{_PATTERN_SQL}', 0) AS pieces,
          list_transform(regexp_extract_all(line_text, '{_PATTERN_SQL}', 1),
                         lambda f: nullif(CASE WHEN starts_with(f, '"')
                                          THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END, ''))
            AS raw_fields
-  FROM body),
-parsed AS (
+  FROM {p}body),
+{p}parsed AS (
   SELECT file_name, line_no, {", ".join(_sql_field_value(i, c) for i, c in enumerate(C.ORDER_COLUMNS))}
-  FROM split
+  FROM {p}split
   WHERE array_to_string(pieces, '') = line_text AND len(raw_fields) = {FIELD_COUNT}
     AND {" AND ".join(_sql_field_check(i, c) for i, c in enumerate(C.ORDER_COLUMNS))}),
-tagged AS (SELECT *, {S.first_failing_rule()} AS rule FROM parsed),
-valid AS (SELECT {S.staging_columns()}, file_name, line_no FROM tagged WHERE rule IS NULL)
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY file_name, line_no) AS rn FROM valid)
-WHERE rn = 1"""
+{p}tagged AS (SELECT *, {S.first_failing_rule()} AS rule FROM {p}parsed),
+{p}valid AS (SELECT {S.staging_columns()}, file_name, line_no FROM {p}tagged WHERE rule IS NULL),
+{p}accepted AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY file_name, line_no) AS rn FROM {p}valid)
+  WHERE rn = 1)"""
+
+
+# Reference SQL (DuckDB): accepted rows of the delivered CSV files.
+STAGE_ORDERS_CSV_SQL = "WITH " + csv_staging_ctes() + "\nSELECT * FROM accepted"

@@ -64,7 +64,9 @@ def test_export_round_trip(spark, small_dir, root):
 
 
 def test_warehouse_refresh(spark, small_dir, root):
-    recon = {(r["comparison"], r["metric"]): r for r in jobs.warehouse_refresh(spark, small_dir, root=root).collect()}
+    result = jobs.warehouse_refresh(spark, small_dir, root=root)
+    assert_matches(result, small_dir, WH.WAREHOUSE_REFRESH_SQL)
+    recon = {(r["comparison"], r["metric"]): r for r in result.collect()}
     assert len(recon) == 8
     for key, row in recon.items():
         assert row["passed"] == (key[0] != "staging_vs_fact"), key
