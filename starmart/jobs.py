@@ -66,219 +66,271 @@ def star_build(spark: SparkSession, source_dir: str) -> StarBuild:
 # Reports -------------------------------------------------------------------------------
 
 def sales_by_shipping_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total sales and number of lines per shipping mode, highest sales first."""
     return R.sales_by_shipping_mode(star_build(spark, source_dir))
 
 
 def customers_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders, sales and profit per customer and delivery city; idle customers get one row with 0 orders."""
     return R.customers_summary(star_build(spark, source_dir))
 
 
 def customers_summary_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer summary with the segment of each customer's latest line."""
     build = star_build(spark, source_dir)
     return R.customers_summary(build, customers=build.customer_segment_dim)
 
 
 def top_cities_by_avg_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten (city, state, country) groups with the highest exact mean line profit."""
     return R.top_cities_by_avg_profit(star_build(spark, source_dir))
 
 
 def profit_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and total profit and line count for every delivery city."""
     return R.profit_by_city(star_build(spark, source_dir))
 
 
 def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders, sales, profit and mean line profit per product category."""
     return R.sales_by_category(star_build(spark, source_dir))
 
 
 def sales_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders, sales, profit and mean line profit per country, state and city."""
     return R.sales_by_geography(star_build(spark, source_dir))
 
 
 def approx_orders_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct order counts per category, within a few percent."""
     return R.approx_orders_by_category(star_build(spark, source_dir))
 
 
 def approx_orders_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct order counts per country, state and city."""
     return R.approx_orders_by_geography(star_build(spark, source_dir))
 
 
 def approx_orders_per_customer_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct order counts per customer and delivery city."""
     return R.approx_orders_per_customer_city(star_build(spark, source_dir))
 
 
 # Staging and star tables ----------------------------------------------------------------
 
 def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered lines that pass the staging contract, typed to the staging schema."""
     return star_build(spark, source_dir).staged
 
 
 def cleanse_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged lines without replays: of equal lines only the lowest row_id stays."""
     return star_build(spark, source_dir).clean
 
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense keys 1..n for the customers of the clean lines, in code-point order."""
     return K.surrogate_keys(star_build(spark, source_dir).clean, ["customer_id"], "cust_id")
 
 
 def dim_shipping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per distinct shipping mode of the clean lines."""
     return star_build(spark, source_dir).shipping_dim
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per customer; the name of the customer's highest-row_id line."""
     return star_build(spark, source_dir).customer_dim
 
 
 def dim_customer_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension with name and segment from the same latest line."""
     return star_build(spark, source_dir).customer_segment_dim
 
 
 def dim_geo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per distinct delivery location, a NULL postal code being a value of its own."""
     return star_build(spark, source_dir).geo_dim
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per distinct product, name, category, subcategory and customer segment."""
     return star_build(spark, source_dir).product_dim
 
 
 def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per day from the earliest to the latest order or shipping date."""
     return star_build(spark, source_dir).calendar_dim
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per clean line with its four dimension keys and yyyymmdd date keys."""
     return star_build(spark, source_dir).sales_fact
 
 
 # Contract checks on the delivered lines ---------------------------------------------------
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(row_id, column) for every required column a delivered line leaves NULL."""
     return V.not_null_violations(read_order_lines(spark, source_dir))
 
 
 def check_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(row_id, column, length, limit) for text longer than declared, trailing spaces aside."""
     return V.text_length_violations(read_order_lines(spark, source_dir))
 
 
 def check_numeric_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(row_id, column, value) for money that does not fit its staging decimal type."""
     return V.numeric_range_violations(read_order_lines(spark, source_dir))
 
 
 def check_value_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(row_id, rule) for shipping before ordering, discounts outside 0-1, non-positive quantities."""
     return V.value_rule_violations(read_order_lines(spark, source_dir))
 
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line ids carried by more than one delivered row, with their number of rows."""
     return CK.repeated_keys(read_order_lines(spark, source_dir), "row_id")
 
 
 # Key checks of the star ------------------------------------------------------------------
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension business keys held by two or more rows (empty for a correct build)."""
     return CK.check_unique(star_build(spark, source_dir))
 
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose non-NULL key matches no member, for each of four dimensions."""
     return CK.check_foreign_key(star_build(spark, source_dir))
 
 
 def check_calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact date keys the calendar does not cover (empty for a correct build)."""
     return CK.check_calendar_coverage(star_build(spark, source_dir))
 
 
 # Data-quality audit ----------------------------------------------------------------------
 
 def dq_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of staging, the fact and the customer, product and geography dimensions."""
     return Q.row_counts(star_build(spark, source_dir))
 
 
 def dq_category_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension rows per category, largest first."""
     return Q.category_distribution(star_build(spark, source_dir))
 
 
 def dq_category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's percentage of product dimension rows, to one decimal."""
     return Q.category_share(Q.category_distribution(star_build(spark, source_dir)))
 
 
 def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids, product ids and (country, city, state) held by several dimension rows."""
     return Q.duplicate_keys(star_build(spark, source_dir))
 
 
 def dq_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose key matches no member, NULL keys included, for four dimensions."""
     return CK.orphans(star_build(spark, source_dir))
 
 
 def dq_staging_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count, exact sums and mean profit, and order-date bounds of the staged lines."""
     return Q.staging_totals(star_build(spark, source_dir).staged)
 
 
 def dq_fact_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count, exact sums and mean profit of the fact."""
     return Q.fact_totals(star_build(spark, source_dir).sales_fact)
 
 
 def dq_customer_summary_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and summed measures of the customer summary."""
     return Q.customer_summary_totals(R.customers_summary(star_build(spark, source_dir)))
 
 
 def dq_shipping_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and summed measures of the shipping report."""
     return Q.shipping_totals(R.sales_by_shipping_mode(star_build(spark, source_dir)))
 
 
 def dq_city_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct joined city strings, mean of city means and total profit of the city report."""
     return Q.city_totals(R.profit_by_city(star_build(spark, source_dir)))
 
 
 def dq_negative_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of fact lines with profit below zero."""
     return Q.negative_profit(star_build(spark, source_dir).sales_fact)
 
 
 def dq_discount_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Smallest, largest and exact mean discount of the fact."""
     return Q.discount_range(star_build(spark, source_dir).sales_fact)
 
 
 def dq_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest staged order date and the days between them."""
     return Q.date_range(star_build(spark, source_dir).staged)
 
 
 def dq_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging against fact and each report against fact, with differences and a pass flag."""
     return Q.reconciliation_of(star_build(spark, source_dir))
 
 
 def dq_audit_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every audit result of one build as (check, item, value) text rows."""
     return Q.audit_suite(star_build(spark, source_dir))
 
 
 def dq_lost_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged lines that did not reach the fact, with the line that replaced each."""
     return Q.lost_lines(star_build(spark, source_dir))
 
 
 def dq_customer_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose lines carry several names, with the name the dimension keeps."""
     return Q.customer_name_conflicts(star_build(spark, source_dir).clean)
 
 
 def dq_product_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids sold under several (name, category, subcategory) combinations."""
     return Q.product_variants(star_build(spark, source_dir).clean)
 
 
 def dq_returns_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return notices naming no staged order, with their number of rows."""
     return Q.returns_orphans(read_returns(spark, source_dir), star_build(spark, source_dir).staged)
 
 
 def dq_near_duplicate_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored values that differ only in case, spacing or Unicode form from another."""
     return Q.near_duplicate_members(star_build(spark, source_dir).clean)
 
 
 def load_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered rows that never become clean lines, counted by their first reason."""
     return Q.reject_summary(read_order_lines(spark, source_dir), star_build(spark, source_dir))
 
 
 def stage_orders_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted rows of the delivered CSV files, one per row_id, with file and line number."""
     return stage_feed(read_feed_csv(spark, source_dir)).rows
 
 
 def stage_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return notices with both values present and a valid order id length; repeats kept."""
     return ST.stage_returns(read_returns(spark, source_dir)).rows
 
 
 def stage_managers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regional managers, one per person; a person with two regions is quarantined."""
     return ST.stage_managers(read_managers(spark, source_dir)).rows
 
 
