@@ -439,6 +439,17 @@ def stream_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     return SI.top_cities_report(SI.current_totals(spark, root, "city_totals"))
 
 
+def incremental_load(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Merge the clean lines into the star under ``root`` month by month; resumable.
+
+    Committed months are skipped, so running it again after a stop continues where it
+    left off. Returns the customer dimension after the last merged month.
+    """
+    loader = INC.IncrementalLoader(spark, root)
+    loader.load(star_build(spark, source_dir).clean)
+    return loader.customer_dim()
+
+
 def incremental_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension after merging the clean lines month by month.
 

@@ -102,25 +102,30 @@ QUARANTINE_SCHEMA = "row_id bigint, rule string"
 REMOVED_SCHEMA = "row_id bigint, kept_row_id bigint, reason string"
 
 
-def judge_order_batch(batch: DataFrame, accepted: DataFrame, quarantined: DataFrame,
-                      removed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def judge_order_batch(batch: DataFrame, accepted: DataFrame | None, quarantined: DataFrame | None,
+                      removed: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Accepted, quarantined and removed rows of one micro-batch, given earlier outputs.
 
     The rule tagging and the replay tagging are each materialised once (checkpoint), and
-    the three outputs are filters of them.
+    the three outputs are filters of them. Before the first commit there are no earlier
+    outputs (``None``) and the comparisons with them are left out of the plan.
     """
-    seen = (accepted.select("row_id").unionByName(quarantined.select("row_id"))
-            .unionByName(removed.select("row_id")))
-    tagged = (ST.tag_order_rules(ST.one_per_row_id(spread(batch)))
-              .join(seen, "row_id", "left_anti").checkpoint(eager=True))
-    staged = ST.split_staging(tagged)
+    tagged = ST.tag_order_rules(ST.one_per_row_id(spread(batch)))
+    if accepted is not None:
+        seen = (accepted.select("row_id").unionByName(quarantined.select("row_id"))
+                .unionByName(removed.select("row_id")))
+        tagged = tagged.join(seen, "row_id", "left_anti")
+    staged = ST.split_staging(tagged.checkpoint(eager=True))
     fresh = staged.rows
     new_quarantine = staged.quarantine
 
     content = list(C.LINE_CONTENT)
-    prior = accepted.select(*content, F.col("row_id").alias("prior_row_id"))
-    f, p = fresh.alias("f"), prior.alias("p")
-    tagged = f.join(p, _content_match(f, p, content), "left").select("f.*", F.col("p.prior_row_id"))
+    if accepted is not None:
+        prior = accepted.select(*content, F.col("row_id").alias("prior_row_id"))
+        f, p = fresh.alias("f"), prior.alias("p")
+        tagged = f.join(p, _content_match(f, p, content), "left").select("f.*", F.col("p.prior_row_id"))
+    else:
+        tagged = fresh.withColumn("prior_row_id", F.lit(None).cast("long"))
     first_in_batch = (tagged.where(F.col("prior_row_id").isNull())
                       .groupBy(*content).agg(F.min("row_id").alias("batch_row_id")))
     t, b = tagged.alias("t"), first_in_batch.alias("b")
@@ -175,9 +180,12 @@ class OrderStreamIngest:
         attempt = uuid.uuid4().hex
         checkpoint_dir(ledger.spark)
         batch = batch.persist()
-        accepted = ledger.read("accepted", ACCEPTED_SCHEMA)
-        quarantined = ledger.read("quarantine", QUARANTINE_SCHEMA)
-        removed = ledger.read("removed", REMOVED_SCHEMA)
+        if previous is None:
+            accepted = quarantined = removed = None
+        else:
+            accepted = ledger.read("accepted", ACCEPTED_SCHEMA)
+            quarantined = ledger.read("quarantine", QUARANTINE_SCHEMA)
+            removed = ledger.read("removed", REMOVED_SCHEMA)
         new_accepted, new_quarantine, new_removed = judge_order_batch(
             batch, accepted, quarantined, removed)
         ledger.write("accepted", batch_id, attempt, new_accepted)
