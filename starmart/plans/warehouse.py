@@ -170,7 +170,7 @@ class Warehouse:
             if not self.spark.catalog.databaseExists(layer):
                 continue
             for table in self.spark.catalog.listTables(layer):
-                for col in self.spark.catalog.listColumns(table.name, layer):
+                for col in self.spark.catalog.listColumns(f"{layer}.{table.name}"):
                     rows.append((layer, table.name, table.tableType, table.description,
                                  col.name, col.dataType))
         return self.spark.createDataFrame(
