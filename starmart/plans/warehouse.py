@@ -151,10 +151,14 @@ class Warehouse:
     def check(self, star: Star) -> CheckResult:
         """Primary, unique and foreign keys of a written star."""
         orphans = K.orphans(star)
-        duplicates = K.check_unique(star).unionByName(
-            K.repeated_keys(star.sales_fact, "sales_id").select(
-                F.lit("sales_fact").alias("table_name"), F.col("sales_id").cast("string").alias("key_value"),
-                "occurrences"))
+        primary = [("sales_fact", "sales_id"), ("shipping_dim", "ship_id"), ("customer_dim", "cust_id"),
+                   ("geo_dim", "geo_id"), ("product_dim", "prod_id"), ("calendar_dim", "dateid")]
+        duplicates = K.check_unique(star)
+        for table, key in primary:
+            duplicates = duplicates.unionByName(
+                K.repeated_keys(getattr(star, table), key).select(
+                    F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"),
+                    "occurrences"))
         no_orphans = orphans.where(F.col("orphaned_records") != 0).limit(1).count() == 0
         no_duplicates = duplicates.limit(1).count() == 0
         return CheckResult(no_orphans and no_duplicates, orphans, duplicates)
