@@ -102,10 +102,10 @@ def test_audit_suite_matches_reference_sql(which, small_build, odd_build, small_
 
 def test_normaliser_matches_its_rule(spark):
     # Made-up member values: case, inner and outer white space, composed and decomposed forms.
-    values = ["Two  Day", " two day ", "TWO DAY", "Café", "Café", "Same\tDay", None]
+    values = ["Two  Day", " two day ", "TWO DAY", "Caf\u00e9", "Cafe\u0301", "Same\tDay", None]
     df = spark.createDataFrame([(v,) for v in values], "ship_mode string").select(
         "ship_mode", Q._normal_form_udf()("ship_mode").alias("n"))
     got = {r["ship_mode"]: r["n"] for r in df.collect()}
     assert got == {v: Q.normal_form(v) for v in values}
-    assert got["Café"] == got["Café"] == "café"
+    assert got["Cafe\u0301"] == got["Caf\u00e9"] == "caf\u00e9"
     assert got["Same\tDay"] == "same day"
