@@ -54,7 +54,7 @@ def narrow_to_staging(tagged: DataFrame, extra: list[str] | None = None) -> Data
 def stage_orders(lines: DataFrame) -> Staged:
     """Load delivered order lines into ``stg.orders``.
 
-    Exact repeats (rows sharing a ``row_id``) count once; the de-duplication is a hash
+    Exact repeats (rows sharing a ``row_id``) count once; the de-duplication is a grouped
     aggregate on ``row_id`` with map-side partial aggregation, so a heavily repeated line
     collapses before the shuffle. Each remaining line either passes every staging rule and
     is typed to the staging schema, or goes to the quarantine with its first failing rule.

@@ -1,8 +1,10 @@
 """The star load: stage, cleanse, build five dimensions and the fact from one set of lines.
 
-:class:`StarBuild` computes each table on first use. The clean lines are checkpointed to
-the session's reliable checkpoint folder once, so every dimension and the fact read the
-same materialised lines instead of re-running staging and replay removal per table.
+:class:`StarBuild` computes each table on first use and materialises it once in the
+session's reliable checkpoint folder: the rule-tagged lines (staged rows and quarantine are
+filters of them), the replay-tagged lines (clean lines and removed replays), the small
+dimensions and the key-resolved fact (fact and rejects). Later tables and every report read
+those instead of re-running staging, replay removal or lookups.
 """
 
 from __future__ import annotations

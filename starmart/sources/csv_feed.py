@@ -1,9 +1,9 @@
 """Parse delivered CSV order files, held as one row per physical line, with the staging schema.
 
-Each line is split with one regular expression into quoted or bare fields, entirely in
-Spark SQL expressions (no Python per row). A line parses when the fields cover it exactly,
-there are 21 of them, the integer and date fields have their declared form and the money
-fields are plain decimals. Parsed rows then meet the staging contract, as delivered order
+Spark's CSV parser (``from_csv``, explicit all-text schema, doubled quotes as escapes) reads
+each line; one regular expression confirms the line is exactly 21 well-formed fields. A
+line parses when that holds, the integer and date fields have their declared form and the
+money fields are plain decimals. No Python runs per row. Parsed rows then meet the staging contract, as delivered order
 lines do. Every header, empty line and exact repeat of a ``(file_name, line_no)`` row is
 dropped; every other line is accepted once or quarantined with a reason.
 """
