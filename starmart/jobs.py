@@ -457,3 +457,9 @@ def incremental_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     :class:`starmart.plans.incremental.IncrementalLoader`, the restartable batch job.
     """
     return INC.final_customer_dim(star_build(spark, source_dir).clean)
+
+
+def returned_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders, returned orders, sales and returned sales per product category."""
+    returns = ST.stage_returns(read_returns(spark, source_dir)).rows
+    return R.returned_sales_by_category(star_build(spark, source_dir), returns)

@@ -220,3 +220,35 @@ def _export_sql() -> str:
 
 
 EXPORT_REPORT_CSV_SQL = _export_sql()
+
+
+def returned_sales_by_category(star: Star, returns: DataFrame) -> DataFrame:
+    """Orders, sales and returned share per product category.
+
+    A line is returned when its order has at least one staged return notice with
+    ``returned`` true, matched on the exact order id. The returned orders are reduced to
+    distinct ids before they meet the fact (a shuffled join on ``order_id``, broadcast by
+    adaptive execution when small), and the category lookup follows.
+    """
+    returned = returns.where(F.col("returned")).select("order_id").distinct().withColumn(
+        "_returned", F.lit(True))
+    lines = (star.sales_fact.select("prod_id", "order_id", "sales")
+             .join(returned, "order_id", "left")
+             .join(star.product_dim.select("prod_id", "category"), "prod_id"))
+    is_returned = F.coalesce(F.col("_returned"), F.lit(False))
+    return lines.groupBy("category").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.count_distinct(F.when(is_returned, F.col("order_id"))).alias("returned_orders"),
+        _sales_total().alias("total_sales"),
+        exact_sum(F.when(is_returned, F.col("sales")), 4).cast(C.SALES_TOTAL_TYPE).alias("returned_sales"))
+
+
+RETURNED_SALES_BY_CATEGORY_SQL = CLEAN_LINES_SQL + """,
+returned AS (SELECT DISTINCT order_id FROM order_returns
+             WHERE order_id IS NOT NULL AND returned AND length(rtrim(order_id, ' ')) <= 25)
+SELECT c.category, CAST(count(DISTINCT c.order_id) AS BIGINT) AS order_count,
+       CAST(count(DISTINCT CASE WHEN r.order_id IS NOT NULL THEN c.order_id END) AS BIGINT) AS returned_orders,
+       CAST(sum(c.sales) AS DECIMAL(38,4)) AS total_sales,
+       CAST(sum(CASE WHEN r.order_id IS NOT NULL THEN c.sales END) AS DECIMAL(38,4)) AS returned_sales
+FROM clean c LEFT JOIN returned r ON c.order_id = r.order_id
+GROUP BY c.category"""

@@ -67,3 +67,13 @@ def test_approximate_orders_per_customer_city(odd_build):
     assert approx.keys() == truth.keys()
     for k, n in truth.items():
         assert abs(approx[k] - n) <= 0.05 * n, (k, approx[k], n)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_returned_sales_by_category(which, spark, small_build, odd_build, small_dir, odd_dir):
+    from starmart.operators.staging import stage_returns
+    from starmart.sources.tables import read_returns
+    build, folder = (small_build, small_dir) if which == "small" else (odd_build, odd_dir)
+    returns = stage_returns(read_returns(spark, folder)).rows
+    assert_matches(R.returned_sales_by_category(build, returns), folder,
+                   R.RETURNED_SALES_BY_CATEGORY_SQL)
