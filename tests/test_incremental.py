@@ -69,3 +69,14 @@ def test_end_state_matches_reference_sql(which, small_build, odd_build, small_di
     from tests.oracle import assert_matches
     build, folder = (small_build, small_dir) if which == "small" else (odd_build, odd_dir)
     assert_matches(final_customer_dim(build.clean), folder, INCREMENTAL_STAR_LOAD_SQL)
+
+
+def test_loader_on_odd_lines_first_months(spark, odd_build, tmp_path):
+    early = odd_build.clean.where("loaded_at < timestamp'2018-07-01 00:00:00'")
+    loader = IncrementalLoader(spark, str(tmp_path / "star"))
+    loader.load(early)
+    got = sorted(tuple(r) for r in loader.customer_dim().collect())
+    assert got == sorted(tuple(r) for r in final_customer_dim(early).collect())
+    fact = loader.sales_fact()
+    assert fact.count() == early.count()
+    assert fact.where("cust_id IS NULL OR geo_id IS NULL OR prod_id IS NULL OR ship_id IS NULL").count() == 0
