@@ -1,11 +1,13 @@
 """Contract checks and the data-quality audit against their reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators import constraints as K
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
 from starmart.operators import validation as V
+from starmart.plans.star import Star
 from starmart.sources.tables import read_order_lines, read_returns
 from tests.oracle import assert_matches
 
@@ -109,3 +111,27 @@ def test_normaliser_matches_its_rule(spark):
     assert got == {v: Q.normal_form(v) for v in values}
     assert got["Cafe\u0301"] == got["Caf\u00e9"] == "caf\u00e9"
     assert got["Same\tDay"] == "same day"
+
+
+def test_checks_find_injected_defects(spark, small_build):
+    # Deliberately damaged star tables made for the test.
+    b = small_build
+    ship = b.shipping_dim.unionByName(
+        b.shipping_dim.limit(1).withColumn("ship_id", F.lit(10_000).cast("long")))
+    fact = b.sales_fact
+    first, second = [r["sales_id"] for r in fact.orderBy("sales_id").limit(2).collect()]
+    fact = (fact.withColumn("geo_id", F.when(F.col("sales_id") == first, F.lit(None).cast("long"))
+                            .otherwise(F.col("geo_id")))
+                .withColumn("prod_id", F.when(F.col("sales_id") == second, F.lit(-5).cast("long"))
+                            .otherwise(F.col("prod_id"))))
+    day = fact.where(F.col("sales_id") == second).first()["order_date_id"]
+    calendar = b.calendar_dim.where(F.col("dateid") != day)
+    star = Star(ship, b.customer_dim, b.geo_dim, b.product_dim, calendar, fact)
+    unique = K.check_unique(star).collect()
+    assert [(r["table_name"], r["occurrences"]) for r in unique] == [("shipping_dim", 2)]
+    missing = {r["dimension"]: r["missing_rows"] for r in K.check_foreign_key(star).collect()}
+    assert missing == {"customer_dim": 0, "product_dim": 1, "shipping_dim": 0, "geo_dim": 0}
+    orphans = {r["dimension"]: r["orphaned_records"] for r in K.orphans(star).collect()}
+    assert orphans == {"customer_dim": 0, "product_dim": 1, "shipping_dim": 0, "geo_dim": 1}
+    uncovered = {(r["date_key"], r["role"]) for r in K.check_calendar_coverage(star).collect()}
+    assert (day, "order") in uncovered
