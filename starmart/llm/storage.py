@@ -1,0 +1,19 @@
+"""Intermediate tables in the session's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from starmart.session import scratch_path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new shared folder and read it back.
+
+    This cuts the lineage, so a lost executor costs no recomputation of earlier steps, and
+    gives the planner the measured size of the table for its choice of joins.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
