@@ -9,8 +9,6 @@ operators at the published star instead.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +32,10 @@ _BUILDS: dict[tuple, StarBuild] = {}
 
 
 def _input_identity(spark: SparkSession, source_dir: str) -> tuple:
-    """Names, sizes and modification times of the delivered line files, where visible."""
-    files = sorted(spark.read.schema(C.DELIVERED_ORDER_LINES)
-                   .parquet(f"{source_dir.rstrip('/')}/order_lines.parquet").inputFiles())
-    stats = []
-    for f in files:
-        local = f[len("file:"):] if f.startswith("file:") else f
-        try:
-            st = os.stat(local)
-            stats.append((f, st.st_size, st.st_mtime_ns))
-        except OSError:
-            stats.append((f, None, None))
-    return tuple(stats)
+    """One row that changes with the name, size or time of any delivered line file."""
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    lines = spark.read.schema(C.DELIVERED_ORDER_LINES).parquet(f"{source_dir.rstrip('/')}/order_lines.parquet")
+    return tuple(lines.agg(F.count("*"), F.sum(F.xxhash64(*file).cast("decimal(38,0)"))).first())
 
 
 def star_build(spark: SparkSession, source_dir: str) -> StarBuild:
@@ -55,7 +45,7 @@ def star_build(spark: SparkSession, source_dir: str) -> StarBuild:
     of one session reads the same star instead of re-staging the lines per report. A change
     to the input files gives a new build.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir),
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"),
            _input_identity(spark, source_dir))
     build = _BUILDS.get(key)
     if build is None:
@@ -414,19 +404,19 @@ def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
 def stream_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the delivered order lines; the accepted lines once all have arrived."""
     root = _stream_root(spark, source_dir, "orders")
-    return SI.ingest_orders(spark, source_dir, root, path_glob="order_lines.parquet")
+    return SI.ingest_orders(spark, f"{source_dir}/order_lines.parquet", root)
 
 
 def stream_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the delivered CSV lines; the accepted rows once all files have arrived."""
     root = _stream_root(spark, source_dir, "csv")
-    return SI.ingest_csv(spark, source_dir, root, path_glob="order_feed_csv.parquet")
+    return SI.ingest_csv(spark, f"{source_dir}/order_feed_csv.parquet", root)
 
 
 def stream_sales_by_shipping_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shipping-mode report kept current while the order lines stream in."""
     root = _stream_root(spark, source_dir, "shipping")
-    SI.ingest_orders(spark, source_dir, root, path_glob="order_lines.parquet",
+    SI.ingest_orders(spark, f"{source_dir}/order_lines.parquet", root,
                      totals=("shipping_totals",))
     return SI.shipping_report(SI.current_totals(spark, root, "shipping_totals"))
 
@@ -434,7 +424,7 @@ def stream_sales_by_shipping_mode(spark: SparkSession, source_dir: str) -> DataF
 def stream_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The top-ten cities kept current while the order lines stream in."""
     root = _stream_root(spark, source_dir, "cities")
-    SI.ingest_orders(spark, source_dir, root, path_glob="order_lines.parquet",
+    SI.ingest_orders(spark, f"{source_dir}/order_lines.parquet", root,
                      totals=("city_totals",))
     return SI.top_cities_report(SI.current_totals(spark, root, "city_totals"))
 

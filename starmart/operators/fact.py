@@ -11,6 +11,7 @@ from starmart import contracts as C
 from starmart.functions.dates import date_key
 from starmart.operators.cleanse import CLEAN_LINES_SQL
 from starmart.operators.joins import lookup
+from starmart.sources.storage import stored
 
 FACT_KEYS = ["cust_id", "prod_id", "ship_id", "geo_id"]
 
@@ -45,11 +46,11 @@ def build_sales_fact(clean: DataFrame, shipping: DataFrame, geo: DataFrame, cust
 
     ``sales_id`` is the line's ``row_id``: unique among clean lines, stable across reruns,
     and free to compute at any scale. With ``materialise`` the looked-up lines are
-    checkpointed once and the fact and rejects are filters of them.
+    written once and the fact and rejects are filters of them.
     """
     j = resolve_keys(clean, shipping, geo, customer, product)
     if materialise:
-        j = j.checkpoint(eager=True)
+        j = stored(j, "fact")
     resolved = F.lit(True)
     for k in FACT_KEYS:
         resolved = resolved & F.col(k).isNotNull()

@@ -1,8 +1,8 @@
-"""Dimension lookups with a size-checked broadcast.
+"""Dimension lookups.
 
-A dimension is broadcast only after counting its rows against a bound; above the bound the
-lookup stays a shuffled join, which adaptive execution may still turn into a broadcast
-from measured sizes, and whose skewed partitions it splits.
+Dimensions are read from Parquet, so Spark knows their size and broadcasts those within
+``spark.sql.autoBroadcastJoinThreshold``; the others are shuffled joins whose skewed
+partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -12,35 +12,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a dimension that may be shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def hint_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a table of a known row count for broadcasting when it is within the bound."""
-    return F.broadcast(df) if rows <= max_rows else df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Counting stops early: only ``max_rows + 1`` rows are ever needed to decide.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
 
 def lookup(left: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]], take: list[str],
-           null_safe: tuple[str, ...] = (), how: str = "left", check_size: bool = False,
-           max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           null_safe: tuple[str, ...] = (), how: str = "left") -> DataFrame:
     """Join ``left`` to ``dim`` on ``(left_col, dim_col)`` pairs and add the ``take`` columns.
 
-    Columns of ``left`` named in ``null_safe`` match NULL to NULL. A dimension whose size is
-    already known keeps its own broadcast hint; ``check_size`` counts it first instead.
+    Columns of ``left`` named in ``null_safe`` match NULL to NULL.
     """
     renamed = dim.select(*take, *[F.col(d).alias(f"_k_{i}") for i, (_, d) in enumerate(pairs)])
-    if check_size:
-        renamed = broadcast_if_small(renamed, max_broadcast_rows)
     conds = [
         left[l].eqNullSafe(renamed[f"_k_{i}"]) if l in null_safe else left[l] == renamed[f"_k_{i}"]
         for i, (l, _) in enumerate(pairs)

@@ -4,68 +4,46 @@ Keys are ``start_after + 1 .. start_after + n`` in ascending natural-key order (
 order for text, NULLs first), so they depend only on the set of natural keys, never on
 row order, file layout or partition count.
 
-Two plans, chosen by counting the members against a bound:
-
-* Up to ``SMALL_MEMBERS`` members: ``row_number()`` over one ordered window. It runs in a
-  single task, which the bound keeps cheap.
-* Above it: the members are range-partitioned by their natural key and sorted within each
-  partition, so partition ``i`` holds a contiguous slice of the global order. The tagged
-  members are checkpointed to reliable storage so the sampled range boundaries cannot
-  change between passes, even when tasks are retried. The slice sizes (one number per
-  partition) give each partition's starting offset, and a member's key is that offset
-  plus its position in the partition.
+The members are range-partitioned by their natural key and sorted within each partition, so
+partition ``i`` holds a contiguous slice of the global order. The tagged members are written
+to shared storage so the sampled range boundaries cannot change between passes, even when
+tasks are retried. The slice sizes (one number per partition) give each partition's
+starting offset, and a member's key is that offset plus its position in the partition.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir
-
-# Members numbered in a single ordered window; above this the distributed plan is used.
-SMALL_MEMBERS = 1_000_000
+from starmart.sources.storage import stored
 
 
 @dataclass
 class Keyed:
-    """Members with their key column first, and the number of members.
-
-    ``materialised`` tells whether ``table`` reads from reliable storage already (the
-    distributed plan) or is still computed from its input (the single-window plan).
-    """
+    """Members with their key column first, and the number of members."""
 
     table: DataFrame
     rows: int
-    materialised: bool = False
 
 
 def _order(cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def assign_keys(members: DataFrame, key_cols: list[str], key_name: str, start_after: int = 0,
-                small_members: int = SMALL_MEMBERS) -> Keyed:
+def assign_keys(members: DataFrame, key_cols: list[str], key_name: str, start_after: int = 0) -> Keyed:
     """Number ``members`` (each natural key once; other columns carried along)."""
     rest = list(members.columns)
-    probe = members.limit(small_members + 1).count()
-    if probe <= small_members:
-        rank = F.row_number().over(Window.orderBy(*_order(key_cols)))
-        table = members.select((rank + F.lit(start_after)).cast("long").alias(key_name), *rest)
-        return Keyed(table, probe)
-
-    checkpoint_dir(members.sparkSession)
-    tagged = (members.repartitionByRange(*_order(key_cols))
-              .sortWithinPartitions(*_order(key_cols))
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = stored(members.repartitionByRange(*_order(key_cols))
+                    .sortWithinPartitions(*_order(key_cols))
+                    .withColumn("_part", F.spark_partition_id())
+                    .withColumn("_pos", F.monotonically_increasing_id()), "keys")
     # One small row per partition reaches the driver: its size and first position.
     slices = sorted(tagged.groupBy("_part").agg(F.count("*").alias("n"), F.min("_pos").alias("first"))
                     .collect())
-    parts = 1 + max(r["_part"] for r in slices)
+    parts = 1 + max((r["_part"] for r in slices), default=0)
     shift = [0] * parts
     seen = 0
     for r in slices:
@@ -73,7 +51,7 @@ def assign_keys(members: DataFrame, key_cols: list[str], key_name: str, start_af
         seen += r["n"]
     per_part = F.element_at(F.array(*[F.lit(s).cast("long") for s in shift]), F.col("_part") + 1)
     key = (F.lit(start_after) + F.col("_pos") + per_part + 1).cast("long")
-    return Keyed(tagged.select(key.alias(key_name), *rest), seen, materialised=True)
+    return Keyed(tagged.select(key.alias(key_name), *rest), seen)
 
 
 def surrogate_keys(values: DataFrame, key_cols: list[str], key_name: str) -> DataFrame:

@@ -173,7 +173,9 @@ def reconciliation(staging: DataFrame, fact: DataFrame, summary: DataFrame, ship
     folded = _union(parts).groupBy("comparison", "metric").agg(
         F.max(F.when(F.col("role") == "expected", F.col("value"))).alias("expected"),
         F.max(F.when(F.col("role") == "actual", F.col("value"))).alias("actual"))
-    diff = (F.col("actual") - F.col("expected")).cast(D38_16)
+    # Of two 37-digit numbers Spark keeps all 16 places; of 38-digit ones it drops the last.
+    exact = T.DecimalType(37, 16)
+    diff = F.col("actual").cast(exact) - F.col("expected").cast(exact)
     # (d / e) is rounded half up once at scale 6, i.e. 100 * d / e at scale 4.
     pct = F.when(F.col("expected") != 0,
                  ((F.col("difference") / F.col("expected")) * F.lit(100)).cast(T.DecimalType(38, 4)))

@@ -8,8 +8,8 @@ Each batch's fact lines are appended with the keys valid after its merge.
 
 State lives under a root folder: dimension versions and fact slices in fresh
 ``batch=<month>/attempt=<id>`` folders, and one appended ``commits`` row per merged batch
-naming its attempt and the dimension versions it produced. A rerun skips committed
-batches, and a run stopped part-way resumes at the first uncommitted batch; an
+naming its attempt and the dimension versions it produced. A rerun merges only lines the
+fact does not hold yet, and a run stopped part-way resumes at the first uncommitted batch; an
 uncommitted attempt is never read.
 
 :func:`final_customer_dim` states the end result in one pass (a customer's key is its rank
@@ -30,8 +30,9 @@ from pyspark.sql.utils import AnalysisException
 from starmart import contracts as C
 from starmart.functions.dates import date_key, utc_month
 from starmart.operators.cleanse import CLEAN_LINES_SQL
-from starmart.operators.joins import hint_small, lookup
+from starmart.operators.joins import lookup
 from starmart.operators.keys import assign_keys
+from starmart.sources.storage import stored
 
 # Natural key columns of each dimension as they appear on a clean line, and in the table.
 DIMENSIONS = {
@@ -72,29 +73,31 @@ class IncrementalLoader:
         except AnalysisException:
             return None
 
-    def committed(self) -> dict[dt.date, dict]:
-        """Committed batches (one small row each) with their dimension versions and maxima."""
+    def committed(self) -> list[dict]:
+        """Committed batches in order (one small row each) with their dimension versions and maxima."""
         commits = self._commits()
-        return {} if commits is None else {r["batch"]: r.asDict() for r in commits.collect()}
+        return [] if commits is None else [r.asDict() for r in commits.orderBy("number").collect()]
 
     def _dim_path(self, name: str, batch: dt.date, attempt: str) -> str:
         return f"{self.root}/{name}/batch={batch.isoformat()}/attempt={attempt}"
 
     def load(self, clean: DataFrame) -> None:
-        """Merge every not yet committed batch of ``clean``, oldest first."""
-        lines = with_batches(clean)
+        """Merge the lines of ``clean`` that the fact does not hold yet, oldest month first.
+
+        A month that was merged before gets a further batch when more of its lines arrive.
+        """
+        loaded = self.sales_fact().select(F.col("sales_id").alias("row_id"))
+        lines = stored(with_batches(clean).join(loaded, "row_id", "left_anti"), "new-lines")
         months = [r[0] for r in lines.select(BATCH).distinct().orderBy(BATCH).collect()]
         done = self.committed()
-        state = max(done.values(), key=lambda r: r["batch"]) if done else None
+        state = done[-1] if done else None
         for month in months:
-            if month in done:
-                continue
             state = self.merge(lines.where(F.col(BATCH) == F.lit(month)).drop(BATCH), month, state)
 
     def merge(self, batch: DataFrame, month: dt.date, state: dict | None) -> dict:
         attempt = uuid.uuid4().hex
         batch = batch.persist()
-        marker = {"batch": month, "attempt": attempt}
+        marker = {"number": state["number"] + 1 if state else 1, "batch": month, "attempt": attempt}
         dims = {}
         for name, (key, pairs) in DIMENSIONS.items():
             cols = [dim_col for _, dim_col in pairs]
@@ -130,7 +133,7 @@ class IncrementalLoader:
                 path = previous_path
             marker[f"{name}_path"] = path
             marker[f"{name}_max"] = top + keyed.rows
-            dims[name] = hint_small(self.spark.read.parquet(path), top + keyed.rows)
+            dims[name] = self.spark.read.parquet(path)
         self._append_facts(batch, dims, month, attempt)
         row = self.spark.createDataFrame([marker])
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
@@ -154,14 +157,12 @@ class IncrementalLoader:
         done = self.committed()
         if not done:
             return self.spark.createDataFrame([], C.CUSTOMER_DIM)
-        last = max(done.values(), key=lambda r: r["batch"])
-        return self.spark.read.parquet(last["customer_dim_path"]).select(
+        return self.spark.read.parquet(done[-1]["customer_dim_path"]).select(
             "cust_id", "customer_id", "customer_name")
 
     def sales_fact(self) -> DataFrame:
         """Fact lines of committed batches."""
-        done = self.committed()
-        paths = [self._dim_path("sales_fact", r["batch"], r["attempt"]) for r in done.values()]
+        paths = [self._dim_path("sales_fact", r["batch"], r["attempt"]) for r in self.committed()]
         if not paths:
             return self.spark.createDataFrame([], C.SALES_FACT)
         return self.spark.read.parquet(*paths)

@@ -1,7 +1,7 @@
 """The star load: stage, cleanse, build five dimensions and the fact from one set of lines.
 
-:class:`StarBuild` computes each table on first use and materialises it once in the
-session's reliable checkpoint folder: the rule-tagged lines (staged rows and quarantine are
+:class:`StarBuild` computes each table on first use and writes it once as Parquet in the
+session's shared scratch folder: the rule-tagged lines (staged rows and quarantine are
 filters of them), the replay-tagged lines (clean lines and removed replays), the small
 dimensions and the key-resolved fact (fact and rejects). Later tables and every report read
 those instead of re-running staging, replay removal or lookups.
@@ -18,10 +18,9 @@ from starmart import contracts as C
 from starmart.operators import dimensions as D
 from starmart.operators.cleanse import Cleansed, split_replays, tag_replays
 from starmart.operators.fact import FactBuild, build_sales_fact
-from starmart.operators.joins import hint_small
 from starmart.operators.keys import Keyed
 from starmart.operators.staging import Staged, one_per_row_id, split_staging, tag_order_rules
-from starmart.session import checkpoint_dir
+from starmart.sources.storage import stored
 
 
 @dataclass
@@ -53,7 +52,6 @@ class StarBuild:
             raise ValueError("give either delivered lines or staged lines")
         self._lines = lines
         self._staged_lines = staged_lines
-        self.dim_rows: dict[str, int] = {}
 
     @property
     def from_delivered(self) -> bool:
@@ -65,22 +63,19 @@ class StarBuild:
         """Staged rows and quarantine, both filters of one materialised rule tagging."""
         if self._lines is None:
             raise ValueError("this build started from staged lines")
-        checkpoint_dir(self._lines.sparkSession)
-        tagged = tag_order_rules(one_per_row_id(self._lines)).checkpoint(eager=True)
-        return split_staging(tagged)
+        return split_staging(stored(tag_order_rules(one_per_row_id(self._lines)), "staged"))
 
     @cached_property
     def staged(self) -> DataFrame:
         """Lines of ``stg.orders`` (before replay removal)."""
         if self._staged_lines is None:
             return self.staging.rows
-        checkpoint_dir(self._staged_lines.sparkSession)
-        return self._staged_lines.checkpoint(eager=True)
+        return stored(self._staged_lines, "staged")
 
     @cached_property
     def cleansed(self) -> Cleansed:
         """Clean lines and removed replays, both filters of one materialised replay tagging."""
-        return split_replays(tag_replays(self.staged).checkpoint(eager=True))
+        return split_replays(stored(tag_replays(self.staged), "clean"))
 
     @property
     def clean(self) -> DataFrame:
@@ -92,10 +87,8 @@ class StarBuild:
         return self.cleansed.removed
 
     def _dimension(self, name: str, keyed: Keyed) -> DataFrame:
-        """A dimension materialised once, hinted for broadcast when its size is within bound."""
-        self.dim_rows[name] = keyed.rows
-        table = keyed.table if keyed.materialised else keyed.table.checkpoint(eager=True)
-        return hint_small(table, keyed.rows)
+        """A dimension written once, so that joins are planned by its measured size."""
+        return stored(keyed.table, name)
 
     @cached_property
     def shipping_dim(self) -> DataFrame:
@@ -124,10 +117,6 @@ class StarBuild:
     def calendar_dim(self) -> DataFrame:
         return D.build_calendar_dim(self.clean)
 
-    def calendar_rows(self, name: str) -> int | None:
-        """Days in the calendar: bounded by the date span, not by the number of lines."""
-        return self.calendar_dim.count() if name == "calendar_dim" else None
-
     @cached_property
     def fact_build(self) -> FactBuild:
         """The fact and its rejects, both filters of one materialised key lookup."""

@@ -5,10 +5,10 @@ Layout under a root folder::
     builds/<build_id>/stg/orders, stg/orders_quarantine, stg/removed_lines, ...
     builds/<build_id>/dw/<table>          the six star tables
     builds/<build_id>/audit/...           audit and reconciliation of that build
-    published/                            one small Parquet row per published build
+    published/<build_id>/                 one small Parquet row for a published build
 
-A build is written in full to a new folder. Publishing appends one row naming it to
-``published`` (an atomic file commit) and repoints the catalog views of the ``stg`` and
+A build is written in full to a new folder. Publishing writes one row naming it
+to a new folder under ``published`` and repoints the catalog views of the ``stg`` and
 ``dw`` layers. Readers resolve the latest published build, so they never see a half
 written star; a run stopped at any point leaves at most an unpublished folder, and
 running again publishes an equal build. Nothing is ever overwritten or deleted.
@@ -139,7 +139,7 @@ class Warehouse:
                 IO.write_clustered_fact(build.sales_fact, p("dw", t))
             else:
                 table = getattr(build, t)
-                IO.write_dimension(table, p("dw", t), t, build.dim_rows.get(t, build.calendar_rows(t)))
+                IO.write_dimension(table, p("dw", t), t)
         return self.read_star(build_id)
 
     def read_star(self, build_id: str) -> Star:
@@ -186,18 +186,22 @@ class Warehouse:
     def current(self) -> str | None:
         """The latest published build, or None before the first publication."""
         try:
-            marks = self.spark.read.parquet(f"{self.root}/published")
+            marks = self.spark.read.parquet(f"{self.root}/published/*")
         except AnalysisException:
             return None
         row = marks.agg(F.max_by("build_id", "published_at").alias("b")).first()
         return row["b"] if row else None
 
     def publish(self, build_id: str) -> None:
-        """Record the build as published (append-only) and repoint the views."""
+        """Record the build as published and repoint the views.
+
+        Every marker has a folder of its own, so publishers at work together cannot disturb
+        each other's write.
+        """
         marker = self.spark.createDataFrame(
             [(build_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "build_id string, published_at timestamp")
-        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/published")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/published/{build_id}")
         self.point_views(build_id)
 
 

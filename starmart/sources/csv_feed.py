@@ -19,10 +19,11 @@ from pyspark.sql import types as T
 from starmart import contracts as C
 from starmart.functions import sql as S
 from starmart.operators.staging import narrow_to_staging, tag_order_rules
-from starmart.session import checkpoint_dir
+from starmart.sources.storage import stored
 
-# One field: double-quoted (two quotes stand for one) or bare; each starts a line or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One field after its comma: double-quoted (two quotes stand for one) or bare. Possessive
+# quantifiers keep the match of a very long field from going deeper with every character.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -58,8 +59,8 @@ def _typed(name: str, text: Column) -> Column:
     if name in DATE_FIELDS:
         return F.try_to_date(text, "yyyy-MM-dd")
     if name in DECIMAL_FIELDS:
-        wide = C.DELIVERED_ORDER_LINES[name].dataType
-        return text.try_cast(wide)
+        # Wide enough that a value out of range reaches the range rule.
+        return text.try_cast(T.DecimalType(38, 16))
     return text
 
 
@@ -80,8 +81,9 @@ def split_lines(feed: DataFrame) -> DataFrame:
     """
     body = feed.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     pattern = F.lit(FIELD_PATTERN)
-    pieces = F.regexp_extract_all(F.col("line_text"), pattern, 0)
-    shape_ok = (F.array_join(pieces, "") == F.col("line_text")) & (F.size(pieces) == FIELD_COUNT)
+    line = F.concat(F.lit(","), F.col("line_text"))
+    pieces = F.regexp_extract_all(line, pattern, 0)
+    shape_ok = (F.array_join(pieces, "") == line) & (F.size(pieces) == FIELD_COUNT)
     parsed = (body.select("file_name", "line_no", shape_ok.alias("_shape_ok"),
                           F.from_csv(F.col("line_text"), ALL_TEXT, CSV_OPTIONS).alias("_r"))
               .dropDuplicates(["file_name", "line_no"]))
@@ -93,7 +95,7 @@ def split_lines(feed: DataFrame) -> DataFrame:
 def parse_feed(feed: DataFrame) -> ParsedFeed:
     """Typed rows of parsable lines and a quarantine of the others (reason ``parse``).
 
-    The typed, flagged lines are materialised once (checkpoint): both outputs are filters of
+    The typed, flagged lines are written once: both outputs are filters of
     them, and the staging rules that follow read plain columns.
     """
     split = split_lines(feed)
@@ -102,10 +104,9 @@ def parse_feed(feed: DataFrame) -> ParsedFeed:
     for c, t in texts.items():
         typed_ok = typed_ok & _well_typed(c, t)
     parses = F.col("_shape_ok") & F.coalesce(typed_ok, F.lit(False))
-    checkpoint_dir(feed.sparkSession)
-    tagged = split.select(
+    tagged = stored(split.select(
         "file_name", "line_no", parses.alias("_parses"),
-        *[_typed(c, texts[c]).alias(c) for c in C.ORDER_COLUMNS]).checkpoint(eager=True)
+        *[_typed(c, texts[c]).alias(c) for c in C.ORDER_COLUMNS]), "parsed-lines")
     rows = tagged.where("_parses").select(*C.ORDER_COLUMNS, "file_name", "line_no")
     quarantine = tagged.where(~F.col("_parses")).select(
         "file_name", "line_no", F.lit("parse").alias("reason"))
@@ -156,12 +157,12 @@ def _sql_field_value(i: int, name: str) -> str:
     if name in DATE_FIELDS:
         return f"TRY_CAST({f} AS DATE) AS {name}"
     if name in DECIMAL_FIELDS:
-        t = C.DELIVERED_ORDER_LINES[name].dataType
-        return f"TRY_CAST({f} AS DECIMAL({t.precision},{t.scale})) AS {name}"
+        return f"TRY_CAST({f} AS DECIMAL(38,16)) AS {name}"
     return f"{f} AS {name}"
 
 
-_PATTERN_SQL = FIELD_PATTERN.replace("'", "''")
+_PATTERN_SQL = ',("(?:[^"]|"")*"|[^,"]*)'
+
 
 def csv_staging_ctes(prefix: str = "") -> str:
     """Common table expressions ending in ``<prefix>accepted``: the accepted CSV rows."""
@@ -170,8 +171,8 @@ def csv_staging_ctes(prefix: str = "") -> str:
   SELECT DISTINCT file_name, line_no, line_text FROM order_feed_csv WHERE line_no > 1 AND line_text <> ''),
 {p}split AS (
   SELECT file_name, line_no, line_text,
-         regexp_extract_all(line_text, '{_PATTERN_SQL}', 0) AS pieces,
-         list_transform(regexp_extract_all(line_text, '{_PATTERN_SQL}', 1),
+         regexp_extract_all(',' || line_text, '{_PATTERN_SQL}', 0) AS pieces,
+         list_transform(regexp_extract_all(',' || line_text, '{_PATTERN_SQL}', 1),
                         lambda f: nullif(CASE WHEN starts_with(f, '"')
                                          THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END, ''))
            AS raw_fields
@@ -179,7 +180,7 @@ def csv_staging_ctes(prefix: str = "") -> str:
 {p}parsed AS (
   SELECT file_name, line_no, {", ".join(_sql_field_value(i, c) for i, c in enumerate(C.ORDER_COLUMNS))}
   FROM {p}split
-  WHERE array_to_string(pieces, '') = line_text AND len(raw_fields) = {FIELD_COUNT}
+  WHERE array_to_string(pieces, '') = ',' || line_text AND len(raw_fields) = {FIELD_COUNT}
     AND {" AND ".join(_sql_field_check(i, c) for i, c in enumerate(C.ORDER_COLUMNS))}),
 {p}tagged AS (SELECT *, {S.first_failing_rule()} AS rule FROM {p}parsed),
 {p}valid AS (SELECT {S.staging_columns()}, file_name, line_no FROM {p}tagged WHERE rule IS NULL),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart import contracts as C
+from starmart.session import scratch_path
 
 # Lookup columns of each dimension: files are ordered by them so Parquet row-group
 # statistics let a lookup skip everything else.
@@ -24,6 +25,19 @@ DIMENSION_ORDER = {
 ORDER_YEAR = "order_year"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new shared scratch folder and read it back.
+
+    This cuts the lineage, so a lost executor costs no recomputation of earlier steps.
+    Later reads take only the columns they need, and the planner knows the table's size
+    when it chooses joins.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write Parquet to a folder that must not exist yet."""
     writer = df.write.mode("errorifexists")
@@ -32,31 +46,22 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
-def write_dimension(df: DataFrame, path: str, name: str, rows: int | None = None,
-                    single_file_rows: int = 1_000_000) -> None:
-    """A dimension sorted by its lookup columns.
-
-    A dimension of a known size within ``single_file_rows`` is written as one sorted file;
-    a larger one is range-partitioned so each file covers a contiguous key range.
-    """
-    order = [F.col(c).asc_nulls_first() for c in DIMENSION_ORDER.get(name, [])]
-    if rows is not None and rows <= single_file_rows:
-        laid_out = df.coalesce(1).sortWithinPartitions(*order)
-    else:
-        laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    write_new(laid_out, path)
+def write_dimension(df: DataFrame, path: str, name: str) -> None:
+    """A dimension in files that each cover a contiguous, sorted range of its lookup columns."""
+    order = [F.col(c).asc_nulls_first() for c in DIMENSION_ORDER[name]]
+    write_new(df.repartitionByRange(*order).sortWithinPartitions(*order), path)
 
 
 def write_clustered_fact(fact: DataFrame, path: str) -> None:
     """The fact partitioned by order year and sorted by ``order_date_id`` inside each file.
 
-    Range partitioning on the date key gives every task a contiguous, similarly sized date
-    slice (no task per year, so one busy year cannot become one huge task), and each task
+    Range partitioning on date and line id gives every task a contiguous, similarly sized
+    slice, so that neither a busy year nor a busy day becomes one huge task, and each task
     writes sorted files into at most a few year folders. A date-range read then prunes
     other years by folder and other dates by row-group statistics.
     """
     clustered = (fact.withColumn(ORDER_YEAR, (F.col("order_date_id") / 10000).cast("int"))
-                 .repartitionByRange(F.col("order_date_id"))
+                 .repartitionByRange("order_date_id", "sales_id")
                  .sortWithinPartitions(ORDER_YEAR, "order_date_id"))
     write_new(clustered, path, partition_by=[ORDER_YEAR])
 

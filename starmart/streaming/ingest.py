@@ -33,7 +33,7 @@ from starmart.operators import staging as ST
 from starmart.operators.cleanse import _content_match
 from starmart.session import checkpoint_dir
 from starmart.sources.csv_feed import stage_feed
-from starmart.sources.tables import spread
+from starmart.sources.storage import stored
 
 STAGED_COLUMNS = C.ORDER_COLUMNS + ["loaded_at"]
 
@@ -110,12 +110,12 @@ def judge_order_batch(batch: DataFrame, accepted: DataFrame | None, quarantined:
     the three outputs are filters of them. Before the first commit there are no earlier
     outputs (``None``) and the comparisons with them are left out of the plan.
     """
-    tagged = ST.tag_order_rules(ST.one_per_row_id(spread(batch)))
+    tagged = ST.tag_order_rules(ST.one_per_row_id(batch))
     if accepted is not None:
         seen = (accepted.select("row_id").unionByName(quarantined.select("row_id"))
                 .unionByName(removed.select("row_id")))
         tagged = tagged.join(seen, "row_id", "left_anti")
-    staged = ST.split_staging(tagged.checkpoint(eager=True))
+    staged = ST.split_staging(stored(tagged, "batch"))
     fresh = staged.rows
     new_quarantine = staged.quarantine
 
@@ -129,9 +129,8 @@ def judge_order_batch(batch: DataFrame, accepted: DataFrame | None, quarantined:
     first_in_batch = (tagged.where(F.col("prior_row_id").isNull())
                       .groupBy(*content).agg(F.min("row_id").alias("batch_row_id")))
     t, b = tagged.alias("t"), first_in_batch.alias("b")
-    judged = t.join(b, _content_match(t, b, content), "left").select(
-        "t.*", F.coalesce(F.col("t.prior_row_id"), F.col("b.batch_row_id")).alias("kept_row_id")
-    ).checkpoint(eager=True)
+    judged = stored(t.join(b, _content_match(t, b, content), "left").select(
+        "t.*", F.coalesce(F.col("t.prior_row_id"), F.col("b.batch_row_id")).alias("kept_row_id")), "judged")
     keep = F.col("row_id") == F.col("kept_row_id")
     new_accepted = judged.where(keep).select(*STAGED_COLUMNS)
     new_removed = judged.where(~keep).select("row_id", "kept_row_id",
@@ -214,9 +213,9 @@ class CsvStreamIngest:
             return
         attempt = uuid.uuid4().hex
         batch = batch.persist()
-        files_seen = ledger.read("files", "file_name string")
+        seen = ledger.read("lines", "file_name string, line_no int")
         accepted = ledger.read("accepted", _schema_of(C.ORDER_COLUMNS) + ", file_name string, line_no int")
-        fresh_lines = spread(batch).join(files_seen, "file_name", "left_anti")
+        fresh_lines = batch.join(seen, ["file_name", "line_no"], "left_anti")
         staged = stage_feed(fresh_lines)
         again = staged.rows.join(accepted.select("row_id"), "row_id", "left_semi")
         new_rows = staged.rows.join(accepted.select("row_id"), "row_id", "left_anti")
@@ -224,21 +223,19 @@ class CsvStreamIngest:
             again.select("file_name", "line_no", F.lit("duplicate_row").alias("reason")))
         ledger.write("accepted", batch_id, attempt, new_rows)
         ledger.write("quarantine", batch_id, attempt, quarantine)
-        ledger.write("files", batch_id, attempt, fresh_lines.select("file_name").distinct())
+        ledger.write("lines", batch_id, attempt, fresh_lines.select("file_name", "line_no").distinct())
         ledger.commit(batch_id, attempt)
         batch.unpersist()
 
 
 def run_stream(spark: SparkSession, source: str, schema, handler: Callable, checkpoint: str,
-               path_glob: str | None = None, max_files_per_trigger: int | None = None,
-               order_by_name: bool = False) -> None:
-    """Read Parquet files from ``source`` as a stream and process all that are available."""
+               max_files_per_trigger: int | None = None) -> None:
+    """Read a Parquet table, one file or a folder of part files, as a stream and process all that are available."""
     reader = spark.readStream.schema(schema)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(source).writeStream
+    # A stream takes a single file only as the match of a pattern.
+    query = (reader.parquet(f"{source.rstrip('/')}*").writeStream
              .foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -246,21 +243,21 @@ def run_stream(spark: SparkSession, source: str, schema, handler: Callable, chec
     query.awaitTermination()
 
 
-def ingest_orders(spark: SparkSession, source: str, root: str, path_glob: str | None = None,
+def ingest_orders(spark: SparkSession, source: str, root: str,
                   max_files_per_trigger: int | None = None, totals: tuple[str, ...] = ()) -> DataFrame:
     """Stream delivered order lines from ``source`` into ``root``; return the accepted lines."""
     handler = OrderStreamIngest(spark, root, totals)
     run_stream(spark, source, C.DELIVERED_ORDER_LINES, handler, f"{root.rstrip('/')}/_checkpoint",
-               path_glob, max_files_per_trigger)
+               max_files_per_trigger)
     return handler.ledger.read("accepted", ACCEPTED_SCHEMA)
 
 
-def ingest_csv(spark: SparkSession, source: str, root: str, path_glob: str | None = None,
+def ingest_csv(spark: SparkSession, source: str, root: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream CSV lines from ``source`` into ``root``; return the accepted rows."""
     handler = CsvStreamIngest(spark, root)
     run_stream(spark, source, C.DELIVERED_CSV_LINES, handler, f"{root.rstrip('/')}/_checkpoint",
-               path_glob, max_files_per_trigger)
+               max_files_per_trigger)
     return handler.ledger.read(
         "accepted", _schema_of(C.ORDER_COLUMNS) + ", file_name string, line_no int")
 

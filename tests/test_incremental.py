@@ -63,6 +63,14 @@ def test_rerun_skips_and_resume_continues(spark, lines, tmp_path):
     assert resumed.sales_fact().count() == 8
 
 
+def test_later_delivery_within_a_merged_month(spark, lines, tmp_path):
+    loader = IncrementalLoader(spark, str(tmp_path / "star"))
+    loader.load(lines.where("row_id <> 2"))
+    loader.load(lines)
+    assert sorted(r[0] for r in loader.sales_fact().select("sales_id").collect()) == list(range(1, 9))
+    assert loader.sales_fact().where("cust_id IS NULL").count() == 0
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_end_state_matches_reference_sql(which, small_build, odd_build, small_dir, odd_dir):
     from starmart.plans.incremental import INCREMENTAL_STAR_LOAD_SQL

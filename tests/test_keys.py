@@ -1,6 +1,7 @@
-"""Surrogate keys: both plans give dense keys in natural-key order, whatever the partitioning."""
+"""Surrogate keys: dense keys in natural-key order, whatever the partitioning."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import assign_keys
@@ -8,26 +9,28 @@ from starmart.operators.keys import assign_keys
 
 @pytest.mark.parametrize("cols", [["customer_id"], ["country", "city", "state", "postal_code"],
                                   ["product_id", "product_name", "segment"]])
-def test_distributed_plan_equals_window_plan(spark, odd_build, cols):
+def test_keys_equal_row_numbers(spark, odd_build, cols):
     members = odd_build.clean.select(*cols).distinct()
-    window = assign_keys(members, cols, "k").table
-    spread = assign_keys(members.repartition(13), cols, "k", small_members=0)
-    assert spread.materialised and spread.rows == members.count()
-    a = sorted((r["k"], tuple(r[c] for c in cols)) for r in window.collect())
-    b = sorted((r["k"], tuple(r[c] for c in cols)) for r in spread.table.collect())
-    assert a == b
-    assert [k for k, _ in a] == list(range(1, len(a) + 1))
+    order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    expected = sorted(tuple(r) for r in members.select(F.row_number().over(order), F.struct(*cols)).collect())
+    keyed = assign_keys(members.repartition(13), cols, "k")
+    assert keyed.rows == len(expected)
+    assert sorted(tuple(r) for r in keyed.table.select("k", F.struct(*cols)).collect()) == expected
+
+
+def test_no_members_give_no_keys(spark):
+    keyed = assign_keys(spark.createDataFrame([], "v string"), ["v"], "k")
+    assert keyed.rows == 0 and keyed.table.count() == 0
 
 
 def test_keys_follow_code_point_order_with_nulls_first(spark):
     # Made-up members for the test: mixed case, a combining mark and a NULL.
     values = [("b",), ("B",), ("a",), ("\u00e9",), ("e\u0301",), (None,), ("ab",)]
     df = spark.createDataFrame(values, "v string")
-    for small in (10, 0):
-        keyed = assign_keys(df, ["v"], "k", start_after=100, small_members=small).table
-        got = [r["v"] for r in keyed.orderBy("k").collect()]
-        assert got == [None, "B", "a", "ab", "b", "e\u0301", "\u00e9"]
-        assert sorted(r["k"] for r in keyed.collect()) == list(range(101, 108))
+    keyed = assign_keys(df, ["v"], "k", start_after=100).table
+    got = [r["v"] for r in keyed.orderBy("k").collect()]
+    assert got == [None, "B", "a", "ab", "b", "e\u0301", "\u00e9"]
+    assert sorted(r["k"] for r in keyed.collect()) == list(range(101, 108))
 
 
 def test_keys_independent_of_partition_count(spark, small_build):
@@ -35,6 +38,6 @@ def test_keys_independent_of_partition_count(spark, small_build):
     runs = []
     for parts in (1, 3, 17):
         with_parts = members.repartition(parts, F.col("customer_id"))
-        keyed = assign_keys(with_parts, ["customer_id"], "k", small_members=0).table
+        keyed = assign_keys(with_parts, ["customer_id"], "k").table
         runs.append(sorted(tuple(r) for r in keyed.collect()))
     assert runs[0] == runs[1] == runs[2]
