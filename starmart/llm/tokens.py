@@ -38,14 +38,17 @@ STRIDE = 256
 # Words whose ids a Python worker remembers; beyond that it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
+# ASCII punctuation but the apostrophe, which may belong to the letters.
+AFTER_LETTERS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
 _encoders: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    This needs a tokenizer that drops white space and never joins words, as those with
-    word-end marks do. The first text of every call is also encoded whole as a check.
+    This needs a tokenizer that drops white space and joins neither words nor letters with
+    punctuation, as those with word-end marks do. The first text of every call is also encoded whole as a check.
     """
 
     def __init__(self, definition: str):
@@ -54,6 +57,18 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        upper, lower = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("ABZ", "abz"))
+        self.ignores_case = upper == lower
+
+    def parts(self, word: str) -> tuple[str, ...]:
+        """Letters and the punctuation after them, which are encoded apart; else the whole word."""
+        head = word.rstrip(AFTER_LETTERS)
+        if not head.isalpha():
+            return (word,)
+        tail = word[len(head):]
+        if self.ignores_case and head.isascii():
+            head = head.lower()
+        return (head, tail) if tail else (head,)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the number of ids of each text."""
@@ -62,9 +77,12 @@ class WordEncoder:
         distinct = words.dictionary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+        new = {w: self.parts(w) for w in distinct if w not in self.known}
+        parts = list({p for ps in new.values() for p in ps} - self.known.keys())
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, np.uint32).tobytes()
+        for word, ps in new.items():
+            self.known[word] = b"".join([self.known[p] for p in ps])
         encoded = [self.known[w] for w in distinct]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         ids = gather(np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(lengths) - lengths, lengths,
