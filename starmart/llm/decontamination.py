@@ -111,7 +111,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
     rows = exploded(spots.select(*keys, "s.seeds", F.col("s.around").alias("around")), F.col("seeds"), "seed",
                     *keys, "around")
     length = F.least(F.col("item_words"), F.lit(rule.min_overlap))
-    return (rows.join(seeds, "seed")
+    # The seeds alone are a small table: they thin out the rows before the words are joined.
+    known = stored(seeds.select("seed").distinct(), "known-seeds")
+    return (rows.join(known, "seed", "left_semi").join(seeds, "seed")
             .withColumn("equal_words", best_agreement(F.col("around"), F.col("item_around"), length))
             .where(F.col("equal_words") * 100 >= length * rule.min_equal_percent)
             .groupBy(*keys, "item_id").agg(F.max("equal_words").alias("equal_words")))
