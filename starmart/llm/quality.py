@@ -175,7 +175,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Qual
 def keep_good(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged."""
     verdict = score_quality(docs.select(F.struct("*").alias("row"), "doc_id", "text"), labels, rules)
-    return verdict.where("quality.kept").select("row.*")
+    # A plain filter would be pushed down and compute every count anew for each use.
+    return exploded(verdict, F.when(F.col("quality.kept"), F.array("row")), "kept_row").select("kept_row.*")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
