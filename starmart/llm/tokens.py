@@ -36,7 +36,7 @@ END_ID = 1
 MAX_BITS = 20
 STRIDE = 256
 # Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 # ASCII punctuation but the apostrophe, which may belong to the letters.
 AFTER_LETTERS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
