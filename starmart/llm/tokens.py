@@ -17,6 +17,7 @@ Files under the output folder (Parquet):
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -35,8 +36,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 MAX_BITS = 20
 STRIDE = 256
-# Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Parts of words whose ids a Python worker remembers; beyond that it starts afresh.
+REMEMBERED_WORDS = 250_000
+PARTS_AT_ONCE = 500
 
 # ASCII punctuation but the apostrophe, which may belong to the letters.
 AFTER_LETTERS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -56,38 +58,65 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
         upper, lower = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("ABZ", "abz"))
         self.ignores_case = upper == lower
-
-    def parts(self, word: str) -> tuple[str, ...]:
-        """Letters and the punctuation after them, which are encoded apart; else the whole word."""
-        head = word.rstrip(AFTER_LETTERS)
-        if not head.isalpha():
-            return (word,)
-        tail = word[len(head):]
-        if self.ignores_case and head.isascii():
-            head = head.lower()
-        return (head, tail) if tail else (head,)
+        model, vocabulary = json.loads(definition)["model"], self.tokenizer.get_vocab()
+        suffix = model.get("end_of_word_suffix")
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        # Special tokens stand outside the model's vocabulary and are words of their own.
+        self.ends_word[[i for token, i in vocabulary.items()
+                        if suffix and (token.endswith(suffix) or token not in model["vocab"])]] = True
+
+    def parts(self, words: pa.Array) -> pa.Array:
+        """Two parts of every word, encoded apart: its letters, and the punctuation after them.
+
+        A word of another shape is its own first part, with an empty second one.
+        """
+        letters = pc.ascii_rtrim(words, AFTER_LETTERS)
+        plain = pc.utf8_is_alpha(letters)
+        heads = pc.if_else(plain, pc.ascii_lower(letters) if self.ignores_case else letters, words)
+        tails = pc.if_else(plain, pc.replace_substring_regex(words, r"^[^\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+", ""), "")
+        return pa.concat_arrays([heads, tails])
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of every part. Parts are encoded as one text and cut at the word-end marks.
+
+        Every part has at least one such mark, so equal numbers of parts and marks mean one
+        mark each. Otherwise the parts are encoded one by one.
+        """
+        out = []
+        for at in range(0, len(parts), PARTS_AT_ONCE):
+            some = parts[at:at + PARTS_AT_ONCE]
+            joined = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids
+            ids = np.array(joined, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some) and ends[-1] == len(ids):
+                data, cuts = ids.tobytes(), (4 * ends).tolist()
+                out += [data[a:b] for a, b in zip([0, *cuts], cuts)]
+            else:
+                out += [np.array(found.ids, np.uint32).tobytes()
+                        for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the number of ids of each text."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        parts = self.parts(words.dictionary).dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = {w: self.parts(w) for w in distinct if w not in self.known}
-        parts = list({p for ps in new.values() for p in ps} - self.known.keys())
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, np.uint32).tobytes()
-        for word, ps in new.items():
-            self.known[word] = b"".join([self.known[p] for p in ps])
-        encoded = [self.known[w] for w in distinct]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        ids = gather(np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(lengths) - lengths, lengths,
-                     words.indices.to_numpy())
-        ends = np.concatenate([[0], np.cumsum(lengths[words.indices.to_numpy()])])
+            self.known = {"": b""}
+        new = [p for p in distinct if p not in self.known]
+        # Parts of letters alone are one word to the tokenizer, others may be several.
+        for group in ([p for p in new if p.isalpha()], [p for p in new if not p.isalpha()]):
+            self.known.update(zip(group, self.encode_parts(group)))
+        encoded = [self.known[p] for p in distinct]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        # First and second part of every word of the texts, in order.
+        picks = parts.indices.to_numpy().reshape(2, -1)[:, words.indices.to_numpy()].T
+        ids = gather(np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(sizes) - sizes, sizes, picks.reshape(-1))
+        ends = np.concatenate([[0], np.cumsum(sizes[picks].sum(axis=1))])
         per_text = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
         sizes = np.diff(per_text)
         if len(texts):
