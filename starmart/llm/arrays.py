@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 2 << 20
+HASHED_BYTES = 1 << 19
 # Odd multipliers of well-mixed 64-bit hashes.
 _BASE = 0x9E3779B97F4A7C15
 _MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -60,3 +61,17 @@ class Substrings:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words that follow each other in ``data``, taken ``HASHED_BYTES`` at a time.
+
+    Equal words have equal hashes wherever they stand, so memory does not grow with the text.
+    """
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES)).tolist()
+    out = np.empty(len(starts), np.uint64)
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            first = starts[a]
+            out[a:b] = Substrings(data[first:ends[b - 1]]).hashes(starts[a:b] - first, ends[a:b] - first)
+    return out

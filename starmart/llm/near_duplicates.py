@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import Substrings, gather, mix, pieces
+from starmart.llm.arrays import gather, mix, pieces, word_hashes
 from starmart.llm.components import components
 from starmart.sources.storage import stored
 
@@ -38,7 +38,7 @@ class Similarity:
     bands: int = 40
     rows: int = 5
     # Shingles that one task compares at once.
-    block_shingles: int = 1_000_000
+    block_shingles: int = 500_000
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -56,7 +56,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     ends = np.cumsum(counts - blank)
     offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
     data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]] if len(words) else np.zeros(0, np.uint8)
-    hashes = Substrings(data).hashes(offsets[:-1] - offsets[0], offsets[1:] - offsets[0]) if len(words) else np.zeros(0, np.uint64)
+    hashes = word_hashes(data, offsets[:-1] - offsets[0], offsets[1:] - offsets[0])
     out = []
     for end, n in zip(ends.tolist(), (counts - blank).tolist()):
         own = hashes[end - n:end]
