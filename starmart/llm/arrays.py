@@ -23,13 +23,13 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, picks: n
     return values[np.arange(len(shift)) + shift]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of Arrow batches with about ``PIECE_BYTES`` of text each, whole rows."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of Arrow batches with about ``size`` bytes of text each, whole rows."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+        group = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)

@@ -37,7 +37,9 @@ END_ID = 1
 MAX_BITS = 20
 STRIDE = 256
 # Parts of words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 120_000
+# Bytes of text encoded at once; a longer text is taken whole.
+ENCODED_BYTES = 1 << 19
 PARTS_AT_ONCE = 500
 
 # ASCII punctuation but the apostrophe, which may belong to the letters.
@@ -133,7 +135,7 @@ def _encode_texts(definition, end_id: int) -> Callable:
         encoder = _encoders.setdefault(key, None) or WordEncoder(definition.value)
         _encoders[key] = encoder
         block = 0
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", ENCODED_BYTES):
             ids, sizes = encoder.encode(pc.fill_null(piece.column("text"), ""))
             with_end = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
             doc_ids = piece.column("doc_id")
@@ -283,7 +285,8 @@ def _unpack_blocks(lengths, with_ids: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, bits = Code(*lengths.value).decoder()
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 found = unpack(row["data"], row["offsets"], row["n_ids"], ids, bits).astype("<u4")
                 sizes = np.frombuffer(row["sizes"], "<i8")
                 ends = np.cumsum(sizes)
