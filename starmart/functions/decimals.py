@@ -10,6 +10,8 @@ from rounding the exact value, so the result is the exact mean rounded half up.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,20 @@ def exact_mean(col: Column | str, scale: int = 16) -> Column:
     return mean_half_up(exact_sum(c, scale), F.count(c), scale)
 
 
+def ratio_half_up(part: Column, whole: Column) -> Column:
+    """``part / whole`` rounded half up (away from zero) to 4 places; NULL when ``whole`` is 0.
+
+    Both have at most 4 decimal places and 26 digits before them. One integer division of
+    the doubled values decides the last digit, so nothing is rounded twice.
+    """
+    wide = T.DecimalType(30, 4)
+    part, whole = part.cast(wide), whole.cast(wide)
+    above = F.abs(part) * F.lit(20000).cast(T.DecimalType(5, 0)) + F.abs(whole)
+    units = F.call_function("div", above, F.abs(whole) * F.lit(2).cast(T.DecimalType(1, 0)))
+    signed = F.when((part < 0) == (whole < 0), units).otherwise(-units)
+    return F.when(whole != 0, (signed.cast(T.DecimalType(20, 0)) * F.lit(Decimal("0.0001"))).cast(T.DecimalType(38, 4)))
+
+
 def int_div(a: Column, b: Column) -> Column:
     """Exact floor division of a non-negative integer by a positive one."""
     whole = (a - F.pmod(a, b)).cast(T.DecimalType(38, 0))

@@ -453,3 +453,18 @@ def returned_sales_by_category(spark: SparkSession, source_dir: str) -> DataFram
     """Distinct orders, returned orders, sales and returned sales per product category."""
     returns = ST.stage_returns(read_returns(spark, source_dir)).rows
     return R.returned_sales_by_category(star_build(spark, source_dir), returns)
+
+
+def sales_by_manager(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, sales and profit of each regional manager's region."""
+    return R.sales_by_manager(star_build(spark, source_dir).clean, stage_managers(spark, source_dir))
+
+
+def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, sales and profit per month, with sales growth over the year before."""
+    return R.sales_by_month(star_build(spark, source_dir))
+
+
+def delivery_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from order to shipping per shipping mode."""
+    return R.delivery_times(star_build(spark, source_dir))

@@ -16,13 +16,14 @@ decimals, means are exact and rounded half up once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import contracts as C
 from starmart.functions import sql as S
-from starmart.functions.decimals import exact_sum, mean_half_up
+from starmart.functions.decimals import exact_sum, mean_half_up, ratio_half_up
 from starmart.operators.cleanse import CLEAN_LINES_SQL
+from starmart.operators.staging import STAGE_MANAGERS_SQL
 from starmart.plans.star import Star
 
 CITY = ["city", "state", "country"]
@@ -252,3 +253,106 @@ SELECT c.category, CAST(count(DISTINCT c.order_id) AS BIGINT) AS order_count,
        CAST(sum(CASE WHEN r.order_id IS NOT NULL THEN c.sales END) AS DECIMAL(38,4)) AS returned_sales
 FROM clean c LEFT JOIN returned r ON c.order_id = r.order_id
 GROUP BY c.category"""
+
+
+def sales_by_manager(clean: DataFrame, managers: DataFrame) -> DataFrame:
+    """Orders, sales, profit and mean line profit of every regional manager's region.
+
+    The star has no sales regions, so this reads the clean lines. They are reduced to one row
+    per region before they meet the managers. Managers without sales have no orders and NULL
+    totals; a region without manager has a NULL person; managers of one region each show all of it.
+    """
+    regions = clean.groupBy("region").agg(
+        F.count_distinct("order_id").alias("order_count"), _sales_total().alias("total_sales"),
+        _profit_total().alias("total_profit"), F.count("*").alias("_lines"))
+    return managers.select("person", "region").join(regions, "region", "full").select(
+        "person", "region", F.coalesce("order_count", F.lit(0)).cast("long").alias("order_count"),
+        "total_sales", "total_profit",
+        mean_half_up(F.col("total_profit"), F.col("_lines")).alias("avg_profit_per_order"))
+
+
+SALES_BY_MANAGER_SQL = CLEAN_LINES_SQL + f""",
+managers AS ({STAGE_MANAGERS_SQL}),
+regions AS (SELECT region, {_ORDERS_MEASURES} FROM clean GROUP BY region)
+SELECT m.person, coalesce(m.region, r.region) AS region, coalesce(r.order_count, 0) AS order_count,
+       r.total_sales, r.total_profit, r.avg_profit_per_order
+FROM managers m FULL JOIN regions r ON m.region = r.region"""
+
+
+def sales_by_month(star: Star) -> DataFrame:
+    """Orders, sales and profit per calendar month, and sales growth over the year before.
+
+    Every month from the first order to the last has a row, so the same month of the year
+    before is always twelve rows earlier. The window that looks there sees one row per month.
+    """
+    # Months are counted through: year * 12 + month - 1.
+    month = F.floor(F.col("order_date_id") / 10000) * 12 + F.floor(F.col("order_date_id") / 100) % 100 - 1
+    totals = star.sales_fact.groupBy(month.cast("int").alias("_month")).agg(
+        F.count_distinct("order_id").alias("order_count"), _sales_total().alias("total_sales"),
+        _profit_total().alias("total_profit"))
+    span = star.sales_fact.agg(F.min(month).cast("int").alias("first"), F.max(month).cast("int").alias("last"))
+    months = span.select(F.explode(F.sequence("first", "last")).alias("_month"))
+    filled = months.join(totals, "_month", "left").select(
+        F.floor(F.col("_month") / 12).cast("int").alias("year"), (F.col("_month") % 12 + 1).alias("month"),
+        F.coalesce("order_count", F.lit(0)).cast("long").alias("order_count"),
+        F.coalesce("total_sales", F.lit(0).cast(C.SALES_TOTAL_TYPE)).alias("total_sales"),
+        F.coalesce("total_profit", F.lit(0).cast(C.PROFIT_TOTAL_TYPE)).alias("total_profit"))
+    compared = filled.withColumn("sales_year_ago", F.lag("total_sales", 12).over(Window.orderBy("year", "month")))
+    now, before = (F.col(c).cast("decimal(28,4)") for c in ("total_sales", "sales_year_ago"))
+    growth = ratio_half_up((now - before).cast("decimal(28,4)") * F.lit(100).cast("decimal(3,0)"), before)
+    return compared.withColumn("growth_pct", growth).orderBy("year", "month")
+
+
+SALES_BY_MONTH_SQL = CLEAN_LINES_SQL + """,
+totals AS (SELECT date_trunc('month', order_date)::DATE AS m, count(DISTINCT order_id) AS n,
+                  sum(sales) AS sales, sum(profit) AS profit FROM clean GROUP BY ALL),
+months AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS m FROM totals),
+filled AS (SELECT m, coalesce(n, 0) AS n, coalesce(sales, 0)::DECIMAL(38,4) AS sales,
+                  coalesce(profit, 0)::DECIMAL(38,16) AS profit FROM months LEFT JOIN totals USING (m)),
+compared AS (SELECT a.*, b.sales AS ago, replace((a.sales - b.sales)::VARCHAR, '.', '')::HUGEINT AS more,
+                    replace(b.sales::VARCHAR, '.', '')::HUGEINT AS base
+             FROM filled a LEFT JOIN filled b ON b.m = (a.m - INTERVAL 1 YEAR)::DATE)
+SELECT year(m)::INTEGER AS year, month(m)::INTEGER AS month, n::BIGINT AS order_count, sales AS total_sales,
+       profit AS total_profit, ago AS sales_year_ago,
+       (CASE WHEN base <> 0 THEN (sign(more) * ((2000000 * abs(more) + base) // (2 * base)))::DECIMAL(30,0) * 0.0001
+        END)::DECIMAL(38,4) AS growth_pct
+FROM compared ORDER BY year, month"""
+
+
+def delivery_times(star: Star) -> DataFrame:
+    """Days from order to shipping per shipping mode: mean, median, 95th percentile, maximum.
+
+    Lines shipped before their order are counted as early and left out of the other figures.
+    The fact is reduced to a count per mode and number of days first; exact percentiles are
+    read off the running totals of those few counts.
+    """
+    ordered, shipped = (F.to_date(F.col(c).cast("string"), "yyyyMMdd") for c in ("order_date_id", "ship_date_id"))
+    counts = (star.sales_fact.groupBy("ship_id", F.datediff(shipped, ordered).alias("days")).agg(F.count("*").alias("n"))
+              .join(star.shipping_dim.select("ship_id", "shipping_mode"), "ship_id")
+              .groupBy("shipping_mode", "days").agg(F.sum("n").alias("n")))
+    on_time = F.when(F.col("days") >= 0, F.col("n")).otherwise(0)
+    mode = Window.partitionBy("shipping_mode")
+    running = counts.select(
+        "*", F.sum(on_time).over(mode.orderBy("days")).alias("_up_to"), F.sum(on_time).over(mode).alias("_all"))
+    valid = F.col("days") >= 0
+
+    def percentile(p: int) -> F.Column:
+        return F.min(F.when(valid & (100 * F.col("_up_to") >= p * F.col("_all")), F.col("days")))
+
+    total_days = F.sum(F.when(valid, F.col("days") * F.col("n")))
+    return running.groupBy("shipping_mode").agg(
+        F.sum("n").alias("lines"), F.sum(F.when(valid, 0).otherwise(F.col("n"))).alias("early_lines"),
+        ratio_half_up(total_days, F.max("_all")).alias("mean_days"),
+        percentile(50).alias("median_days"), percentile(95).alias("p95_days"),
+        F.max(F.when(valid, F.col("days"))).alias("max_days"))
+
+
+DELIVERY_TIMES_SQL = CLEAN_LINES_SQL + f""",
+times AS (SELECT ship_mode, date_diff('day', order_date, ship_date) AS days FROM clean),
+modes AS (SELECT ship_mode, count(*) AS lines, count(*) FILTER (days < 0) AS early, count(*) FILTER (days >= 0) AS n,
+                 sum(days) FILTER (days >= 0) AS total, list_sort(list(days) FILTER (days >= 0)) AS sorted
+          FROM times GROUP BY ship_mode)
+SELECT ship_mode AS shipping_mode, lines, early AS early_lines, {S.mean_half_up("total", "n", 4)} AS mean_days,
+       sorted[(n + 1) // 2]::INTEGER AS median_days, sorted[(95 * n + 99) // 100]::INTEGER AS p95_days,
+       sorted[n]::INTEGER AS max_days
+FROM modes"""

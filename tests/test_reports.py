@@ -2,6 +2,7 @@
 
 import pytest
 
+from starmart.functions.decimals import ratio_half_up
 from starmart.operators import dimensions as D
 from starmart.operators import fact as FT
 from starmart.operators import reports as R
@@ -27,6 +28,8 @@ CASES = {
     "profit_by_city": (R.profit_by_city, R.PROFIT_BY_CITY_SQL, False),
     "sales_by_category": (R.sales_by_category, R.SALES_BY_CATEGORY_SQL, False),
     "sales_by_geography": (R.sales_by_geography, R.SALES_BY_GEOGRAPHY_SQL, False),
+    "sales_by_month": (R.sales_by_month, R.SALES_BY_MONTH_SQL, True),
+    "delivery_times": (R.delivery_times, R.DELIVERY_TIMES_SQL, False),
     "customers_summary": (R.customers_summary, R.CUSTOMERS_SUMMARY_SQL, False),
     "customers_summary_segment": (
         lambda b: R.customers_summary(b, customers=b.customer_segment_dim),
@@ -77,3 +80,21 @@ def test_returned_sales_by_category(which, spark, small_build, odd_build, small_
     returns = stage_returns(read_returns(spark, folder)).rows
     assert_matches(R.returned_sales_by_category(build, returns), folder,
                    R.RETURNED_SALES_BY_CATEGORY_SQL)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_sales_by_manager(which, spark, small_build, odd_build, small_dir, odd_dir):
+    from starmart.operators.staging import stage_managers
+    from starmart.sources.tables import read_managers
+    build, folder = (small_build, small_dir) if which == "small" else (odd_build, odd_dir)
+    managers = stage_managers(read_managers(spark, folder)).rows
+    assert_matches(R.sales_by_manager(build.clean, managers), folder, R.SALES_BY_MANAGER_SQL)
+
+
+def test_ratio_rounds_half_away_from_zero_once(spark):
+    cases = [("1", "3", "0.3333"), ("0.0001", "2", "0.0001"), ("-0.0001", "2", "-0.0001"),
+             ("1.2345", "-10", "-0.1235"), ("0.4999", "10000", "0.0000"), ("1", "0", None), (None, "1", None)]
+    rows = spark.createDataFrame(cases, "a string, b string, wanted string")
+    number = "decimal(28,4)"
+    found = rows.select("wanted", ratio_half_up(rows.a.cast(number), rows.b.cast(number)).cast("string").alias("r"))
+    assert all(r.wanted == r.r for r in found.collect())
