@@ -97,15 +97,26 @@ def test_repeated_lines(spark, texts):
         lines = (t or "").split("\n")
         full = [k for k, line in enumerate(lines) if WORD.search(line)]
         gone = set()
-        for a in range(len(full) - 2):
-            run = tuple(lines[k] for k in full[a:a + 3])
-            gone |= set(full[a:a + 3]) if run in seen else set()
-            seen.add(run)
+        for a in range(len(full)):
+            for places in (full[a:a + n] for n in (1, 2, 3) if a + n <= len(full)):
+                run = tuple(lines[k] for k in places)
+                if len(run) == 3 or len(WORD.findall(" ".join(run))) > 50:
+                    gone |= set(places) if run in seen else set()
+                    seen.add(run)
         expected[i] = (None if t is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
     assert rows_of(repeated_lines.remove_repeated_runs(table(spark, texts)), "doc_id", "text", "n_removed") == expected
     assert any(n for _, n in expected.values())
 
 
+def test_long_repeats_of_one_or_two_lines(spark):
+    rng = random.Random(8)
+    long, short, a, b = (made_up_text(rng, n) for n in (51, 50, 30, 21))
+    docs = [long, "new\n" + long, short, short, f"{a}\n{b}", f"x\n{a}\n\n{b}\ny", f"{b}\n{a}", long]
+    got = rows_of(repeated_lines.remove_repeated_runs(table(spark, docs)), "doc_id", "text", "n_removed")
+    assert got == {0: (long, 0), 1: ("new", 1), 2: (short, 0), 3: (short, 0), 4: (docs[4], 0), 5: ("x\n\ny", 2),
+                   6: (docs[6], 0), 7: ("", 1)}
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers; the IBAN is the standard's own example.
     text = ("ü ann@mail.example.com_b@c.de, 10.0.0.255 10.0.0.256 1.2.3.4.5.6.7.8 card 4111 1111-1111 1111 or "
