@@ -1,7 +1,8 @@
 """Quality rules: structural counts plus a likelihood ratio of trusted against raw text.
 
 Two multinomial models over hashed word unigrams and bigrams are counted in one pass: one
-over all documents, one over a trusted target set. A document's score is the mean log
+over all documents, one over a trusted target set. Runs of punctuation are words of their own
+there, so the same marks count as the same sign of junk on whatever word they hang. A document's score is the mean log
 ratio of the two over its n-grams, so length does not matter; documents at or above a fixed
 threshold are kept. Everything is DataFrame expressions: the models are one aggregated
 table of ``2**bucket_bits`` rows, whatever the size of the corpus.
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.text import ARRAY_END, WHITE_SPACE, exploded, let, words
+from starmart.llm.text import ARRAY_END, TOKEN, WHITE_SPACE, exploded, let, words
 
 SYMBOLS = "#*$%&|<>"
 
@@ -97,6 +98,12 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w))
 
 
+def token_hashes(text: Column) -> Column:
+    """A 64-bit hash of every word and every run of punctuation, in order."""
+    tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
+    return F.coalesce(F.transform(tokens, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
+
+
 def ngram_buckets(hashes: Column, bits: int) -> Column:
     """Buckets of the words, and of each pair of neighbours, by the top bits of their hashes.
 
@@ -124,7 +131,7 @@ def likelihood_ratios(docs: DataFrame, labels: DataFrame, rules: QualityRules) -
     rows = (docs.select(F.col("doc_id").cast("long").alias("trusted_id"), F.col("text").alias("t"))
              .join(trusted.withColumn("is_trusted", F.lit(1)), "trusted_id", "left")
              .select(F.coalesce("is_trusted", F.lit(0)).alias("is_trusted"), "t"))
-    grams = exploded(rows, ngram_buckets(word_hashes(F.col("t")), rules.bucket_bits), "bucket", "is_trusted")
+    grams = exploded(rows, ngram_buckets(token_hashes(F.col("t")), rules.bucket_bits), "bucket", "is_trusted")
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("is_trusted").alias("target"))
     buckets = 2**rules.bucket_bits
     raw, target = [0] * buckets, [0] * buckets
@@ -157,13 +164,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Qual
     ratios = likelihood_ratios(docs, labels, rules)
     table = F.split(F.lit(",".join(repr(x) for x in ratios)), ",").cast("array<double>")
     hashes = F.col("_hashes")
-    total = F.aggregate(ngram_buckets(hashes, rules.bucket_bits), F.lit(0.0),
-                        lambda acc, b: acc + F.get(table, b.cast("int")))
-    n = F.size(hashes)
+
+    def score(tokens: Column) -> Column:
+        total = F.aggregate(ngram_buckets(tokens, rules.bucket_bits), F.lit(0.0),
+                            lambda acc, b: acc + F.get(table, b.cast("int")))
+        return F.when(F.size(tokens) > 0, total / (2 * F.size(tokens))).otherwise(0.0)
+
     counts = text_counts(F.col("text"), hashes)
     scored = (docs.withColumn("_hashes", word_hashes(F.col("text")))
               .withColumn("_counts", F.struct(*[c.alias(k) for k, c in counts.items()]))
-              .withColumn("_score", F.when(n > 0, total / (2 * n)).otherwise(0.0)))
+              .withColumn("_score", let(token_hashes(F.col("text")), score)))
     c = F.col("_counts")
     failed = (c["n_words"] < rules.min_words) | (
         100 * c["n_repeat_words"] > rules.max_repeat_percent * c["n_words"])

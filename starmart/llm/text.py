@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
+# Runs of punctuation and symbols, and what stands between them.
+TOKEN = r"[\p{P}\p{S}]+|[^\p{P}\p{S}\x20\x09-\x0D]+"
 ARRAY_END = 2**30  # a slice length beyond the end of any array
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 

@@ -195,6 +195,16 @@ def test_quality_counts(spark, texts):
         assert not (q["base_failed"] and q["kept"])
 
 
+def test_rare_junk_scores_low(spark):
+    # Made-up texts; the junk ones carry marks on words that are otherwise usual.
+    rng = random.Random(4)
+    good = [made_up_text(rng, 400) for _ in range(600)]
+    junk = [" ".join(w + rng.choice(["***", "%%%", "###"]) for w in made_up_text(rng, 400).split(" ")) for _ in range(3)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(600)], "doc_id long, quality int, toxic int")
+    got = rows_of(quality.score_quality(table(spark, good + junk), labels), "doc_id", "quality")
+    assert sorted(i for i, (q,) in got.items() if not q["kept"]) == [600, 601, 602]
+
+
 def test_source_mix(spark):
     rng = random.Random(1)
     sources = [rng.choice(["a", "b", "B", None]) for _ in range(600)]
