@@ -81,11 +81,17 @@ class WordEncoder:
         tails = pc.if_else(plain, pc.replace_substring_regex(words, r"^[^\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+", ""), "")
         return pa.concat_arrays([heads, tails])
 
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        """Ids of every part. Parts are encoded as one text and cut at the word-end marks.
+    def encode_each(self, parts: list[str]) -> list[bytes]:
+        """Ids of every part, encoded one by one."""
+        return [np.array(found.ids, np.uint32).tobytes()
+                for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-        Every part has at least one such mark, so equal numbers of parts and marks mean one
-        mark each. Otherwise the parts are encoded one by one.
+    def encode_letters(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts of letters alone, encoded as one text and cut at the word-end marks.
+
+        Letters always give at least one such mark, so equal numbers of parts and marks mean
+        one mark each. Otherwise (a few letters are taken apart) they are encoded one by one.
+        Other parts may have no mark, as a no-break space, or several, as a number.
         """
         out = []
         for at in range(0, len(parts), PARTS_AT_ONCE):
@@ -97,8 +103,7 @@ class WordEncoder:
                 data, cuts = ids.tobytes(), (4 * ends).tolist()
                 out += [data[a:b] for a, b in zip([0, *cuts], cuts)]
             else:
-                out += [np.array(found.ids, np.uint32).tobytes()
-                        for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                out += self.encode_each(some)
         return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,9 +115,9 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
         new = [p for p in distinct if p not in self.known]
-        # Parts of letters alone are one word to the tokenizer, others may be several.
-        for group in ([p for p in new if p.isalpha()], [p for p in new if not p.isalpha()]):
-            self.known.update(zip(group, self.encode_parts(group)))
+        letters, others = [p for p in new if p.isalpha()], [p for p in new if not p.isalpha()]
+        self.known.update(zip(letters, self.encode_letters(letters)))
+        self.known.update(zip(others, self.encode_each(others)))
         encoded = [self.known[p] for p in distinct]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         # First and second part of every word of the texts, in order.

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,6 +245,18 @@ def test_tokens_round_trip(spark, texts, tmp_path):
         start += len(ids)
 
 
+def test_words_without_ids_do_not_shift_those_of_others():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE)
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        encoder = tokens.WordEncoder(f.read())
+    odd = ["\u00a0 42", "42", "\u3000", "a 42 b", "\u0958 \u0130x don't", "x \u0958"]
+    ids, sizes = encoder.encode(pa.array(odd))
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 def test_code_lengths_are_complete_and_limited():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 34, 55], float)
     for limit in (4, 5, 9):
