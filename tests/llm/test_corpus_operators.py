@@ -129,6 +129,17 @@ def test_personal_data(spark):
                        ("iban", "GB82 WEST 1234 5698 7654 32")], 1: [], 2: []}
 
 
+def test_ibans_before_other_words(spark):
+    # The standard's own examples; the bank code is made up.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    docs = [f"IBAN {german} BIC COBADEFFXXX", f"account {british} EUR 500", f"bank {german} {british}",
+            "IBAN DE89 3704 0044 0532 0130 01 BIC", f"IBAN {german.replace(' ', '')}, BIC"]
+    found = personal_data.find_personal_data(table(spark, docs))
+    got = {r["doc_id"]: [docs[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "iban"]
+           for r in found.collect()}
+    assert got == {0: [german], 1: [british], 2: [german, british], 3: [], 4: [german.replace(" ", "")]}
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     found = languages.document_languages(spark, small_dir).where("held_out")
     truth = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
