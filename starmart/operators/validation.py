@@ -65,7 +65,7 @@ def not_null_violations(df: DataFrame, required: Sequence[str] = C.ORDER_REQUIRE
     return _explode_cells(df.where(null_in(required)), id_col, cells)
 
 
-def text_length_violations(df: DataFrame, limits: Mapping[str, int] = C.ORDER_TEXT_LIMITS,
+def text_length_violations(df: DataFrame, limits: Mapping[str, int] = C.DECLARED_TEXT_LIMITS,
                            id_col: str = "row_id") -> DataFrame:
     """``(row_id, column_name, value_length, max_length)`` for text longer than declared."""
     cells = [
@@ -117,7 +117,7 @@ CHECK_NOT_NULL_SQL = "SELECT DISTINCT row_id, column_name FROM (\n" + "\nUNION A
 CHECK_TEXT_LENGTH_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(
     f"SELECT row_id, '{c}' AS column_name, CAST(length(rtrim({c}, ' ')) AS INTEGER) AS value_length, "
     f"CAST({n} AS INTEGER) AS max_length FROM order_lines WHERE length(rtrim({c}, ' ')) > {n}"
-    for c, n in C.ORDER_TEXT_LIMITS.items()) + ")"
+    for c, n in C.DECLARED_TEXT_LIMITS.items()) + ")"
 
 CHECK_NUMERIC_RANGE_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(
     f"SELECT row_id, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM order_lines "

@@ -1,9 +1,14 @@
 """Staging of CSV files, return notices and managers against reference SQL, plus laws."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import contracts as C
 from starmart.operators import staging as ST
+from starmart.operators.validation import text_length_violations
 from starmart.sources import csv_feed as CSV
 from starmart.sources.tables import read_feed_csv, read_managers, read_returns
 from tests.oracle import assert_matches
@@ -72,3 +77,17 @@ def test_csv_parser_edge_cases(spark):
     assert reasons == [("f1.csv", 4, "parse"), ("f1.csv", 5, "parse"), ("f1.csv", 6, "parse"),
                        ("f2.csv", 2, "duplicate_row")]
     assert staged.rows.where(F.col("sales") == 12.5).count() == 1
+
+
+def test_small_office_lines_are_staged(spark):
+    # A made-up line; every value is written out, so the expected result rests on no shared constant.
+    line = (5, "AB-2020-000001", dt.date(2020, 1, 2), dt.date(2020, 1, 3), "Standard", "AB000001", "Jo Example",
+            "Small Office", "Westmark", "Olk", "Normar", "01234", "East", "STA-LA-00000001", "Stationery",
+            "Labels", "Label", Decimal("12.5"), 2, Decimal("0.1"), Decimal("1.25"), dt.datetime(2020, 1, 4))
+    longer = (6, *line[1:7], "Small Offices", *line[8:])
+    lines = spark.createDataFrame([line, longer], C.DELIVERED_ORDER_LINES)
+    staged = ST.stage_orders(lines)
+    assert [(r["row_id"], r["segment"]) for r in staged.rows.collect()] == [(5, "Small Office")]
+    assert [tuple(r) for r in staged.quarantine.collect()] == [(6, "text_length")]
+    reported = {tuple(r) for r in text_length_violations(lines).collect()}
+    assert reported == {(5, "segment", 12, 11), (6, "segment", 13, 11)}
