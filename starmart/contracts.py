@@ -195,6 +195,56 @@ DESCRIPTIONS = {
     "dw.v_sales_by_geography": "Orders, sales and profit per country, state and city",
 }
 
+# What each column of the published tables and views holds.
+COLUMN_DESCRIPTIONS = {
+    "row_id": "Line id from the source system",
+    "order_id": "Store code, order year and order number",
+    "order_date": "Day of the order",
+    "ship_date": "Day of shipping",
+    "ship_mode": "Shipping mode as delivered",
+    "customer_id": "Customer id from the source system",
+    "customer_name": "Name of the customer",
+    "segment": "Customer segment of the line",
+    "country": "Country of delivery",
+    "city": "City of delivery",
+    "state": "State of delivery",
+    "postal_code": "Postal code with leading zeros; NULL where a country has none",
+    "region": "Sales region",
+    "product_id": "Product id from the source system",
+    "category": "Product category",
+    "subcategory": "Product subcategory",
+    "sub_category": "Product subcategory",
+    "product_name": "Product name from the catalogue",
+    "sales": "Revenue of the line after discount",
+    "quantity": "Units sold",
+    "discount": "Discount as a fraction of the price",
+    "profit": "Profit of the line; negative for losses",
+    "loaded_at": "When the line reached the warehouse; NULL for lines from CSV files",
+    "person": "Name of the regional manager",
+    "returned": "True when the return was accepted",
+    "ship_id": "Key of the shipping mode",
+    "shipping_mode": "Shipping mode",
+    "cust_id": "Key of the customer",
+    "geo_id": "Key of the delivery location",
+    "prod_id": "Key of the product",
+    "dateid": "Day as the number yyyymmdd",
+    "year": "Calendar year",
+    "quarter": "Quarter of the year",
+    "month": "Month of the year",
+    "week": "ISO week",
+    "date": "Calendar day",
+    "week_day": "English name of the weekday",
+    "leap": "True in leap years",
+    "sales_id": "Key of the fact row",
+    "order_date_id": "Day of the order as the number yyyymmdd",
+    "ship_date_id": "Day of shipping as the number yyyymmdd",
+    "total_orders": "Number of different orders",
+    "order_count": "Number of different orders",
+    "total_sales": "Sum of sales",
+    "total_profit": "Sum of profit",
+    "avg_profit_per_order": "Mean profit per order line",
+}
+
 STAR_TABLES = ["shipping_dim", "customer_dim", "geo_dim", "product_dim", "calendar_dim", "sales_fact"]
 STAR_SCHEMAS = {
     "shipping_dim": SHIPPING_DIM,
@@ -204,3 +254,11 @@ STAR_SCHEMAS = {
     "calendar_dim": CALENDAR_DIM,
     "sales_fact": SALES_FACT,
 }
+
+# The nine published tables.
+TABLE_SCHEMAS = {
+    "stg.orders": STAGED_ORDER_LINES,
+    "stg.people": DELIVERED_MANAGERS,
+    "stg.returns": DELIVERED_RETURNS,
+    **{f"dw.{name}": schema for name, schema in STAR_SCHEMAS.items()},
+}

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import contracts as C
+from starmart.operators import conform as CF
 from starmart.operators import constraints as CK
+from starmart.operators import cube as CU
+from starmart.operators import history as H
 from starmart.operators import keys as K
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
@@ -28,29 +31,25 @@ from starmart.streaming import ingest as SI
 from starmart.sources.tables import read_feed_csv, read_managers, read_order_lines, read_returns
 
 
-_BUILDS: dict[tuple, StarBuild] = {}
+_BUILDS: dict[tuple[str, str], StarBuild] = {}
 
 
-def _input_identity(spark: SparkSession, source_dir: str) -> tuple:
-    """One row that changes with the name, size or time of any delivered line file."""
-    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
-    lines = spark.read.schema(C.DELIVERED_ORDER_LINES).parquet(f"{source_dir.rstrip('/')}/order_lines.parquet")
-    return tuple(lines.agg(F.count("*"), F.sum(F.xxhash64(*file).cast("decimal(38,0)"))).first())
+def load_star(spark: SparkSession, source_dir: str, root: str | None = None) -> tuple[WH.Warehouse, StarBuild]:
+    """Start a new star load over the delivered order lines; reports of this session then read it."""
+    wh = WH.Warehouse(spark, root or WH.default_root(spark, source_dir))
+    build = wh.start_build(read_order_lines(spark, source_dir))
+    _BUILDS[spark.sparkContext.applicationId, source_dir.rstrip("/")] = build
+    return wh, build
 
 
 def star_build(spark: SparkSession, source_dir: str) -> StarBuild:
-    """The star load over the delivered order lines in ``source_dir``, shared within a session.
+    """The session's latest star load over ``source_dir``; the first report starts one.
 
-    A build materialises its clean lines and dimensions once (checkpointed), so every job
-    of one session reads the same star instead of re-staging the lines per report. A change
-    to the input files gives a new build.
+    Reports read its written tables and never the delivered lines. New deliveries are seen
+    after the next load (``build_star`` or ``warehouse_refresh``).
     """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"),
-           _input_identity(spark, source_dir))
-    build = _BUILDS.get(key)
-    if build is None:
-        build = _BUILDS[key] = StarBuild(read_order_lines(spark, source_dir))
-    return build
+    return (_BUILDS.get((spark.sparkContext.applicationId, source_dir.rstrip("/")))
+            or load_star(spark, source_dir)[1])
 
 
 # Reports -------------------------------------------------------------------------------
@@ -326,30 +325,67 @@ def stage_managers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Warehouse: written, checked and published builds ----------------------------------------
 
+def _published(wh: WH.Warehouse, build: StarBuild) -> StarBuild:
+    """Publish a build; a build with broken keys is an error and leaves the published one in place."""
+    if not wh.build_and_publish(build).passed:
+        raise RuntimeError(f"build {build.build_id} failed its key checks; the published build stays")
+    return build
+
+
 def build_star(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Stage, cleanse and build the star into a new build folder; publish it if its keys check."""
-    root = root or WH.default_root(spark, source_dir)
-    _, star, _ = WH.build_and_publish(spark, star_build(spark, source_dir), root)
-    return WH.star_counts(star)
+    """Stage, cleanse and build the star in a new place, check its keys, and publish it."""
+    return WH.star_counts(_published(*load_star(spark, source_dir, root)).star)
 
 
 def publish_report_views(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Publish a build of the star and the four report views over it; count their rows."""
+    _published(*load_star(spark, source_dir, root))
+    return WH.view_counts(spark)
+
+
+def rollback_star(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish two builds, go back to the first, and read all tables and views after each step.
+
+    The first build holds the delivered order lines, the second those of the CSV files too.
+    """
+    wh, first = load_star(spark, source_dir, root)
+    rows = [WH.published_totals(_published(wh, first) and wh, 1)]
+    both = first.staged.unionByName(_csv_lines(stage_feed(read_feed_csv(spark, source_dir)).rows))
+    _published(wh, wh.start_build(staged_lines=both, known=first.registers))
+    rows.append(WH.published_totals(wh, 2))
+    wh.roll_back()
+    rows.append(WH.published_totals(wh, 3))
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def star_rebuild(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The fact after a further delivery, with all members known before keeping their keys.
+
+    The star of the delivered order lines is built and published first. The new one is built in
+    full from these and the lines of the CSV files, extends the first one's keys, and replaces it
+    when its checks pass.
+    """
+    wh, first = load_star(spark, source_dir, root)
+    _published(wh, first)
+    both = first.staged.unionByName(_csv_lines(stage_feed(read_feed_csv(spark, source_dir)).rows))
+    return _published(wh, wh.start_build(staged_lines=both, known=wh.registers(first.build_id))).sales_fact
+
+
+def data_dictionary(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the warehouse, then list its tables, views and columns as the catalog describes them."""
     root = root or WH.default_root(spark, source_dir)
-    wh = WH.Warehouse(spark, root)
-    build_id, _, result = WH.build_and_publish(spark, star_build(spark, source_dir), root)
-    if not result.passed:
-        raise RuntimeError(f"build {build_id} failed its key checks; views left unchanged")
-    return WH.view_counts(wh.spark)
+    warehouse_refresh(spark, source_dir, root)
+    return WH.Warehouse(spark, root).data_dictionary()
 
 
 def fact_clustered_lookup(spark: SparkSession, source_dir: str, first_day: int = 20230101,
                           last_day: int = 20230331, root: str | None = None) -> DataFrame:
     """Write the fact clustered by order date, then read one date range back from it."""
-    root = root or WH.default_root(spark, source_dir)
-    path = f"{root}/lookups/{WH.new_build_id()}/sales_fact"
-    IO.write_clustered_fact(star_build(spark, source_dir).sales_fact, path)
-    return IO.read_fact_range(spark, path, first_day, last_day)
+    wh, build = (WH.Warehouse(spark, root), None) if root else (None, star_build(spark, source_dir))
+    if build is None:
+        build = wh.start_build(read_order_lines(spark, source_dir))
+    build.star
+    return IO.read_fact_range(spark, build.path("dw", "sales_fact"), first_day, last_day)
 
 
 def export_report_csv(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -366,33 +402,34 @@ def export_report_csv(spark: SparkSession, source_dir: str, root: str | None = N
     return shipping.unionByName(cities)
 
 
+def _csv_lines(rows: DataFrame) -> DataFrame:
+    """Accepted CSV rows with the columns of staged order lines; they carry no load time."""
+    return rows.select(*C.ORDER_COLUMNS, F.lit(None).cast("timestamp").alias("loaded_at"))
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Provision, stage all deliveries, build, audit, and publish only when the audit passes.
 
-    Returns the reconciliation of the build that is published afterwards: the new one when
-    its orphan and uniqueness checks pass, otherwise the one that stays in place.
+    Members of the published build keep their keys. Returns the reconciliation of the build that is
+    published afterwards: the new one when its orphan and uniqueness checks pass, otherwise the
+    one that stays in place.
     """
-    root = root or WH.default_root(spark, source_dir)
-    wh = WH.Warehouse(spark, root)
+    wh = WH.Warehouse(spark, root or WH.default_root(spark, source_dir))
     wh.provision()
+    before = wh.current()
     orders = ST.stage_orders(read_order_lines(spark, source_dir))
     feed = stage_feed(read_feed_csv(spark, source_dir))
+    build = wh.start_build(staged_lines=orders.rows.unionByName(_csv_lines(feed.rows)), known=wh.registers(before))
     returns = ST.stage_returns(read_returns(spark, source_dir))
     managers = ST.stage_managers(read_managers(spark, source_dir))
-    csv_rows = feed.rows.select(*C.ORDER_COLUMNS, F.lit(None).cast("timestamp").alias("loaded_at"))
-    build = StarBuild(staged_lines=orders.rows.unionByName(csv_rows))
-    build_id = WH.new_build_id()
-    extra = {"orders_quarantine": orders.quarantine, "orders_csv_quarantine": feed.quarantine,
-             "returns": returns.rows, "returns_quarantine": returns.quarantine,
-             "people": managers.rows, "people_quarantine": managers.quarantine}
-    star = wh.write_build(build, build_id, extra)
-    result = wh.check(star)
-    recon = WH.audit_and_store(wh, build_id)
-    if result.passed:
-        wh.publish(build_id)
+    for name, df in {"orders_quarantine": orders.quarantine, "orders_csv_quarantine": feed.quarantine,
+                     "returns": returns.rows, "returns_quarantine": returns.quarantine,
+                     "people": managers.rows, "people_quarantine": managers.quarantine}.items():
+        wh.store(build.build_id, name, df)
+    recon = WH.audit_and_store(wh, build)
+    if wh.build_and_publish(build).passed or before is None:
         return recon
-    current = wh.current()
-    return WH.reconciliation_of_build(wh, current) if current else recon
+    return WH.reconciliation_of_build(wh, before)
 
 
 # Streaming --------------------------------------------------------------------------------
@@ -449,6 +486,24 @@ def incremental_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return INC.final_customer_dim(star_build(spark, source_dir).clean)
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every name a customer has had, with the period in which orders carried it."""
+    return H.customer_history(star_build(spark, source_dir).clean)
+
+
+def conform_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean lines with one spelling per shipping mode, segment, place and customer name.
+
+    The replaced values and the conformed lines are written beside the other staging tables.
+    """
+    return star_build(spark, source_dir).conformed
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, sales and profit by time, product and place with all subtotals."""
+    return CU.sales_cube(star_build(spark, source_dir))
+
+
 def returned_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct orders, returned orders, sales and returned sales per product category."""
     returns = ST.stage_returns(read_returns(spark, source_dir)).rows

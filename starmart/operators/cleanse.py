@@ -3,10 +3,10 @@
 A replay is a staged line whose content (every column but ``row_id`` and ``loaded_at``)
 equals another staged line's. Of each group of equal lines the lowest ``row_id`` stays.
 
-Plan: a grouped ``min(row_id)`` over the content columns, with map-side partial
-aggregation, so even one content group holding a large share of the lines collapses before
-the shuffle. Only groups with two or more lines are joined back to the lines; adaptive
-execution splits a skewed join partition, and a small group table is broadcast.
+Lines are first counted by a hash of their content, with map-side partial aggregation. Only lines
+whose hash occurs again are compared exactly: a grouped ``min(row_id)`` over their content
+columns finds the line that stays. All other lines pass without a shuffle as long as the table
+of removed ids is small enough for Spark to broadcast; adaptive execution splits skewed joins.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starmart import contracts as C
 from starmart.functions import sql as S
 from starmart.operators.staging import STAGED_LINES_SQL
+from starmart.sources.storage import stored
 
 
 @dataclass
@@ -57,9 +58,23 @@ def tag_replays(staged: DataFrame, content: list[str] | None = None) -> DataFram
     return joined.select("s.*", F.col("g.kept_row_id"))
 
 
+def removed_replays(staged: DataFrame) -> DataFrame:
+    """``row_id, kept_row_id, reason, sales, profit`` of every replayed line."""
+    hashed = staged.withColumn("_content", F.xxhash64(*C.LINE_CONTENT))
+    repeated = stored(hashed.groupBy("_content").agg(F.count("*").alias("_lines")).where("_lines > 1")
+                      .select("_content"), "repeated-lines")
+    return split_replays(tag_replays(hashed.join(repeated, "_content", "left_semi").drop("_content"))).removed
+
+
+def without_replays(staged: DataFrame, removed: DataFrame) -> DataFrame:
+    """The clean lines: staged lines that are not among the removed ones."""
+    return staged.join(removed.select("row_id"), "row_id", "left_anti").select(*staged.columns)
+
+
 def cleanse_orders(staged: DataFrame) -> Cleansed:
     """Split staged lines into clean lines and removed replays (reason ``replayed_line``)."""
-    return split_replays(tag_replays(staged))
+    removed = stored(removed_replays(staged), "removed-lines")
+    return Cleansed(without_replays(staged, removed), removed)
 
 
 def split_replays(tagged: DataFrame) -> Cleansed:

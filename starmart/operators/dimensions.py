@@ -1,8 +1,8 @@
 """Dimension builders over the clean order lines.
 
 Every builder reduces the lines with a grouped aggregate or ``distinct`` (partial
-aggregation before the shuffle, so hot members collapse map-side) and then numbers the
-members with :func:`starmart.operators.keys.assign_keys`.
+aggregation before the shuffle, so hot members collapse map-side). The star load numbers
+them with :func:`starmart.operators.keys.assign_keys`.
 """
 
 from __future__ import annotations
@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 from starmart import contracts as C
 from starmart.functions.dates import date_key, english_day_name, is_leap_year
 from starmart.operators.cleanse import CLEAN_LINES_SQL
-from starmart.operators.keys import Keyed, assign_keys
 
 
 def shipping_members(clean: DataFrame) -> DataFrame:
+    """Distinct shipping modes, compared exactly."""
     return clean.select(F.col("ship_mode").alias("shipping_mode")).distinct()
 
 
-def build_shipping_dim(clean: DataFrame) -> Keyed:
-    """One row per distinct ``ship_mode``, compared exactly."""
-    return assign_keys(shipping_members(clean), C.SHIPPING_KEY, "ship_id")
-
-
 def customer_members(clean: DataFrame, with_segment: bool = False) -> DataFrame:
     """One row per ``customer_id`` with the name (and segment) of its highest-``row_id`` line."""
     attrs = ["customer_name"] + (["segment"] if with_segment else [])
@@ -33,28 +28,24 @@ def customer_members(clean: DataFrame, with_segment: bool = False) -> DataFrame:
             .select("customer_id", *[F.col(f"_latest.{a}").alias(a) for a in attrs]))
 
 
-def build_customer_dim(clean: DataFrame, with_segment: bool = False) -> Keyed:
-    """Customers keyed by ``customer_id`` order; the latest line's name (and segment) wins."""
-    return assign_keys(customer_members(clean, with_segment), C.CUSTOMER_KEY, "cust_id")
-
-
 def geo_members(clean: DataFrame) -> DataFrame:
-    return clean.select(*C.GEO_KEY).distinct()
-
-
-def build_geo_dim(clean: DataFrame) -> Keyed:
     """Distinct delivery locations; a NULL postal code is a value of its own."""
-    return assign_keys(geo_members(clean), C.GEO_KEY, "geo_id")
+    return clean.select(*C.GEO_KEY).distinct()
 
 
 def product_members(clean: DataFrame) -> DataFrame:
+    """Distinct product, name, category, subcategory and customer segment combinations."""
     return clean.select("product_id", "product_name", "category",
                         F.col("subcategory").alias("sub_category"), "segment").distinct()
 
 
-def build_product_dim(clean: DataFrame) -> Keyed:
-    """Distinct product, name, category, subcategory and customer segment combinations."""
-    return assign_keys(product_members(clean), C.PRODUCT_KEY, "prod_id")
+# How each keyed dimension finds its members, which columns tell them apart, and its key.
+KEYED = {
+    "shipping_dim": (shipping_members, C.SHIPPING_KEY, "ship_id"),
+    "customer_dim": (customer_members, C.CUSTOMER_KEY, "cust_id"),
+    "geo_dim": (geo_members, C.GEO_KEY, "geo_id"),
+    "product_dim": (product_members, C.PRODUCT_KEY, "prod_id"),
+}
 
 
 def build_calendar_dim(clean: DataFrame) -> DataFrame:

@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import contracts as C
 from starmart.functions.dates import date_key
 from starmart.operators.cleanse import CLEAN_LINES_SQL
 from starmart.operators.joins import lookup
-from starmart.sources.storage import stored
 
 FACT_KEYS = ["cust_id", "prod_id", "ship_id", "geo_id"]
 
 
-@dataclass
-class FactBuild:
-    fact: DataFrame
-    rejects: DataFrame
-
-
 def resolve_keys(clean: DataFrame, shipping: DataFrame, geo: DataFrame, customer: DataFrame,
                  product: DataFrame) -> DataFrame:
     """Clean lines with the four dimension keys looked up (NULL when a member is missing).
@@ -40,21 +33,17 @@ def resolve_keys(clean: DataFrame, shipping: DataFrame, geo: DataFrame, customer
     return j
 
 
-def build_sales_fact(clean: DataFrame, shipping: DataFrame, geo: DataFrame, customer: DataFrame,
-                     product: DataFrame, materialise: bool = False) -> FactBuild:
-    """Fact rows for lines whose members all resolve; the rest are rejects.
+def _all_found() -> Column:
+    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in FACT_KEYS])
+
+
+def fact_rows(resolved: DataFrame) -> DataFrame:
+    """Fact rows of the lines whose members were all found.
 
     ``sales_id`` is the line's ``row_id``: unique among clean lines, stable across reruns,
-    and free to compute at any scale. With ``materialise`` the looked-up lines are
-    written once and the fact and rejects are filters of them.
+    and free to compute at any scale.
     """
-    j = resolve_keys(clean, shipping, geo, customer, product)
-    if materialise:
-        j = stored(j, "fact")
-    resolved = F.lit(True)
-    for k in FACT_KEYS:
-        resolved = resolved & F.col(k).isNotNull()
-    fact = j.where(resolved).select(
+    return resolved.where(_all_found()).select(
         F.col("row_id").alias("sales_id"),
         "cust_id",
         date_key(F.col("order_date")).alias("order_date_id"),
@@ -65,10 +54,13 @@ def build_sales_fact(clean: DataFrame, shipping: DataFrame, geo: DataFrame, cust
         "quantity",
         F.col("discount").cast(C.DISCOUNT_TYPE).alias("discount"),
     )
+
+
+def fact_rejects(resolved: DataFrame) -> DataFrame:
+    """Lines that lack a member, with the keys that were not found."""
     missing = F.concat_ws(",", *[F.when(F.col(k).isNull(), F.lit(k)) for k in FACT_KEYS])
-    rejects = j.where(~resolved).select("row_id", F.lit("missing_member").alias("reason"),
-                                        missing.alias("missing_keys"))
-    return FactBuild(fact, rejects)
+    return resolved.where(~_all_found()).select("row_id", F.lit("missing_member").alias("reason"),
+                                                missing.alias("missing_keys"))
 
 
 # Reference SQL (DuckDB): the fact as clean lines joined to the dimensions' natural keys.

@@ -14,6 +14,7 @@ starting offset, and a member's key is that offset plus its position in the part
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,20 @@ def assign_keys(members: DataFrame, key_cols: list[str], key_name: str, start_af
     return Keyed(tagged.select(key.alias(key_name), *rest), seen)
 
 
+def extend_keys(members: DataFrame, key_cols: list[str], key_name: str, known: DataFrame) -> DataFrame:
+    """``known`` keys (``key_name, *key_cols``) and further ones for members that are not among them.
+
+    Known members keep their keys, also those that ``members`` lacks, so that a key never
+    changes its member. New ones count on from the largest known key in natural-key order. NULL
+    equals NULL.
+    """
+    known = known.select(key_name, *key_cols)
+    same = reduce(lambda a, b: a & b, [members[c].eqNullSafe(known[c]) for c in key_cols])
+    new = members.select(*key_cols).join(known, same, "left_anti")
+    top = known.agg(F.max(key_name)).first()[0] or 0
+    return known.unionByName(assign_keys(new, key_cols, key_name, start_after=top).table)
+
+
 def surrogate_keys(values: DataFrame, key_cols: list[str], key_name: str) -> DataFrame:
     """Keys 1..n for the distinct natural keys in ``values``: ``(*key_cols, key_name)``."""
     keyed = assign_keys(values.select(*key_cols).distinct(), key_cols, key_name).table

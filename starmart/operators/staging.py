@@ -11,6 +11,7 @@ from starmart import contracts as C
 from starmart.functions import sql as S
 from starmart.functions.text import cut_trailing_spaces, exceeds_length
 from starmart.operators.validation import first_failing_rule, null_in, too_long_in
+from starmart.sources.storage import stored
 
 
 @dataclass
@@ -51,15 +52,28 @@ def narrow_to_staging(tagged: DataFrame, extra: list[str] | None = None) -> Data
     return tagged.where(F.col("_rule").isNull()).select(*cols, *(extra or []))
 
 
+def without_copies(lines: DataFrame) -> DataFrame:
+    """One row per ``row_id`` of a table in which rows with equal ids are copies.
+
+    Only ids are shuffled to find the repeated ones. These few are written first, so that Spark
+    knows their size when it picks out their rows; all other rows pass without a shuffle.
+    """
+    repeated = stored(lines.groupBy("row_id").agg(F.count("*").alias("_rows")).where("_rows > 1").select("row_id"),
+                      "repeated-ids")
+    return (lines.join(repeated, "row_id", "left_anti")
+            .unionByName(one_per_row_id(lines.join(repeated, "row_id", "left_semi"))))
+
+
 def stage_orders(lines: DataFrame) -> Staged:
     """Load delivered order lines into ``stg.orders``.
 
-    Exact repeats (rows sharing a ``row_id``) count once; the de-duplication is a grouped
-    aggregate on ``row_id`` with map-side partial aggregation, so a heavily repeated line
-    collapses before the shuffle. Each remaining line either passes every staging rule and
-    is typed to the staging schema, or goes to the quarantine with its first failing rule.
+    Each line either passes every staging rule and is typed to the staging schema, or goes to
+    the quarantine with its first failing rule. Copies of a row count once.
     """
-    return split_staging(tag_order_rules(one_per_row_id(lines)))
+    tagged = tag_order_rules(lines)
+    broken = tagged.where(F.col("_rule").isNotNull())
+    return Staged(narrow_to_staging(without_copies(tagged.where(F.col("_rule").isNull())), ["loaded_at"]),
+                  broken.groupBy("row_id").agg(F.min("_rule").alias("rule")))
 
 
 def split_staging(tagged: DataFrame) -> Staged:

@@ -1,26 +1,29 @@
 """The star load: stage, cleanse, build five dimensions and the fact from one set of lines.
 
-:class:`StarBuild` computes each table on first use and writes it once as Parquet in the
-session's shared scratch folder: the rule-tagged lines (staged rows and quarantine are
-filters of them), the replay-tagged lines (clean lines and removed replays), the small
-dimensions and the key-resolved fact (fact and rejects). Later tables and every report read
-those instead of re-running staging, replay removal or lookups.
+:class:`StarBuild` computes each table on first use and writes it once, under its own name, into
+the place it is given (a build of the warehouse) or into scratch storage. Later tables and every
+report read those files instead of staging, removing replays or looking up keys again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart import contracts as C
 from starmart.operators import dimensions as D
-from starmart.operators.cleanse import Cleansed, split_replays, tag_replays
-from starmart.operators.fact import FactBuild, build_sales_fact
-from starmart.operators.keys import Keyed
-from starmart.operators.staging import Staged, one_per_row_id, split_staging, tag_order_rules
-from starmart.sources.storage import stored
+from starmart.operators.cleanse import Cleansed, removed_replays, without_replays
+from starmart.operators.conform import conform, replaced_values
+from starmart.operators.fact import fact_rejects, fact_rows, resolve_keys
+from starmart.operators.joins import lookup
+from starmart.operators.keys import assign_keys, extend_keys
+from starmart.operators.staging import Staged, stage_orders
+from starmart.session import scratch_path
+from starmart.sources import storage as IO
 
 
 @dataclass
@@ -37,66 +40,106 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in C.STAR_TABLES}
 
-    @classmethod
-    def read(cls, spark: SparkSession, location: str) -> Star:
-        """Open a star written by :func:`starmart.plans.warehouse.write_star`."""
-        return cls(**{t: spark.read.schema(C.STAR_SCHEMAS[t]).parquet(f"{location}/{t}")
-                      for t in C.STAR_TABLES})
-
 
 class StarBuild:
-    """Every intermediate of one star load from staged or delivered order lines."""
+    """Every table of one star load from staged or delivered order lines.
+
+    ``place`` maps a layer and a table name to the folder that the table is written to.
+    ``known`` maps dimensions to registers of members and keys (``registers`` of an earlier
+    build); members found there keep their keys.
+    """
 
-    def __init__(self, lines: DataFrame | None = None, staged_lines: DataFrame | None = None):
+    def __init__(self, lines: DataFrame | None = None, staged_lines: DataFrame | None = None,
+                 place: Callable[[str, str], str] | None = None, known: dict[str, DataFrame] | None = None):
         if (lines is None) == (staged_lines is None):
             raise ValueError("give either delivered lines or staged lines")
         self._lines = lines
         self._staged_lines = staged_lines
+        self._spark = (lines if lines is not None else staged_lines).sparkSession
+        self._place = place or (lambda layer, table: scratch_path(self._spark, table))
+        self._known = known or {}
+        self._paths: dict[tuple[str, str], str] = {}
+        self.build_id: str | None = None
+        # All members ever known and their keys, for each keyed dimension built so far.
+        self.registers: dict[str, DataFrame] = {}
 
-    @property
-    def from_delivered(self) -> bool:
-        """True when the build stages delivered lines itself."""
-        return self._lines is not None
+    def path(self, layer: str, table: str) -> str:
+        """Where a written table of this build lies."""
+        return self._paths[layer, table]
+
+    def _new_path(self, layer: str, table: str) -> str:
+        self._paths[layer, table] = self._place(layer, table)
+        return self._paths[layer, table]
+
+    def _written(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        return IO.written(df, self._new_path(layer, table))
 
     @cached_property
     def staging(self) -> Staged:
-        """Staged rows and quarantine, both filters of one materialised rule tagging."""
+        """``stg.orders`` and its quarantine."""
         if self._lines is None:
             raise ValueError("this build started from staged lines")
-        return split_staging(stored(tag_order_rules(one_per_row_id(self._lines)), "staged"))
+        staged = stage_orders(self._lines)
+        return Staged(self._written("stg", "orders", staged.rows),
+                      self._written("stg", "orders_quarantine", staged.quarantine))
 
     @cached_property
     def staged(self) -> DataFrame:
         """Lines of ``stg.orders`` (before replay removal)."""
         if self._staged_lines is None:
             return self.staging.rows
-        return stored(self._staged_lines, "staged")
+        return self._written("stg", "orders", self._staged_lines)
 
     @cached_property
-    def cleansed(self) -> Cleansed:
-        """Clean lines and removed replays, both filters of one materialised replay tagging."""
-        return split_replays(stored(tag_replays(self.staged), "clean"))
+    def removed(self) -> DataFrame:
+        """Replayed lines with the line that stays in place of each."""
+        return self._written("stg", "removed_lines", removed_replays(self.staged))
 
-    @property
+    @cached_property
     def clean(self) -> DataFrame:
-        """Clean lines for all star tables."""
-        return self.cleansed.clean
+        """Staged lines without replays, the input of all star tables."""
+        return self._written("stg", "clean_lines", without_replays(self.staged, self.removed))
 
     @property
-    def removed(self) -> DataFrame:
-        return self.cleansed.removed
+    def cleansed(self) -> Cleansed:
+        return Cleansed(self.clean, self.removed)
 
-    def _dimension(self, name: str, keyed: Keyed) -> DataFrame:
-        """A dimension written once, so that joins are planned by its measured size."""
-        return stored(keyed.table, name)
+    @cached_property
+    def conformed(self) -> DataFrame:
+        """Clean lines in agreed spellings, beside a table of the values that were replaced."""
+        replaced = self._written("stg", "replaced_values", replaced_values(self.clean))
+        return self._written("stg", "conformed_lines", conform(self.clean, replaced))
+
+    def _dimension(self, name: str) -> DataFrame:
+        """The members of the clean lines with their keys, in files sorted for lookups."""
+        members, natural, key = D.KEYED[name]
+        table = members(self.clean)
+        if name in self._known:
+            self.registers[name] = self._written("keys", name, extend_keys(table, natural, key, self._known[name]))
+            table = lookup(table, self.registers[name], [(c, c) for c in natural], [key], null_safe=("postal_code",))
+        else:
+            table = assign_keys(table, natural, key).table
+        path = self._new_path("dw", name)
+        IO.write_dimension(table.select(*C.STAR_SCHEMAS[name].names), path, name)
+        dimension = self._spark.read.schema(C.STAR_SCHEMAS[name]).parquet(path)
+        self.registers.setdefault(name, dimension)
+        return dimension
 
     @cached_property
     def shipping_dim(self) -> DataFrame:
-        return self._dimension("shipping_dim", D.build_shipping_dim(self.clean))
+        return self._dimension("shipping_dim")
 
     @cached_property
     def customer_dim(self) -> DataFrame:
-        return self._dimension("customer_dim", D.build_customer_dim(self.clean))
+        return self._dimension("customer_dim")
+
+    @cached_property
+    def geo_dim(self) -> DataFrame:
+        return self._dimension("geo_dim")
+
+    @cached_property
+    def product_dim(self) -> DataFrame:
+        return self._dimension("product_dim")
 
     @cached_property
     def customer_segment_dim(self) -> DataFrame:
@@ -106,28 +149,27 @@ class StarBuild:
                 .select("cust_id", "customer_id", "customer_name", "segment"))
 
     @cached_property
-    def geo_dim(self) -> DataFrame:
-        return self._dimension("geo_dim", D.build_geo_dim(self.clean))
+    def calendar_dim(self) -> DataFrame:
+        return self._written("dw", "calendar_dim", D.build_calendar_dim(self.clean).coalesce(1))
 
-    @cached_property
-    def product_dim(self) -> DataFrame:
-        return self._dimension("product_dim", D.build_product_dim(self.clean))
+    @property
+    def _resolved(self) -> DataFrame:
+        return resolve_keys(self.clean, self.shipping_dim, self.geo_dim, self.customer_dim, self.product_dim)
 
     @cached_property
-    def calendar_dim(self) -> DataFrame:
-        return D.build_calendar_dim(self.clean)
+    def sales_fact(self) -> DataFrame:
+        """One row per clean line whose members were found, laid out for reads by order date."""
+        path = self._new_path("dw", "sales_fact")
+        IO.write_clustered_fact(fact_rows(self._resolved), path)
+        return IO.read_fact(self._spark, path)
 
     @cached_property
-    def fact_build(self) -> FactBuild:
-        """The fact and its rejects, both filters of one materialised key lookup."""
-        return build_sales_fact(self.clean, self.shipping_dim, self.geo_dim, self.customer_dim,
-                                self.product_dim, materialise=True)
-
-    @property
-    def sales_fact(self) -> DataFrame:
-        return self.fact_build.fact
+    def rejects(self) -> DataFrame:
+        """Clean lines that did not reach the fact, with the keys that were not found."""
+        loaded = self.sales_fact.select(F.col("sales_id").alias("row_id"))
+        left = self.clean.select("row_id").join(loaded, "row_id", "left_anti")
+        return self._written("stg", "fact_rejects", fact_rejects(self._resolved.join(left, "row_id", "left_semi")))
 
     @cached_property
     def star(self) -> Star:
-        return Star(self.shipping_dim, self.customer_dim, self.geo_dim, self.product_dim,
-                    self.calendar_dim, self.sales_fact)
+        return Star(**{name: getattr(self, name) for name in C.STAR_TABLES})

@@ -32,10 +32,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later reads take only the columns they need, and the planner knows the table's size
     when it chooses joins.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return written(df, scratch_path(df.sparkSession, purpose))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a folder that must not exist yet, and read it back."""
+    write_new(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

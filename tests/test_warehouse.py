@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import contracts as C
 from starmart import jobs
 from starmart.operators import fact as FT
 from starmart.operators import reports as R
@@ -77,27 +78,73 @@ def test_warehouse_refresh(spark, small_dir, root):
 
 
 def test_failed_checks_leave_previous_star(spark, small_dir, root):
+    wh, build = jobs.load_star(spark, small_dir, root)
+    assert wh.build_and_publish(build).passed
+    broken = wh.start_build(staged_lines=build.staged)
+    broken.geo_dim = broken.geo_dim.where("geo_id > 1")
+    broken.sales_fact = build.sales_fact
+    assert not wh.build_and_publish(broken).passed
+    assert wh.current() == build.build_id
+    assert spark.table(WH.POINTER).first()["build_id"] == build.build_id
+
+
+def test_one_statement_switches_all_readers(spark, small_dir, root, monkeypatch):
+    wh, first = jobs.load_star(spark, small_dir, root)
+    wh.build_and_publish(first)
+    second = wh.start_build(staged_lines=first.staged.where("row_id % 2 = 0"))
+
+    def lines_seen():
+        """Lines per published object, each read on its own."""
+        return (spark.table("dw.sales_fact").count(), spark.table("stg.orders").count(),
+                spark.table("dw.v_sales_by_category").agg(F.sum("total_sales")).first()[0])
+
+    whole, seen, run = lines_seen(), [], spark.sql
+
+    def watched(query, *args, **kwargs):
+        before = lines_seen()
+        out = run(query, *args, **kwargs)
+        seen.append((before, lines_seen()))
+        return out
+
+    monkeypatch.setattr(type(spark), "sql", lambda self, query, *a, **k: watched(query, *a, **k))
+    wh.build_and_publish(second)
+    monkeypatch.undo()
+    half = lines_seen()
+    assert half != whole and {state for pair in seen for state in pair} == {whole, half}
+    assert sum(before != after for before, after in seen) == 1
+
+
+def test_going_back_to_the_first_build(spark, small_dir, root):
+    rows = jobs.rollback_star(spark, small_dir, root=root).collect()
+    steps = [{r["object_name"]: (r["record_count"], r["total_sales"]) for r in rows if r["step"] == i} for i in (1, 2, 3)]
+    assert steps[0] == steps[2] != steps[1] and len(steps[0]) == 10
+    for step in steps:
+        assert len({total for _, total in step.values() if total is not None}) == 1
+    with pytest.raises(RuntimeError):
+        WH.Warehouse(spark, root).roll_back()
+
+
+def test_rebuild_keeps_known_keys(spark, small_dir, root):
+    assert_matches(jobs.star_rebuild(spark, small_dir, root=root), small_dir, WH.STAR_REBUILD_SQL)
     wh = WH.Warehouse(spark, root)
-    jobs.build_star(spark, small_dir, root=root)
-    published = wh.current()
-    broken = jobs.star_build(spark, small_dir)
-    bad_fact = broken.sales_fact.withColumn("geo_id", F.lit(-1).cast("long"))
-    star = wh.read_star(published)
-    result = wh.check(WH.Star(star.shipping_dim, star.customer_dim, star.geo_dim, star.product_dim,
-                              star.calendar_dim, bad_fact))
-    assert not result.passed
-    assert wh.current() == published
+    new = wh.current()
+    shrunk = wh.start_build(staged_lines=spark.table("stg.orders").where("row_id % 3 = 0"), known=wh.registers(new))
+    wh.build_and_publish(shrunk)
+    again = wh.start_build(staged_lines=spark.read.parquet(wh.table_path(new, "stg", "orders")), known=wh.registers(wh.current()))
+    for name in ("shipping_dim", "customer_dim", "geo_dim", "product_dim"):
+        before = sorted(map(str, spark.read.parquet(wh.table_path(new, "dw", name)).collect()))
+        assert sorted(map(str, getattr(again, name).collect())) == before
 
 
 def test_export_lines_match_reference_sql(spark, odd_dir, root):
     assert_matches(jobs.export_report_csv(spark, odd_dir, root=root), odd_dir, R.EXPORT_REPORT_CSV_SQL)
 
 
-def test_data_dictionary_lists_published_tables(spark, small_dir, root):
-    jobs.build_star(spark, small_dir, root=root)
-    rows = WH.Warehouse(spark, root).data_dictionary().collect()
-    tables = {(r["layer"], r["table_name"]): r["description"] for r in rows}
-    assert tables[("dw", "sales_fact")].startswith("One row per clean order line")
-    fact_cols = [r["column_name"] for r in rows if r["table_name"] == "sales_fact"]
-    assert fact_cols == [f.name for f in WH.C.SALES_FACT.fields]
-    assert ("dw", "v_sales_by_category") in tables
+def test_data_dictionary(spark, small_dir, root):
+    rows = jobs.data_dictionary(spark, small_dir, root=root).collect()
+    objects = {r["object_name"]: r["object_type"] for r in rows if r["position"] == 0}
+    assert sorted(objects) == sorted(C.DESCRIPTIONS) and list(objects.values()).count("table") == 9
+    assert all((r["description"] or "").strip() for r in rows)
+    for name, schema in C.TABLE_SCHEMAS.items():
+        found = [(r["column_name"], r["data_type"]) for r in rows if r["object_name"] == name and r["position"]]
+        assert found == [(f.name, f.dataType.simpleString()) for f in schema]
