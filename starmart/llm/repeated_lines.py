@@ -70,9 +70,9 @@ def suffix_intervals(lines: DataFrame, min_lines: int = MIN_LINES, max_short_wor
 
 def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, max_short_words: int = MAX_SHORT_WORDS) -> DataFrame:
     """``id, text_hash, removed``: numbers of the lines in later copies, for texts with any."""
-    texts = docs.groupBy("id", "text_hash").agg(F.first("text").alias("text"))
-    lines = exploded(texts, text_lines(F.col("text")), "l", "id", "text_hash").select("id", "text_hash", "l.*")
-    lines = stored(lines, "lines")
+    # Only hashes of lines are shuffled; copies of a row give the same places and count once.
+    lines = exploded(docs, text_lines(F.col("text")), "l", "id", "text_hash").select("id", "text_hash", "l.*")
+    lines = stored(lines.dropDuplicates(_PLACE), "lines")
     members = suffix_intervals(lines, min_lines, max_short_words)
     first = members.groupBy("length", "rank").agg(F.min(F.struct(*_PLACE)).alias("first"))
     # Joined by place, not by rank: a run with very many copies does not meet in one task.
