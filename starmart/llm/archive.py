@@ -8,6 +8,8 @@ against its digest.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from starmart.sources.storage import stored
 from starmart.session import scratch_path
 
 RECORD_URI = "urn:page:"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Spark writes base 32 as 0-9, A-V; archives use the digits of RFC 4648.
 _DIGITS, _RFC_4648 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -26,56 +29,58 @@ def sha1_base32(payload: Column) -> Column:
     return F.translate(F.concat(*parts), _DIGITS, _RFC_4648)
 
 
-def _header(is_revisit: Column) -> Column:
+def _header(is_revisit: Column, date: str) -> Column:
     """The header block of a record, lines ended by CR LF, with an empty line at its end.
 
-    Line breaks and other control characters in a URL are percent-encoded, so that they
-    cannot end a header line.
+    Control characters in a URL are percent-encoded, so that they cannot end a header line. A
+    revisit carries no payload, so its content is empty.
     """
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
     url = F.coalesce(F.col("url"), F.lit(""))
-    for c in "\r\n":
-        url = F.replace(url, F.lit(c), F.lit(f"%{ord(c):02X}"))
+    for code in (*range(32), 127):
+        url = F.replace(url, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+    revisit = F.concat(line("WARC-Profile", F.lit(REVISIT_PROFILE)), line("WARC-Refers-To", F.concat(
+        F.lit(f"<{RECORD_URI}"), F.col("response_id"), F.lit(">"))))
     return F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit(f"<{RECORD_URI}"), F.col("page_id").cast("string"), F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit(f"<{RECORD_URI}"), F.col("page_id"), F.lit(">"))),
+        line("WARC-Date", F.lit(date)),
         line("WARC-Target-URI", url),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
-        F.when(is_revisit, line("WARC-Refers-To", F.concat(
-            F.lit(f"<{RECORD_URI}"), F.col("response_id").cast("string"), F.lit(">")))).otherwise(""),
-        line("Content-Length", F.col("payload_bytes").cast("string")), F.lit("\r\n"))
+        F.when(is_revisit, revisit).otherwise(""),
+        line("Content-Length", F.when(is_revisit, "0").otherwise(F.col("payload_bytes").cast("string"))), F.lit("\r\n"))
 
 
-def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: str | None = None) -> None:
     """Archive ``page_id, url, html`` under ``path``: tables ``headers`` and ``payloads``.
 
     Of the records with equal payloads of at least ``min_revisit_bytes``, the one with the
     largest ``page_id`` is the response and the others revisit it; smaller payloads are
     always responses. A NULL page is an empty payload, a NULL URL an empty one. Rows
     without ``page_id`` are archived as responses with an empty id. Repeated page ids of
-    one payload are one response each.
+    one payload are one response each. ``date`` (``YYYY-MM-DDThh:mm:ssZ``, default now) is when the
+    pages were taken.
+
+    Payloads are hashed where they lie. Only the join that keeps each of them once moves them.
     """
+    date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    described = stored(pages.select("page_id", "url", F.sha2(payload, 256).alias("digest"),
-                                    sha1_base32(payload).alias("sha1"),
+    page_id = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id")
+    described = stored(pages.select(F.col("page_id").cast("long").alias("number"), page_id, "url",
+                                    F.sha2(payload, 256).alias("digest"), sha1_base32(payload).alias("sha1"),
                                     F.length(payload).cast("long").alias("payload_bytes")), "warc-digests")
-    responses = stored(described.groupBy("digest").agg(F.max("page_id").alias("response_id")), "warc-responses")
-    is_revisit = F.coalesce((F.col("payload_bytes") >= min_revisit_bytes) & (F.col("page_id") != F.col("response_id")),
-                            F.lit(False))
-    (described.join(responses, "digest")
-     .withColumn("page_id", F.coalesce(F.col("page_id").cast("string"), F.lit("")))
-     .select(_header(is_revisit).alias("header"), "digest").write.parquet(f"{path}/headers"))
-    # Each payload once: from the response, or from any one row when no row has an id.
-    kept = pages.select(F.col("page_id").alias("response_id"), payload.alias("payload")).join(
-        responses.where(F.col("response_id").isNotNull()), "response_id", "left_semi")
-    named = kept.select(F.sha2("payload", 256).alias("digest"), "payload", "response_id")
-    no_id = pages.where(F.col("page_id").isNull()).select(F.sha2(payload, 256).alias("digest"), payload.alias("payload"))
-    orphans = no_id.join(responses.where(F.col("response_id").isNull()), "digest", "left_semi").dropDuplicates(["digest"])
-    own = named.join(responses, ["digest", "response_id"], "left_semi").select("digest", "payload")
-    own.dropDuplicates(["digest"]).unionByName(orphans).write.parquet(f"{path}/payloads")
+    responses = stored(described.groupBy("digest").agg(F.max("number").cast("string").alias("response_id")), "warc-responses")
+    is_revisit = F.coalesce((F.col("payload_bytes") >= min_revisit_bytes) & (F.col("page_id") != "")
+                            & (F.col("page_id") != F.col("response_id")), F.lit(False))
+    (described.join(responses, "digest").select(_header(is_revisit, date).alias("header"), "digest")
+     .write.parquet(f"{path}/headers"))
+    kept = responses.select("digest", F.coalesce("response_id", F.lit("")).alias("page_id"))
+    (pages.select(page_id, F.sha2(payload, 256).alias("digest"), payload.alias("payload"))
+     .join(kept, ["digest", "page_id"]).dropDuplicates(["digest", "page_id"]).select("digest", "payload")
+     .write.parquet(f"{path}/payloads"))
 
 
 def _field(name: str) -> Column:

@@ -156,7 +156,7 @@ def test_mixture_of_two_languages():
 
 
 def test_archive(spark, tmp_path):
-    pages = [(1, "http://a", "same"), (2, "http://b\r\nX: y", "same"), (3, None, None), (4, "u", ""), (5, "u", "ü\r\n\r\nWARC/1.1"),
+    pages = [(1, "http://a", "same"), (2, "http://b\r\nX: y\x00", "same"), (3, None, None), (4, "u", ""), (5, "u", "ü\r\n\r\nWARC/1.1"),
              (6, "u", "same")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     archive.write_archive(df, str(tmp_path / "archive"))
@@ -167,8 +167,12 @@ def test_archive(spark, tmp_path):
         payload = (html or "").encode()
         assert bytes(records[i]["payload"]) == payload and records[i]["payload_bytes"] == len(payload)
         assert records[i]["payload_sha1"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        assert ("WARC-Refers-To: <urn:page:6>" in records[i]["header"]) == (i in (1, 2))
-    assert "\r\nX:" not in records[2]["header"]
+        header = records[i]["header"]
+        revisited = re.findall(r"WARC-Refers-To: <urn:page:(\d+)>", header)
+        assert revisited == {1: ["6"], 2: ["6"], 3: ["4"]}.get(i, []) and ("WARC-Profile: " in header) == bool(revisited)
+        assert re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", header)
+        assert f"\r\nContent-Length: {0 if revisited else len(payload)}\r\n\r\n" in header
+    assert "WARC-Target-URI: http://b%0D%0AX: y%00\r\n" in records[2]["header"]
 
 
 def test_benchmark_overlaps(spark):
