@@ -45,7 +45,14 @@ PARTS_AT_ONCE = 500
 # ASCII punctuation but the apostrophe, which may belong to the letters.
 AFTER_LETTERS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
-_encoders: dict[str, "WordEncoder"] = {}
+
+def _after(words: pa.Array, skipped: pa.Array) -> pa.Array:
+    """What follows the first ``skipped`` bytes of each word."""
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    lengths = np.diff(offsets) - skipped.to_numpy()
+    data = gather(np.frombuffer(words.buffers()[2] or b"", np.uint8), offsets[1:] - lengths, lengths, np.arange(len(words)))
+    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(words), pa.py_buffer(ends), pa.py_buffer(data))
 
 
 class WordEncoder:
@@ -78,8 +85,7 @@ class WordEncoder:
         letters = pc.ascii_rtrim(words, AFTER_LETTERS)
         plain = pc.utf8_is_alpha(letters)
         heads = pc.if_else(plain, pc.ascii_lower(letters) if self.ignores_case else letters, words)
-        tails = pc.if_else(plain, pc.replace_substring_regex(words, r"^[^\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+", ""), "")
-        return pa.concat_arrays([heads, tails])
+        return pa.concat_arrays([heads, pc.if_else(plain, _after(words, pc.binary_length(letters)), "")])
 
     def encode_each(self, parts: list[str]) -> list[bytes]:
         """Ids of every part, encoded one by one."""
@@ -134,26 +140,25 @@ class WordEncoder:
 
 
 def _encode_texts(definition, end_id: int) -> Callable:
-    """Texts to runs of documents with their ids, each run of bounded size."""
+    """Texts to their ids, in 16 bits each if the vocabulary allows it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = str(zlib.crc32(definition.value.encode()))
-        encoder = _encoders.setdefault(key, None) or WordEncoder(definition.value)
-        _encoders[key] = encoder
-        block = 0
+        encoder = WordEncoder(definition.value)
+        width = _width(len(encoder.ends_word))
         for piece in pieces(batches, "text", ENCODED_BYTES):
             ids, sizes = encoder.encode(pc.fill_null(piece.column("text"), ""))
-            with_end = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
-            doc_ids = piece.column("doc_id")
-            yield pa.RecordBatch.from_pydict({
-                "part": piece.column("part").slice(0, 1), "block": pa.array([block], pa.int64()),
-                "doc_ids": [pc.fill_null(doc_ids, 0).to_numpy().astype("<i8").tobytes()],
-                "no_id": [np.asarray(doc_ids.is_null()).astype("u1").tobytes()],
-                "sizes": [(sizes + 1).astype("<i8").tobytes()], "ids": [with_end.tobytes()]})
-            block += 1
+            data = np.insert(ids, np.cumsum(sizes), end_id).astype(width)
+            ends = np.concatenate([[0], np.cumsum(sizes + 1)]) * data.itemsize
+            rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*piece.drop_columns(["text"]).columns, rows.cast(pa.binary())],
+                                             [*piece.drop_columns(["text"]).schema.names, "ids"])
 
     return run
 
 
+def _width(vocabulary: int) -> str:
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
     """Optimal code lengths of at most ``max_bits`` for counts in ascending order.
 
@@ -232,31 +237,40 @@ def unpack(data: bytes, offsets: bytes, n: int, ids: np.ndarray, bits: np.ndarra
     return out.T.reshape(-1)[:n]
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+def _id_arrays(rows: pa.Array, width: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of some documents, and the number of ids of each."""
+    offsets = np.frombuffer(rows.buffers()[1], np.int32)[rows.offset:rows.offset + len(rows) + 1]
+    return np.frombuffer(rows.buffers()[2], "u1")[offsets[0]:offsets[-1]].view(width), np.diff(offsets) // np.dtype(width).itemsize
+
+
+def _count_ids(width: str) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for piece in pieces(batches, "ids"):
+            found = np.bincount(_id_arrays(piece.column("ids"), width)[0])
             if len(found) > len(total):
                 total, found = found, total
             total[:len(found)] += found
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_pydict({"id": used, "n": total[used]})
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"id": used, "n": total[used]})
+
+    return run
 
 
-def _pack_blocks(lengths) -> Callable:
+def _pack_blocks(lengths, width: str) -> Callable:
+    """Sorted documents to blocks of bounded size, a longer document being a block of its own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, bits = Code(*lengths.value).encoder()
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                ids = np.frombuffer(row.column("ids")[0].as_buffer(), "<u4")
-                data, offsets = pack(ids, codes, bits)
-                yield pa.RecordBatch.from_pydict({
-                    "part": row.column("part"), "block": row.column("block"),
-                    "n_ids": pa.array([len(ids)], pa.int64()), "doc_ids": row.column("doc_ids"),
-                    "no_id": row.column("no_id"), "sizes": row.column("sizes"),
-                    "offsets": [offsets], "data": [data]})
+        for block, piece in enumerate(pieces(batches, "ids", ENCODED_BYTES)):
+            ids, sizes = _id_arrays(piece.column("ids"), width)
+            doc_ids = piece.column("doc_id")
+            data, offsets = pack(ids, codes, bits)
+            yield pa.RecordBatch.from_pydict({
+                "part": piece.column("part").slice(0, 1), "block": pa.array([block], pa.int64()),
+                "n_ids": pa.array([len(ids)], pa.int64()),
+                "doc_ids": [pc.fill_null(doc_ids, 0).to_numpy().astype("<i8").tobytes()],
+                "no_id": [np.asarray(doc_ids.is_null()).astype("u1").tobytes()],
+                "sizes": [sizes.astype("<i8").tobytes()], "offsets": [offsets], "data": [data]})
 
     return run
 
@@ -271,17 +285,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
     spark = docs.sparkSession
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
-    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-               .orderBy("doc_id", F.xxhash64("text"), "text").withColumn("part", F.spark_partition_id()))
-    runs = stored(ordered.mapInArrow(
-        _encode_texts(definition, end_id),
-        "part int, block long, doc_ids binary, no_id binary, sizes binary, ids binary"), "token-runs")
+    # Hashes of the text order documents with equal ids, so sorting moves ids alone, and no texts.
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
+    encoded = stored(keyed.mapInArrow(_encode_texts(definition, end_id), "doc_id long, a long, b int, ids binary"), "token-ids")
+    width = _width(len(WordEncoder(definition.value).ends_word))
     # One row for each id in use, so no more than the vocabulary.
-    counts = (runs.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = (encoded.select("ids").mapInArrow(_count_ids(width), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
               .orderBy("n", "id").toPandas())
     ids, bits = counts["id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy(np.float64), MAX_BITS)
     spark.createDataFrame(list(zip(ids.tolist(), bits.tolist())), "id long, bits int").write.parquet(f"{path}/codes")
-    runs.mapInArrow(_pack_blocks(spark.sparkContext.broadcast((ids, bits))), (
+    ordered = encoded.orderBy("doc_id", "a", "b").select("doc_id", "ids", F.spark_partition_id().alias("part"))
+    ordered.mapInArrow(_pack_blocks(spark.sparkContext.broadcast((ids, bits)), width), (
         "part int, block long, n_ids long, doc_ids binary, no_id binary, sizes binary, offsets binary, data binary"
     )).write.parquet(f"{path}/blocks")
 
