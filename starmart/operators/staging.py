@@ -70,9 +70,8 @@ def stage_orders(lines: DataFrame) -> Staged:
     Each line either passes every staging rule and is typed to the staging schema, or goes to
     the quarantine with its first failing rule. Copies of a row count once.
     """
-    tagged = tag_order_rules(lines)
-    broken = tagged.where(F.col("_rule").isNotNull())
-    return Staged(narrow_to_staging(without_copies(tagged.where(F.col("_rule").isNull())), ["loaded_at"]),
+    broken = tag_order_rules(lines).where(F.col("_rule").isNotNull())
+    return Staged(narrow_to_staging(tag_order_rules(without_copies(lines)), ["loaded_at"]),
                   broken.groupBy("row_id").agg(F.min("_rule").alias("rule")))
 
 
