@@ -97,7 +97,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES,
     removed = stored(repeated_lines(rows.where("text IS NOT NULL"), min_lines, max_short_words), "removed-lines")
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("removed", i)), "\n")
-    return rows.join(removed, ["id", "text_hash"], "left").select(
+    # Merged at every size, so that a run over part of a corpus shows the plan for all of it.
+    return rows.join(removed.hint("merge"), ["id", "text_hash"], "left").select(
         "doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed"))
