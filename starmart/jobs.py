@@ -24,6 +24,7 @@ from starmart.operators import staging as ST
 from starmart.operators import validation as V
 from starmart.plans import incremental as INC
 from starmart.plans import warehouse as WH
+from starmart.plans.recovery import CsvQuarantine
 from starmart.plans.star import StarBuild
 from starmart.sources import storage as IO
 from starmart.sources.csv_feed import stage_feed
@@ -313,6 +314,16 @@ def stage_orders_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_feed(read_feed_csv(spark, source_dir)).rows
 
 
+def recover_csv_rejects(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load quarantined CSV lines whose only fault is a date written day first; return them.
+
+    The rest stays in the quarantine. Running it again loads nothing twice.
+    """
+    quarantine = CsvQuarantine(spark, root or f"{WH.default_root(spark, source_dir)}/csv")
+    quarantine.repair(read_feed_csv(spark, source_dir))
+    return quarantine.recovered()
+
+
 def stage_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Return notices with both values present and a valid order id length; repeats kept."""
     return ST.stage_returns(read_returns(spark, source_dir)).rows
@@ -466,26 +477,17 @@ def stream_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     return SI.top_cities_report(SI.current_totals(spark, root, "city_totals"))
 
 
-def incremental_load(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Merge the clean lines into the star under ``root`` month by month; resumable.
+def incremental_star_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the clean lines into the star under ``root`` by months of loading.
 
-    Committed months are skipped, so running it again after a stop continues where it
+    Merged months are skipped, so running it again changes nothing, and after a stop it goes on where it
     left off. Returns the customer dimension after the last merged month.
     """
-    loader = INC.IncrementalLoader(spark, root)
+    loader = INC.IncrementalLoader(spark, root or f"{WH.default_root(spark, source_dir)}/incremental")
     loader.load(star_build(spark, source_dir).clean)
     return loader.customer_dim()
 
 
-def incremental_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer dimension after merging the clean lines month by month.
-
-    Computed in one grouped pass that equals the end state of
-    :class:`starmart.plans.incremental.IncrementalLoader`, the restartable batch job.
-    """
-    return INC.final_customer_dim(star_build(spark, source_dir).clean)
-
-
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every name a customer has had, with the period in which orders carried it."""
     return H.customer_history(star_build(spark, source_dir).clean)

@@ -4,17 +4,18 @@ Clean lines are split into batches by the UTC calendar month of ``loaded_at`` an
 oldest first. For every dimension a batch's new members get keys ``max + 1, max + 2, ...``
 in ascending natural-key order; members already present keep their keys. A customer's name
 is overwritten by the name on its highest-``row_id`` line in each batch that contains it.
-Each batch's fact lines are appended with the keys valid after its merge.
+Each batch's fact lines are appended with the keys of their members.
 
-State lives under a root folder: dimension versions and fact slices in fresh
-``batch=<month>/attempt=<id>`` folders, and one appended ``commits`` row per merged batch
-naming its attempt and the dimension versions it produced. A rerun merges only lines the
-fact does not hold yet, and a run stopped part-way resumes at the first uncommitted batch; an
-uncommitted attempt is never read.
+Months that wait together are merged in one pass, up to ``MONTHS_PER_COMMIT`` of them: ordering new
+members by their first month, then by natural key, gives the keys that merging the months one by
+one would give, and the name from the latest month is the one that would be left.
 
-:func:`final_customer_dim` states the end result in one pass (a customer's key is its rank
-by first batch, then ``customer_id``; its name is the one on its latest line); tests check
-the two agree.
+State lies under a root folder: dimension versions and fact slices in a new folder for each pass, and
+one ``commits`` row for each merged month, which names that folder and the versions of all tables. The
+rows of a pass are written together, so all its tables count or none. A rerun merges only lines that the fact
+does not hold yet, and a run stopped part-way resumes at the first month without a commit.
+
+:func:`final_customer_dim` states the end result in one step; tests check that the two agree.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from starmart.functions.dates import date_key, utc_month
 from starmart.operators.cleanse import CLEAN_LINES_SQL
 from starmart.operators.joins import lookup
 from starmart.operators.keys import assign_keys
-from starmart.sources.storage import stored
+from starmart.session import scratch_path
+from starmart.sources.storage import write_new
 
 # Natural key columns of each dimension as they appear on a clean line, and in the table.
 DIMENSIONS = {
@@ -45,6 +47,7 @@ DIMENSIONS = {
                                 ("segment", "segment")]),
 }
 BATCH = "_batch"
+MONTHS_PER_COMMIT = 24
 
 
 def with_batches(clean: DataFrame) -> DataFrame:
@@ -78,79 +81,70 @@ class IncrementalLoader:
         commits = self._commits()
         return [] if commits is None else [r.asDict() for r in commits.orderBy("number").collect()]
 
-    def _dim_path(self, name: str, batch: dt.date, attempt: str) -> str:
-        return f"{self.root}/{name}/batch={batch.isoformat()}/attempt={attempt}"
+    def _path(self, name: str, attempt: str) -> str:
+        return f"{self.root}/{name}/attempt={attempt}"
 
-    def load(self, clean: DataFrame) -> None:
+    def load(self, clean: DataFrame, months_per_commit: int = MONTHS_PER_COMMIT) -> None:
         """Merge the lines of ``clean`` that the fact does not hold yet, oldest month first.
 
         A month that was merged before gets a further batch when more of its lines arrive.
         """
         loaded = self.sales_fact().select(F.col("sales_id").alias("row_id"))
-        lines = stored(with_batches(clean).join(loaded, "row_id", "left_anti"), "new-lines")
-        months = [r[0] for r in lines.select(BATCH).distinct().orderBy(BATCH).collect()]
+        path = scratch_path(self.spark, "new-lines")
+        # One folder for each month, so that a pass reads its own months only.
+        write_new(with_batches(clean).join(loaded, "row_id", "left_anti"), path, partition_by=[BATCH])
+        months = [r[0] for r in self.spark.read.schema(f"{BATCH} date").parquet(path).distinct().orderBy(BATCH).collect()]
         done = self.committed()
         state = done[-1] if done else None
-        for month in months:
-            state = self.merge(lines.where(F.col(BATCH) == F.lit(month)).drop(BATCH), month, state)
+        for at in range(0, len(months), months_per_commit):
+            some = months[at:at + months_per_commit]
+            lines = self.spark.read.schema(with_batches(clean).schema).parquet(path)
+            state = self.merge(lines.where(F.col(BATCH).between(F.lit(some[0]), F.lit(some[-1]))), some, state)
 
-    def merge(self, batch: DataFrame, month: dt.date, state: dict | None) -> dict:
+    def merge(self, lines: DataFrame, months: list[dt.date], state: dict | None) -> dict:
+        """Merge the lines of some months after the commit ``state`` and record the months."""
         attempt = uuid.uuid4().hex
-        batch = batch.persist()
-        marker = {"number": state["number"] + 1 if state else 1, "batch": month, "attempt": attempt}
+        marker: dict = {"attempt": attempt}
         dims = {}
         for name, (key, pairs) in DIMENSIONS.items():
             cols = [dim_col for _, dim_col in pairs]
-            members = batch.select(*[F.col(line_col).alias(dim_col) for line_col, dim_col in pairs])
+            attrs = [F.min(BATCH).alias("_first")]
             if name == "customer_dim":
-                members = batch.groupBy("customer_id").agg(
-                    F.max_by("customer_name", "row_id").alias("customer_name"))
-            else:
-                members = members.distinct()
+                attrs.append(F.max_by("customer_name", F.struct(BATCH, "row_id")).alias("customer_name"))
+            members = lines.groupBy(*[F.col(line_col).alias(dim_col) for line_col, dim_col in pairs]).agg(*attrs)
             previous_path = state[f"{name}_path"] if state else None
             top = state[f"{name}_max"] if state else 0
             previous = (self.spark.read.parquet(previous_path) if previous_path
                         else self.spark.createDataFrame([], C.STAR_SCHEMAS[name]))
             known = previous.select(*cols)
             match = reduce(lambda a, b: a & b, [members[c].eqNullSafe(known[c]) for c in cols])
-            new = members.join(known, match, "left_anti")
-            keyed = assign_keys(new, cols, key, start_after=top)
-            changed = 0
+            keyed = assign_keys(members.join(known, match, "left_anti"), ["_first", *cols], key, start_after=top)
             merged = previous
             if name == "customer_dim":
-                renamed = (previous.alias("p").join(members.alias("m"), "customer_id")
-                           .where(F.col("p.customer_name") != F.col("m.customer_name")))
-                changed = renamed.limit(1).count()
-                if changed:
-                    latest = members.withColumnRenamed("customer_name", "_latest")
-                    merged = (previous.join(latest, "customer_id", "left")
-                              .select("cust_id", "customer_id",
-                                      F.coalesce("_latest", "customer_name").alias("customer_name")))
-            if keyed.rows or changed or previous_path is None:
-                path = self._dim_path(name, month, attempt)
-                merged.unionByName(keyed.table.select(*previous.columns)).write.mode("errorifexists").parquet(path)
-            else:
-                path = previous_path
-            marker[f"{name}_path"] = path
-            marker[f"{name}_max"] = top + keyed.rows
-            dims[name] = self.spark.read.parquet(path)
-        self._append_facts(batch, dims, month, attempt)
-        row = self.spark.createDataFrame([marker])
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
-        batch.unpersist()
-        return marker
-
-    def _append_facts(self, batch: DataFrame, dims: dict[str, DataFrame], month: dt.date,
-                      attempt: str) -> None:
-        j = batch
+                latest = members.select("customer_id", F.col("customer_name").alias("_latest"))
+                merged = (previous.join(latest, "customer_id", "left")
+                          .select("cust_id", "customer_id", F.coalesce("_latest", "customer_name").alias("customer_name")))
+            if keyed.rows or name == "customer_dim":
+                previous_path = self._path(name, attempt)
+                write_new(merged.unionByName(keyed.table.select(*previous.columns)), previous_path)
+            marker |= {f"{name}_path": previous_path, f"{name}_max": top + keyed.rows}
+            dims[name] = self.spark.read.parquet(previous_path)
+        self._append_facts(lines, dims, attempt)
+        first = state["number"] + 1 if state else 1
+        rows = [marker | {"number": first + i, "batch": month} for i, month in enumerate(months)]
+        self.spark.createDataFrame(rows).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        return rows[-1]
+
+    def _append_facts(self, lines: DataFrame, dims: dict[str, DataFrame], attempt: str) -> None:
+        j = lines
         for name, (key, pairs) in DIMENSIONS.items():
             j = lookup(j, dims[name], pairs, [key], null_safe=("postal_code",))
         fact = j.select(
             F.col("row_id").alias("sales_id"), "cust_id",
             date_key(F.col("order_date")).alias("order_date_id"),
             date_key(F.col("ship_date")).alias("ship_date_id"),
-            "prod_id", "ship_id", "geo_id", "order_id", "sales", "profit", "quantity", "discount")
-        fact.write.mode("errorifexists").parquet(self._dim_path("sales_fact", month, attempt))
+            "prod_id", "ship_id", "geo_id", "order_id", "sales", "profit", "quantity", "discount", BATCH)
+        write_new(fact, self._path("sales_fact", attempt), partition_by=[BATCH])
 
     def customer_dim(self) -> DataFrame:
         """The customer dimension after the last committed batch."""
@@ -162,10 +156,9 @@ class IncrementalLoader:
 
     def sales_fact(self) -> DataFrame:
         """Fact lines of committed batches."""
-        paths = [self._dim_path("sales_fact", r["batch"], r["attempt"]) for r in self.committed()]
-        if not paths:
-            return self.spark.createDataFrame([], C.SALES_FACT)
-        return self.spark.read.parquet(*paths)
+        attempts = sorted({r["attempt"] for r in self.committed()})
+        slices = [self.spark.read.parquet(self._path("sales_fact", a)).select(*C.SALES_FACT.names) for a in attempts]
+        return reduce(DataFrame.unionByName, slices, self.spark.createDataFrame([], C.SALES_FACT))
 
 
 # Reference SQL (DuckDB): the customer dimension after the last monthly batch.

@@ -10,6 +10,7 @@ dropped; every other line is accepted once or quarantined with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ from starmart.sources.storage import stored
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_FIRST_PATTERN = r"^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 FIELD_COUNT = len(C.ORDER_COLUMNS)
@@ -92,13 +94,14 @@ def split_lines(feed: DataFrame) -> DataFrame:
                            for i in range(FIELD_COUNT)])
 
 
-def parse_feed(feed: DataFrame) -> ParsedFeed:
+def parse_feed(feed: DataFrame, repair: Callable[[DataFrame], DataFrame] | None = None) -> ParsedFeed:
     """Typed rows of parsable lines and a quarantine of the others (reason ``parse``).
 
     The typed, flagged lines are written once: both outputs are filters of
-    them, and the staging rules that follow read plain columns.
+    them, and the staging rules that follow read plain columns. ``repair`` may mend the
+    split lines before they are typed.
     """
-    split = split_lines(feed)
+    split = (repair or (lambda lines: lines))(split_lines(feed))
     texts = {c: F.col(f"_f{i}") for i, c in enumerate(C.ORDER_COLUMNS)}
     typed_ok = F.lit(True)
     for c, t in texts.items():
@@ -113,14 +116,34 @@ def parse_feed(feed: DataFrame) -> ParsedFeed:
     return ParsedFeed(rows, quarantine)
 
 
-def stage_feed(feed: DataFrame) -> ParsedFeed:
+def with_dates_year_first(split: DataFrame) -> DataFrame:
+    """Split lines whose date fields written ``DD.MM.YYYY`` are turned into ``YYYY-MM-DD``."""
+    fields = {f"_f{C.ORDER_COLUMNS.index(c)}" for c in DATE_FIELDS}
+    return split.select(*[F.when(F.col(c).rlike(DAY_FIRST_PATTERN),
+                                 F.concat_ws("-", F.substring(c, 7, 4), F.substring(c, 4, 2), F.substring(c, 1, 2)))
+                          .otherwise(F.col(c)).alias(c) if c in fields else F.col(c) for c in split.columns])
+
+
+def recover_day_first(feed: DataFrame, quarantine: DataFrame, accepted: DataFrame) -> ParsedFeed:
+    """Rows of quarantined lines whose only fault is a date written day first, and what stays.
+
+    ``accepted`` has the ``row_id`` of all rows loaded so far; a line with one of them is not recovered. Of
+    several lines with one new ``row_id`` the first by file and line is.
+    """
+    lines = feed.join(quarantine.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
+    found = stage_feed(lines.select(*feed.columns), repair=with_dates_year_first).rows
+    rows = stored(found.join(accepted.select("row_id"), "row_id", "left_anti").select(*found.columns), "recovered-lines")
+    return ParsedFeed(rows, quarantine.join(rows.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"))
+
+
+def stage_feed(feed: DataFrame, repair: Callable[[DataFrame], DataFrame] | None = None) -> ParsedFeed:
     """Parsed, validated rows of ``stg.orders`` from CSV lines, one per accepted ``row_id``.
 
     A ``row_id`` accepted on several lines is kept on its first line by file name, then
     line number; later lines go to the quarantine with reason ``duplicate_row``. The first
     line per id is found with a grouped minimum (partial aggregation), not a window.
     """
-    parsed = parse_feed(feed)
+    parsed = parse_feed(feed, repair)
     tagged = tag_order_rules(parsed.rows)
     valid = narrow_to_staging(tagged, ["file_name", "line_no"])
     first = (valid.groupBy("row_id")
@@ -164,18 +187,21 @@ def _sql_field_value(i: int, name: str) -> str:
 _PATTERN_SQL = ',("(?:[^"]|"")*"|[^,"]*)'
 
 
-def csv_staging_ctes(prefix: str = "") -> str:
-    """Common table expressions ending in ``<prefix>accepted``: the accepted CSV rows."""
+def csv_staging_ctes(prefix: str = "", field: str = "f") -> str:
+    """Common table expressions ending in ``<prefix>accepted``: the accepted CSV rows.
+
+    ``field`` may mend the text ``f`` of a field.
+    """
     p = prefix
     return f"""{p}body AS (
   SELECT DISTINCT file_name, line_no, line_text FROM order_feed_csv WHERE line_no > 1 AND line_text <> ''),
 {p}split AS (
   SELECT file_name, line_no, line_text,
          regexp_extract_all(',' || line_text, '{_PATTERN_SQL}', 0) AS pieces,
-         list_transform(regexp_extract_all(',' || line_text, '{_PATTERN_SQL}', 1),
+         list_transform(list_transform(regexp_extract_all(',' || line_text, '{_PATTERN_SQL}', 1),
                         lambda f: nullif(CASE WHEN starts_with(f, '"')
-                                         THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END, ''))
-           AS raw_fields
+                                         THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END, '')),
+                        lambda f, i: {field}) AS raw_fields
   FROM {p}body),
 {p}parsed AS (
   SELECT file_name, line_no, {", ".join(_sql_field_value(i, c) for i, c in enumerate(C.ORDER_COLUMNS))}
@@ -191,3 +217,12 @@ def csv_staging_ctes(prefix: str = "") -> str:
 
 # Reference SQL (DuckDB): accepted rows of the delivered CSV files.
 STAGE_ORDERS_CSV_SQL = "WITH " + csv_staging_ctes() + "\nSELECT * FROM accepted"
+
+_YEAR_FIRST_SQL = (r"CASE WHEN i IN (3, 4) AND regexp_full_match(f, '[0-9]{2}[.][0-9]{2}[.][0-9]{4}') "
+                   "THEN f[7:10] || '-' || f[4:5] || '-' || f[1:2] ELSE f END")
+
+# Reference SQL (DuckDB): rows that are accepted only once dates may be written day first.
+RECOVER_CSV_REJECTS_SQL = (
+    "WITH " + csv_staging_ctes() + ",\n" + csv_staging_ctes("both_", _YEAR_FIRST_SQL).replace(
+        "FROM both_valid)", "FROM both_valid WHERE row_id NOT IN (SELECT row_id FROM accepted))")
+    + "\nSELECT * FROM both_accepted")

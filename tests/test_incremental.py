@@ -63,6 +63,45 @@ def test_rerun_skips_and_resume_continues(spark, lines, tmp_path):
     assert resumed.sales_fact().count() == 8
 
 
+@pytest.mark.parametrize("months", [1, 3])
+def test_months_per_commit_change_nothing(spark, lines, tmp_path, months):
+    loader = IncrementalLoader(spark, str(tmp_path / "star"))
+    loader.load(lines, months_per_commit=months)
+    assert [r["number"] for r in loader.committed()] == [1, 2, 3, 4]
+    assert sorted(tuple(r) for r in loader.customer_dim().collect()) == sorted(tuple(r) for r in final_customer_dim(lines).collect())
+    assert loader.sales_fact().count() == 8
+
+
+def test_a_stopped_pass_is_repeated(spark, lines, tmp_path, monkeypatch):
+    loader = IncrementalLoader(spark, str(tmp_path / "star"))
+    append, passes = IncrementalLoader._append_facts, []
+
+    def stop_at_second(self, *args):
+        append(self, *args)
+        passes.append(1)
+        if len(passes) == 2:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(IncrementalLoader, "_append_facts", stop_at_second)
+    with pytest.raises(RuntimeError):
+        loader.load(lines, months_per_commit=2)
+    assert loader.sales_fact().count() < 8
+    loader.load(lines, months_per_commit=2)
+    assert sorted(r[0] for r in loader.sales_fact().select("sales_id").collect()) == list(range(1, 9))
+    assert sorted(tuple(r) for r in loader.customer_dim().collect()) == sorted(tuple(r) for r in final_customer_dim(lines).collect())
+
+
+def test_registered_load(spark, small_dir, tmp_path):
+    from starmart import jobs
+    from starmart.plans.incremental import INCREMENTAL_STAR_LOAD_SQL
+    from tests.oracle import assert_matches
+    first = jobs.incremental_star_load(spark, small_dir, root=str(tmp_path))
+    assert_matches(first, small_dir, INCREMENTAL_STAR_LOAD_SQL)
+    done = len(IncrementalLoader(spark, str(tmp_path)).committed())
+    assert sorted(jobs.incremental_star_load(spark, small_dir, root=str(tmp_path)).collect()) == sorted(first.collect())
+    assert len(IncrementalLoader(spark, str(tmp_path)).committed()) == done > 50
+
+
 def test_later_delivery_within_a_merged_month(spark, lines, tmp_path):
     loader = IncrementalLoader(spark, str(tmp_path / "star"))
     loader.load(lines.where("row_id <> 2"))

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import contracts as C
+from starmart import jobs
 from starmart.operators import staging as ST
 from starmart.operators.validation import text_length_violations
+from starmart.plans.recovery import CsvQuarantine
 from starmart.sources import csv_feed as CSV
 from starmart.sources.tables import read_feed_csv, read_managers, read_returns
 from tests.oracle import assert_matches
@@ -91,3 +93,15 @@ def test_small_office_lines_are_staged(spark):
     assert [tuple(r) for r in staged.quarantine.collect()] == [(6, "text_length")]
     reported = {tuple(r) for r in text_length_violations(lines).collect()}
     assert reported == {(5, "segment", 12, 11), (6, "segment", 13, 11)}
+
+
+def test_recovered_csv_lines_leave_the_quarantine_once(spark, folder, tmp_path):
+    rows = jobs.recover_csv_rejects(spark, folder, root=str(tmp_path))
+    assert_matches(rows, folder, CSV.RECOVER_CSV_REJECTS_SQL)
+    quarantine = CsvQuarantine(spark, str(tmp_path))
+    before = CSV.stage_feed(read_feed_csv(spark, folder))
+    assert rows.count() > 0 and rows.count() + quarantine.lines().count() == before.quarantine.count()
+    assert rows.join(before.rows, "row_id", "left_semi").isEmpty()
+    versions = quarantine.versions()
+    again = jobs.recover_csv_rejects(spark, folder, root=str(tmp_path))
+    assert quarantine.versions() == versions and sorted(again.collect()) == sorted(rows.collect())
