@@ -96,8 +96,9 @@ def hash_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
                 F.when(found, F.col("b.bucket")).otherwise(F.shiftleft("prefix", LEVEL_BITS)).alias("prefix"),
                 F.coalesce("b.words", F.lit(0)).alias("words")), "mix-boundary")
     nearer = (F.col("words") > 0) & (2 * F.col("left") >= F.col("words"))
-    return state.select("source", "source_size", "target", "copies",
-                        (F.col("prefix") + nearer.cast("long")).alias("threshold"))
+    # Without budget left not even documents without words are taken once more.
+    threshold = F.when(target > F.col("copies") * size, F.col("prefix") + nearer.cast("long")).otherwise(0)
+    return state.select("source", "source_size", "target", "copies", threshold.alias("threshold"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:

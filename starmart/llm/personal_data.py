@@ -4,8 +4,8 @@ Matches of a pattern and the text between them are taken with native string func
 lengths of both give each match its position. Four kinds are always reported when their
 check passes: e-mail addresses, IPv4 addresses, card numbers (Luhn) and phone numbers in
 international form. Further spans are reported when their score reaches a threshold: a
-confirmed checksum (IBAN, mod 97; shorter card numbers, Luhn) or a fitting shape gives a
-start value, and words near the span raise or lower it.
+confirmed checksum (IBAN, mod 97; shorter card numbers, Luhn) or a fitting shape (identity numbers,
+access tokens) gives a start value, and words near the span raise or lower it.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ _LISTED = "|".join(IBAN_COUNTRIES.values()).replace(" ", "|")
 # Countries not listed may use any length.
 IBAN = (rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_BY_COUNTRY}"
         rf"|(?!{_LISTED})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}})\b")
+# Keys and access tokens: long runs of letters and digits, of both kinds.
+SECRET = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+"
 NATIONAL_ID = r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"
 
 _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
@@ -94,6 +96,9 @@ SCORED = (
          r"\b(card|visa|amex|credit|karte|carte|tarjeta)\b", r"\b(isbn|ean|gtin|order|serial|tracking)\b"),
     Kind("national_id", NATIONAL_ID, lambda m: ~m.rlike(_NO_NATIONAL_ID), "-", 0.3,
          r"\b(ssn|social security|tax ?id|national id)\b", r"\b(order|part|serial|phone|fax)\b"),
+    Kind("secret", SECRET, lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"), "", 0.3,
+         r"(token|secret|password|passwd|credential|bearer|authorization|(api|access|private)[ _-]?key)",
+         r"\b(sha-?[0-9]*|md5|commit|checksum|digest|hash|isbn)\b"),
 )
 CONTEXT_CHARS = 40
 CONTEXT_WEIGHT = 0.4
@@ -162,6 +167,7 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(f"{source_dir}/documents.parquet"))
     spans = F.col("spans")
     counts = [_count(spans, k.name).alias(f"n_{k.name}") for k in BASE]
+    found_any = F.size(spans).cast("long").alias("n_spans")
     base = F.filter(spans, lambda s: s["kind"].isin([k.name for k in BASE]))
     return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
-                        span_list(spans).alias("spans"))
+                        span_list(spans).alias("spans"), found_any)

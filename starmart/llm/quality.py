@@ -171,15 +171,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Qual
         return F.when(F.size(tokens) > 0, total / (2 * F.size(tokens))).otherwise(0.0)
 
     counts = text_counts(F.col("text"), hashes)
-    scored = (docs.withColumn("_hashes", word_hashes(F.col("text")))
+    # The row travels as one column, so its own column names cannot clash with those used here.
+    scored = (docs.select(F.struct("*").alias("_row"), "text")
+              .withColumn("_hashes", word_hashes(F.col("text")))
               .withColumn("_counts", F.struct(*[c.alias(k) for k, c in counts.items()]))
               .withColumn("_score", let(token_hashes(F.col("text")), score)))
     c = F.col("_counts")
     failed = (c["n_words"] < rules.min_words) | (
         100 * c["n_repeat_words"] > rules.max_repeat_percent * c["n_words"])
-    return scored.withColumn("quality", F.struct(
+    return scored.select(*[F.col("_row")[name].alias(name) for name in docs.columns if name != "quality"], F.struct(
         *[c[k].alias(k) for k in counts], failed.alias("base_failed"), F.col("_score").alias("score"),
-        (~failed & (F.col("_score") >= rules.min_score)).alias("kept"))).drop("_hashes", "_counts", "_score")
+        (~failed & (F.col("_score") >= rules.min_score)).alias("kept")).alias("quality"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -140,6 +140,15 @@ def test_ibans_before_other_words(spark):
     assert got == {0: [german], 1: [british], 2: [german, british], 3: [], 4: [german.replace(" ", "")]}
 
 
+def test_access_tokens_need_a_word_that_names_them(spark):
+    # Made-up tokens and digests.
+    token = hashlib.sha1(b"made up").hexdigest()
+    docs = [f'ü token = "{token}"###', f"commit {token}", f"API_KEY={token}x", "token " + "a" * 60, f"see {token}"]
+    found = personal_data.find_personal_data(table(spark, docs))
+    got = {r["doc_id"]: [docs[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "secret"] for r in found.collect()}
+    assert got == {0: [token], 1: [], 2: [token + "x"], 3: [], 4: []}
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     found = languages.document_languages(spark, small_dir).where("held_out")
     truth = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
@@ -221,6 +230,19 @@ def test_rare_junk_scores_low(spark):
     assert sorted(i for i, (q,) in got.items() if not q["kept"]) == [600, 601, 602]
 
 
+def test_quality_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b", "h", 2, 0.5)], "doc_id long, text string, _hashes string, _counts int, _score double")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert tuple(quality.score_quality(docs, labels).drop("quality").first()) == (1, "a b", "h", 2, 0.5)
+
+
+def test_documents_without_words_are_not_taken_beyond_the_limit(spark):
+    # The second source is too small for its share and so is taken twice as a whole.
+    docs = table(spark, ["a b c"] * 500 + ["x y"] * 3 + [""] * 200, ["b"] * 500 + ["a"] * 203)
+    copies = Counter(r["doc_id"] for r in mixing.mix_sources(docs).collect())
+    assert max(copies.values()) == 2
+
+
 def test_source_mix(spark):
     rng = random.Random(1)
     sources = [rng.choice(["a", "b", "B", None]) for _ in range(600)]
