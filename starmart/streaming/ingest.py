@@ -234,8 +234,9 @@ def run_stream(spark: SparkSession, source: str, schema, handler: Callable, chec
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A stream takes a single file only as the match of a pattern.
-    query = (reader.parquet(f"{source.rstrip('/')}*").writeStream
+    # A stream takes a single file only as the match of a pattern; this one matches no other name.
+    source = source.rstrip("/")
+    query = (reader.parquet(f"{source[:-1]}[{source[-1]}]").writeStream
              .foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

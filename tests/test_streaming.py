@@ -5,6 +5,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from starmart import contracts as C
 from starmart.operators.cleanse import CLEANSE_ORDERS_SQL
 from starmart.operators.staging import stage_orders
 from starmart.operators.reports import SALES_BY_SHIPPING_MODE_SQL, TOP_CITIES_BY_AVG_PROFIT_SQL
@@ -86,3 +87,13 @@ def test_csv_stream(spark, odd_dir, tmp_path, files_per_batch):
     root = str(tmp_path / "state")
     accepted = SI.ingest_csv(spark, str(landing), root, max_files_per_trigger=files_per_batch)
     assert_matches(accepted, odd_dir, STAGE_ORDERS_CSV_SQL)
+
+
+def test_a_stream_reads_its_own_table_only(spark, tmp_path):
+    lines = [("a.csv", 2, "one"), ("a.csv", 3, "two")]
+    for name, rows in (("lines.parquet", lines[:1]), ("lines.parquet.old", lines[1:])):
+        spark.createDataFrame(rows, C.DELIVERED_CSV_LINES).write.parquet(str(tmp_path / name))
+    seen = []
+    SI.run_stream(spark, str(tmp_path / "lines.parquet"), C.DELIVERED_CSV_LINES,
+                  lambda batch, _: seen.extend(r["line_text"] for r in batch.collect()), str(tmp_path / "progress"))
+    assert seen == ["one"]
