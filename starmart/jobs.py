@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import contracts as C
+from starmart.operators import baskets as B
 from starmart.operators import conform as CF
 from starmart.operators import constraints as CK
 from starmart.operators import cube as CU
 from starmart.operators import history as H
 from starmart.operators import keys as K
+from starmart.operators import lookups as LK
+from starmart.operators import profile as PR
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
+from starmart.operators import restatement as RS
+from starmart.operators import scores as SC
 from starmart.operators import staging as ST
 from starmart.operators import validation as V
 from starmart.plans import incremental as INC
@@ -525,3 +530,37 @@ def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from order to shipping per shipping mode."""
     return R.delivery_times(star_build(spark, source_dir))
+
+
+def fact_key_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines by customer, product, shipping mode and place, for the values of the first clean line."""
+    return LK.lines_like_the_first(star_build(spark, source_dir))
+
+
+def load_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact lines of returned orders beside the fact; damaged order ids are repaired.
+
+    Notices that name no order are written to a quarantine.
+    """
+    return star_build(spark, source_dir).returned_lines(stage_returns(spark, source_dir)).rows
+
+
+def customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How recently, how often and for how much every customer buys, each scored 1 to 5."""
+    return SC.customer_scores(star_build(spark, source_dir))
+
+
+def sales_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of each month as reported at its end and at the end of every later month."""
+    return RS.sales_restatement(star_build(spark, source_dir).clean)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance."""
+    return B.products_bought_together(star_build(spark, source_dir))
+
+
+def profile_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs, distinct values, bounds and longest text of every delivered column."""
+    return PR.profile_deliveries(read_order_lines(spark, source_dir), read_feed_csv(spark, source_dir),
+                                 read_returns(spark, source_dir), read_managers(spark, source_dir))

@@ -7,6 +7,7 @@ report read those files instead of staging, removing replays or looking up keys
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,6 +22,7 @@ from starmart.operators.conform import conform, replaced_values
 from starmart.operators.fact import fact_rejects, fact_rows, resolve_keys
 from starmart.operators.joins import lookup
 from starmart.operators.keys import assign_keys, extend_keys
+from starmart.operators.returns import match_returns
 from starmart.operators.staging import Staged, stage_orders
 from starmart.session import scratch_path
 from starmart.sources import storage as IO
@@ -163,6 +165,23 @@ class StarBuild:
         IO.write_clustered_fact(fact_rows(self._resolved), path)
         return IO.read_fact(self._spark, path)
 
+    @cached_property
+    def keyed_fact(self) -> DataFrame:
+        """The rows of the sales fact once more, laid out for reads by any dimension key."""
+        path = self._new_path("dw", "sales_fact_by_key")
+        IO.write_keyed_fact(self.sales_fact, path)
+        return IO.read_fact(self._spark, path)
+
+    def returned_lines(self, notices: DataFrame) -> Staged:
+        """Fact lines of returned orders, written beside the fact, and the notices that name no order.
+
+        Each call loads the notices anew, into folders of their own.
+        """
+        load = uuid.uuid4().hex
+        returned, unknown = match_returns(self.sales_fact, notices)
+        return Staged(IO.written(returned, f"{self._place('dw', 'returned_lines')}/load={load}"),
+                      IO.written(unknown, f"{self._place('stg', 'returns_without_order')}/load={load}"))
+
     @cached_property
     def rejects(self) -> DataFrame:
         """Clean lines that did not reach the fact, with the keys that were not found."""

@@ -72,8 +72,8 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
                "mode": "PERMISSIVE"}
 
 
-def split_lines(feed: DataFrame) -> DataFrame:
-    """Body lines once each: ``_f0`` .. ``_f20`` (unquoted, NULL for empty) and ``_shape_ok``.
+def split_lines(feed: DataFrame, repeats: bool = False) -> DataFrame:
+    """Body lines once each, or as often as they occur with ``repeats``: ``_f0`` .. ``_f20`` (unquoted, NULL for empty) and ``_shape_ok``.
 
     Spark's CSV parser reads each line against an explicit all-text schema; one regular
     expression confirms the line is exactly 21 well-formed fields, which the lenient
@@ -87,8 +87,9 @@ def split_lines(feed: DataFrame) -> DataFrame:
     pieces = F.regexp_extract_all(line, pattern, 0)
     shape_ok = (F.array_join(pieces, "") == line) & (F.size(pieces) == FIELD_COUNT)
     parsed = (body.select("file_name", "line_no", shape_ok.alias("_shape_ok"),
-                          F.from_csv(F.col("line_text"), ALL_TEXT, CSV_OPTIONS).alias("_r"))
-              .dropDuplicates(["file_name", "line_no"]))
+                          F.from_csv(F.col("line_text"), ALL_TEXT, CSV_OPTIONS).alias("_r")))
+    if not repeats:
+        parsed = parsed.dropDuplicates(["file_name", "line_no"])
     return parsed.select("file_name", "line_no", "_shape_ok",
                          *[F.when(F.col(f"_r._f{i}") != "", F.col(f"_r._f{i}")).alias(f"_f{i}")
                            for i in range(FIELD_COUNT)])

@@ -24,6 +24,12 @@ DIMENSION_ORDER = {
 
 ORDER_YEAR = "order_year"
 
+# How a fact is laid out for lookups by key. Rows are ordered by the keys with few members, so that
+# each lies in neighbouring row groups. The lines of one customer or product are few among
+# all row groups, and a Bloom filter tells a reader which of these to open.
+ORDERING_KEYS = ["ship_id", "geo_id"]
+FILTERED_KEYS = ["cust_id", "prod_id"]
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet in a new shared scratch folder and read it back.
@@ -69,6 +75,18 @@ def write_clustered_fact(fact: DataFrame, path: str) -> None:
     write_new(clustered, path, partition_by=[ORDER_YEAR])
 
 
+def write_keyed_fact(fact: DataFrame, path: str) -> None:
+    """The fact laid out for reads by shipping mode, place, customer or product.
+
+    The line id takes part in the ranges, so that a frequent shipping mode fills many tasks.
+    """
+    writer = (fact.repartitionByRange(*ORDERING_KEYS, "sales_id").sortWithinPartitions(*ORDERING_KEYS, "cust_id")
+              .write.mode("errorifexists").option("parquet.bloom.filter.adaptive.enabled", "true"))
+    for key in FILTERED_KEYS:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
+    writer.parquet(path)
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """A fact written by :func:`write_clustered_fact`, with the contract's columns."""
     return spark.read.parquet(path).select(*[f.name for f in C.SALES_FACT.fields])

@@ -8,6 +8,10 @@ replays are caught whatever the batch boundaries:
 * a line whose content equals an accepted line is a replay of it;
 * inside the micro-batch, the lowest ``row_id`` of equal lines stays.
 
+Earlier lines are remembered by id and SHA-256 of their content, in partitions by month of ordering.
+Copies and replays carry the order date of their original, so a micro-batch reads the months
+that its own lines were ordered in and no others, and never the accepted lines themselves.
+
 Outputs go to ``<root>/<table>/batch_id=<n>/attempt=<id>`` folders, written fresh by each
 attempt, and a micro-batch counts only once its row in ``<root>/commits`` exists. Spark
 re-runs an unfinished micro-batch with the same id after a restart; a committed one is
@@ -22,19 +26,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart import contracts as C
 from starmart.functions.decimals import exact_sum, mean_half_up
 from starmart.operators import staging as ST
-from starmart.operators.cleanse import _content_match
 from starmart.session import checkpoint_dir
 from starmart.sources.csv_feed import stage_feed
 from starmart.sources.storage import stored
 
+# Input that one micro-batch takes on at most, unless a number of files is given.
+MAX_BATCH_BYTES = 64 * 1024 ** 3
+
 STAGED_COLUMNS = C.ORDER_COLUMNS + ["loaded_at"]
 
 
@@ -87,6 +94,19 @@ class BatchLedger:
         df.write.mode("errorifexists").parquet(
             f"{self.root}/{table}/batch_id={batch_id}/attempt={attempt}")
 
+    def remember(self, batch_id: int, attempt: str, lines: DataFrame) -> None:
+        """Add ``row_id, content, order_month`` of new lines to the memory of the stream."""
+        (lines.hint("rebalance", "order_month")
+         .withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(attempt)})
+         .write.mode("append").partitionBy("order_month", "batch_id", "attempt").parquet(f"{self.root}/memory"))
+
+    def remembered(self, months: list[int]) -> DataFrame:
+        """Lines of committed micro-batches ordered in one of ``months``; other partitions are not read."""
+        lines = self.spark.read.schema(MEMORY_SCHEMA).parquet(f"{self.root}/memory")
+        return (lines.where(F.col("order_month").isin(months))
+                .join(self._commits().select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
+                .select("row_id", "content"))
+
     def commit(self, batch_id: int, attempt: str) -> None:
         marker = self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
@@ -98,44 +118,57 @@ def _schema_of(columns: list[str]) -> str:
 
 
 ACCEPTED_SCHEMA = _schema_of(STAGED_COLUMNS)
-QUARANTINE_SCHEMA = "row_id bigint, rule string"
-REMOVED_SCHEMA = "row_id bigint, kept_row_id bigint, reason string"
+MEMORY_SCHEMA = "row_id bigint, content binary, order_month int, batch_id bigint, attempt string"
+
+
+def order_month() -> Column:
+    """The month of ordering as ``yyyymm``; 0 for a line without an order date."""
+    return F.coalesce(F.year("order_date") * 100 + F.month("order_date"), F.lit(0)).cast("int")
+
 
+def content_digest() -> Column:
+    """SHA-256 of everything that identifies a replay of a staged line."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*C.LINE_CONTENT)), 256))
 
-def judge_order_batch(batch: DataFrame, accepted: DataFrame | None, quarantined: DataFrame | None,
-                      removed: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Accepted, quarantined and removed rows of one micro-batch, given earlier outputs.
 
-    The rule tagging and the replay tagging are each materialised once (checkpoint), and
-    the three outputs are filters of them. Before the first commit there are no earlier
-    outputs (``None``) and the comparisons with them are left out of the plan.
+@dataclass
+class JudgedBatch:
+    """What becomes of the new lines of a micro-batch, and what to remember of them."""
+
+    accepted: DataFrame
+    quarantine: DataFrame
+    removed: DataFrame
+    memory: DataFrame
+
+
+def judge_order_batch(batch: DataFrame, seen: DataFrame | None = None) -> JudgedBatch:
+    """Judge delivered lines, given the ``row_id`` and ``content`` of earlier ones.
+
+    The tagged lines are written once. Replays are then found by digest among ids
+    alone, so that whole lines meet only the few ids that are removed. Earlier lines that were
+    not accepted have no ``content``.
     """
     tagged = ST.tag_order_rules(ST.one_per_row_id(batch))
-    if accepted is not None:
-        seen = (accepted.select("row_id").unionByName(quarantined.select("row_id"))
-                .unionByName(removed.select("row_id")))
-        tagged = tagged.join(seen, "row_id", "left_anti")
-    staged = ST.split_staging(stored(tagged, "batch"))
-    fresh = staged.rows
-    new_quarantine = staged.quarantine
-
-    content = list(C.LINE_CONTENT)
-    if accepted is not None:
-        prior = accepted.select(*content, F.col("row_id").alias("prior_row_id"))
-        f, p = fresh.alias("f"), prior.alias("p")
-        tagged = f.join(p, _content_match(f, p, content), "left").select("f.*", F.col("p.prior_row_id"))
-    else:
-        tagged = fresh.withColumn("prior_row_id", F.lit(None).cast("long"))
-    first_in_batch = (tagged.where(F.col("prior_row_id").isNull())
-                      .groupBy(*content).agg(F.min("row_id").alias("batch_row_id")))
-    t, b = tagged.alias("t"), first_in_batch.alias("b")
-    judged = stored(t.join(b, _content_match(t, b, content), "left").select(
-        "t.*", F.coalesce(F.col("t.prior_row_id"), F.col("b.batch_row_id")).alias("kept_row_id")), "judged")
-    keep = F.col("row_id") == F.col("kept_row_id")
-    new_accepted = judged.where(keep).select(*STAGED_COLUMNS)
-    new_removed = judged.where(~keep).select("row_id", "kept_row_id",
-                                             F.lit("replayed_line").alias("reason"))
-    return new_accepted, new_quarantine, new_removed
+    if seen is not None:
+        tagged = tagged.join(seen.select("row_id"), "row_id", "left_anti")
+    tagged = stored(tagged, "batch")
+    staged = ST.split_staging(tagged)
+
+    lines = staged.rows.select("row_id", content_digest().alias("content"), order_month().alias("order_month"))
+    kept = lines.groupBy("content").agg(F.min("row_id").alias("kept_row_id"))
+    if seen is not None:
+        before = seen.where("content IS NOT NULL").groupBy("content").agg(F.min("row_id").alias("_before"))
+        kept = kept.join(before, "content", "left").select(
+            "content", F.coalesce("_before", "kept_row_id").alias("kept_row_id"))
+    judged = stored(lines.join(kept, "content"), "judged")
+
+    is_kept = F.col("row_id") == F.col("kept_row_id")
+    removed = judged.where(~is_kept).select("row_id", "kept_row_id", F.lit("replayed_line").alias("reason"))
+    accepted = staged.rows.join(removed.select("row_id"), "row_id", "left_anti").select(*STAGED_COLUMNS)
+    refused = tagged.where(F.col("_rule").isNotNull()).select(
+        "row_id", F.lit(None).cast("binary").alias("content"), order_month().alias("order_month"))
+    memory = judged.select("row_id", F.when(is_kept, F.col("content")).alias("content"), "order_month")
+    return JudgedBatch(accepted, staged.quarantine, removed, memory.unionByName(refused))
 
 
 # Running totals kept per micro-batch, each a function of (previous totals, new lines).
@@ -179,17 +212,13 @@ class OrderStreamIngest:
         attempt = uuid.uuid4().hex
         checkpoint_dir(ledger.spark)
         batch = batch.persist()
-        if previous is None:
-            accepted = quarantined = removed = None
-        else:
-            accepted = ledger.read("accepted", ACCEPTED_SCHEMA)
-            quarantined = ledger.read("quarantine", QUARANTINE_SCHEMA)
-            removed = ledger.read("removed", REMOVED_SCHEMA)
-        new_accepted, new_quarantine, new_removed = judge_order_batch(
-            batch, accepted, quarantined, removed)
-        ledger.write("accepted", batch_id, attempt, new_accepted)
-        ledger.write("quarantine", batch_id, attempt, new_quarantine)
-        ledger.write("removed", batch_id, attempt, new_removed)
+        # One number per month of ordering reaches the driver.
+        months = [r[0] for r in batch.select(order_month()).distinct().collect()]
+        judged = judge_order_batch(batch, None if previous is None else ledger.remembered(months))
+        ledger.write("accepted", batch_id, attempt, judged.accepted)
+        ledger.write("quarantine", batch_id, attempt, judged.quarantine)
+        ledger.write("removed", batch_id, attempt, judged.removed)
+        ledger.remember(batch_id, attempt, judged.memory)
         written = ledger.spark.read.parquet(
             f"{ledger.root}/accepted/batch_id={batch_id}/attempt={attempt}")
         for name in self.totals:
@@ -234,6 +263,8 @@ def run_stream(spark: SparkSession, source: str, schema, handler: Callable, chec
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # A stream takes a single file only as the match of a pattern; this one matches no other name.
     source = source.rstrip("/")
     query = (reader.parquet(f"{source[:-1]}[{source[-1]}]").writeStream

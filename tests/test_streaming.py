@@ -75,6 +75,31 @@ def test_uncommitted_attempt_is_ignored(spark, small_dir, tmp_path):
     assert_matches(ledger.read("accepted", SI.ACCEPTED_SCHEMA), small_dir, CLEANSE_ORDERS_SQL)
 
 
+def test_a_batch_reads_the_months_of_its_lines_only(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/order_lines.parquet")
+    handler = SI.OrderStreamIngest(spark, str(tmp_path / "state"))
+    handler(lines, 0)
+    months = sorted(int(p.name.split("=")[1]) for p in (tmp_path / "state" / "memory").glob("order_month=*"))
+    plan = handler.ledger.remembered(months[:2])._jdf.queryExecution().executedPlan().toString()
+    scan = next(x for x in plan.splitlines() if "order_month" in x and "PartitionFilters" in x)
+    assert f"IN ({months[0]},{months[1]})" in scan.split("PartitionFilters")[1]
+    assert handler.ledger.remembered(months).count() == lines.select("row_id").distinct().count()
+
+
+def test_repeats_and_replays_of_earlier_batches(spark, small_dir, tmp_path):
+    handler = SI.OrderStreamIngest(spark, str(tmp_path / "state"))
+    line = stage_orders(spark.read.parquet(f"{small_dir}/order_lines.parquet")).rows.limit(1)
+    row = line.collect()[0].asDict()
+    make = lambda *ids, **changes: spark.createDataFrame([row | changes | {"row_id": i} for i in ids], C.DELIVERED_ORDER_LINES)
+    handler(make(10), 0)
+    handler(make(5), 1)                                      # a replay, although its id is lower
+    handler(make(10, 5, 20).unionByName(make(30, 31, postal_code=None)), 2)
+    handler(make(40, postal_code=None), 3)
+    read = lambda table, schema: sorted(tuple(r) for r in handler.ledger.read(table, schema).collect())
+    assert [r[0] for r in read("accepted", SI.ACCEPTED_SCHEMA)] == [10, 30]
+    assert [r[:2] for r in read("removed", "row_id bigint, kept_row_id bigint, reason string")] == [(5, 10), (20, 10), (31, 30), (40, 30)]
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 7])
 def test_csv_stream(spark, odd_dir, tmp_path, files_per_batch):
     table = pq.read_table(f"{odd_dir}/order_feed_csv.parquet")
