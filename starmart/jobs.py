@@ -17,6 +17,7 @@ from starmart.operators import baskets as B
 from starmart.operators import conform as CF
 from starmart.operators import constraints as CK
 from starmart.operators import cube as CU
+from starmart.operators import forecast as FC
 from starmart.operators import history as H
 from starmart.operators import keys as K
 from starmart.operators import lookups as LK
@@ -329,14 +330,21 @@ def recover_csv_rejects(spark: SparkSession, source_dir: str, root: str | None =
     return quarantine.recovered()
 
 
-def stage_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+def _staging_table(spark: SparkSession, source_dir: str, root: str | None, name: str, staged: ST.Staged) -> DataFrame:
+    """Write a staging table and its quarantine into the warehouse; return the table."""
+    wh, load = WH.Warehouse(spark, root or WH.default_root(spark, source_dir)), WH.new_build_id()
+    wh.store(load, f"{name}_quarantine", staged.quarantine)
+    return wh.store(load, name, staged.rows)
+
+
+def stage_returns(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Return notices with both values present and a valid order id length; repeats kept."""
-    return ST.stage_returns(read_returns(spark, source_dir)).rows
+    return _staging_table(spark, source_dir, root, "returns", ST.stage_returns(read_returns(spark, source_dir)))
 
 
-def stage_managers(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_managers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Regional managers, one per person; a person with two regions is quarantined."""
-    return ST.stage_managers(read_managers(spark, source_dir)).rows
+    return _staging_table(spark, source_dir, root, "people", ST.stage_managers(read_managers(spark, source_dir)))
 
 
 # Warehouse: written, checked and published builds ----------------------------------------
@@ -564,3 +572,8 @@ def profile_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs, distinct values, bounds and longest text of every delivered column."""
     return PR.profile_deliveries(read_order_lines(spark, source_dir), read_feed_csv(spark, source_dir),
                                  read_returns(spark, source_dir), read_managers(spark, source_dir))
+
+
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales of each category forecast for the coming year, and for the past one as a proof."""
+    return FC.forecast(FC.category_months(star_build(spark, source_dir)))
