@@ -82,8 +82,8 @@ class StarBuild:
         if self._lines is None:
             raise ValueError("this build started from staged lines")
         staged = stage_orders(self._lines)
-        return Staged(self._written("stg", "orders", staged.rows),
-                      self._written("stg", "orders_quarantine", staged.quarantine))
+        return Staged(*IO.side_by_side(lambda: self._written("stg", "orders", staged.rows),
+                                       lambda: self._written("stg", "orders_quarantine", staged.quarantine)))
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -161,6 +161,8 @@ class StarBuild:
     @cached_property
     def sales_fact(self) -> DataFrame:
         """One row per clean line whose members were found, laid out for reads by order date."""
+        self.clean
+        IO.side_by_side(*[lambda name=name: getattr(self, name) for name in D.KEYED])
         path = self._new_path("dw", "sales_fact")
         IO.write_clustered_fact(fact_rows(self._resolved), path)
         return IO.read_fact(self._spark, path)
@@ -191,4 +193,6 @@ class StarBuild:
 
     @cached_property
     def star(self) -> Star:
+        self.clean
+        IO.side_by_side(lambda: self.sales_fact, lambda: self.calendar_dim)
         return Star(**{name: getattr(self, name) for name in C.STAR_TABLES})

@@ -110,7 +110,6 @@ class Warehouse:
 
     def check(self, star: Star) -> CheckResult:
         """Primary, unique and foreign keys of a written star."""
-        orphans = IO.stored(K.orphans(star).coalesce(1), "orphans")
         primary = [("sales_fact", "sales_id"), ("shipping_dim", "ship_id"), ("customer_dim", "cust_id"),
                    ("geo_dim", "geo_id"), ("product_dim", "prod_id"), ("calendar_dim", "dateid")]
         duplicates = K.check_unique(star)
@@ -119,8 +118,8 @@ class Warehouse:
                 K.repeated_keys(getattr(star, table), key).select(
                     F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"),
                     "occurrences"))
-        passed = orphans.where("orphaned_records != 0").isEmpty() and duplicates.isEmpty()
-        return CheckResult(passed, orphans, duplicates)
+        orphans, unique = IO.side_by_side(lambda: IO.stored(K.orphans(star).coalesce(1), "orphans"), duplicates.isEmpty)
+        return CheckResult(unique and orphans.where("orphaned_records != 0").isEmpty(), orphans, duplicates)
 
     # Publication --------------------------------------------------------------------------
 
@@ -146,8 +145,7 @@ class Warehouse:
     def build_and_publish(self, build: StarBuild) -> CheckResult:
         """Write all tables of a build, check its keys, and publish it only when they are right."""
         star = build.star
-        build.rejects
-        result = self.check(star)
+        _, result = IO.side_by_side(lambda: build.rejects, lambda: self.check(star))
         if result.passed:
             self.publish(build.build_id)
         return result

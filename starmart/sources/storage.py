@@ -6,6 +6,9 @@ folder exists, so a retried or restarted job never removes what another run wrot
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +44,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return written(df, scratch_path(df.sparkSession, purpose))
 
 
+def side_by_side(*steps: Callable) -> list:
+    """Results of steps that do not need each other; a small table's tasks leave room for the others'."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [running.result() for running in [pool.submit(step) for step in steps]]
+
+
 def written(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a folder that must not exist yet, and read it back."""
     write_new(df, path)
