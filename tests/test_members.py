@@ -59,3 +59,39 @@ def test_sales_cube(build_and_folder):
     assert levels.count() == 27
     plan = CU.sales_cube(build)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(order_id") == 1 and plan.count("sales:decimal(9,4)") == 1
+
+
+def test_subtotals_count_an_order_once_in_each_group(spark):
+    # Made-up orders; A comes back to its first place and kind after another, and C has no kind.
+    rows = [("A", "x", "x1", "p", 1), ("A", "x", "x2", "p", 2), ("A", "y", "y1", "q", 4), ("A", "x", "x1", "q", 8),
+            ("B", "x", "x1", "p", 16), ("C", None, None, "p", 32)]
+    lines = spark.createDataFrame([(*r, r[-1]) for r in rows], "order_id string, kind string, part string, place string, sales int, profit int")
+    got = Counter(tuple(r)[:5] for r in CU.subtotals(lines, [("kind", "part"), ("place",)]).collect())
+    expected = Counter()
+    for depth in range(3):
+        for placed in range(2):
+            groups = {}
+            for order, kind, part, place, sales in rows:
+                group = groups.setdefault((*(kind, part)[:depth], *[None] * (2 - depth), place if placed else None), (set(), []))
+                group[0].add(order)
+                group[1].append(sales)
+            expected.update((*key, len(orders), sum(sales)) for key, (orders, sales) in groups.items())
+    assert got == expected
+
+
+def test_subtotals_are_formed_after_the_lines_are_added_up(spark):
+    # Made-up lines: 30,000 orders in one lowest-level group.
+    lines = spark.range(30_000).selectExpr("string(id) AS order_id", "'x' AS kind", "'p' AS place", "1 AS sales", "1 AS profit")
+    cube = CU.subtotals(lines, [("kind",), ("place",)])
+    assert {r["order_count"] for r in cube.collect()} == {30_000}
+    made, nodes = [], [cube._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Generate":
+            made.append(node.metrics().apply("numOutputRows").value())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    assert max(made) == 30_000
