@@ -1,12 +1,19 @@
 """Physical plan shapes: partial aggregation before shuffles, pruned scans, no per-row Python."""
 
+from contextlib import contextmanager
+
 from starmart import jobs
+from starmart.operators import baskets as B
 from starmart.operators import quality as Q
 from starmart.operators import reports as R
-from starmart.operators.cleanse import tag_replays
+from starmart.operators.cleanse import removed_replays, tag_replays, without_replays
+from starmart.operators.fact import resolve_keys
 from starmart.operators.staging import stage_orders
+from starmart.plans import incremental as INC
 from starmart.plans import warehouse as WH
 from starmart.sources.tables import read_order_lines
+from starmart.streaming import ingest
+from starmart.streaming.ingest import judge_order_batch
 
 
 def plan(df) -> str:
@@ -42,3 +49,19 @@ def test_reports_over_published_star(spark, small_dir, tmp_path):
 def test_only_the_normaliser_uses_python(small_build):
     p = plan(Q.near_duplicate_members(small_build.clean))
     assert "ArrowEvalPython" in p and "BatchEvalPython" not in p
+
+
+@contextmanager
+def large_tables(spark):
+    """Every table counts as too large for Spark to broadcast it by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_replays_are_removed_without_a_shuffle_of_whole_lines(spark, small_build):
+    with large_tables(spark):
+        assert plan(removed_replays(small_build.staged)).count("Exchange hashpartitioning") == 1
+        assert "Exchange hashpartitioning" not in plan(without_replays(small_build.staged, small_build.removed))
