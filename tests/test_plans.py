@@ -65,3 +65,9 @@ def test_replays_are_removed_without_a_shuffle_of_whole_lines(spark, small_build
     with large_tables(spark):
         assert plan(removed_replays(small_build.staged)).count("Exchange hashpartitioning") == 1
         assert "Exchange hashpartitioning" not in plan(without_replays(small_build.staged, small_build.removed))
+
+
+def test_lines_without_copies_are_staged_without_a_shuffle(spark, small_dir):
+    with large_tables(spark):
+        p = plan(stage_orders(read_order_lines(spark, small_dir)).rows)
+    assert p.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in p
