@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.cleanse import CLEAN_LINES_SQL
+from starmart.operators.joins import sent_if_few
 from starmart.plans.star import Star
 from starmart.sources.storage import stored
 
@@ -13,24 +14,30 @@ from starmart.sources.storage import stored
 def products_bought_together(star: Star) -> DataFrame:
     """Pairs of products that share an order, with ``lift``: how much more often than by chance.
 
-    A product counts once per order, under all its names and segments. The pairs of an order are
-    joined from its own products and counted before they are shuffled, so a
-    pair of bestsellers leaves each task as one row.
+    A product counts once per order, under all its names and segments. Until the end it is known by the
+    smallest of its keys. Each order is brought together once, as the list of its products; the pairs
+    are formed from that list and counted before they are shuffled, so a pair of bestsellers leaves each
+    task as one row.
     """
-    baskets = stored(star.sales_fact.select("order_id", "prod_id")
-                     .join(star.product_dim.select("prod_id", "product_id"), "prod_id")
-                     .select("order_id", "product_id").distinct(), "baskets")
-    orders = baskets.select("order_id").distinct().count()
-    held = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "order_id").where("product_a < product_b")
-             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
-    counted = (pairs.join(held.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
-               .join(held.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b")), "product_b"))
+    keys = star.product_dim.select("prod_id", "product_id")
+    products = keys.groupBy("product_id").agg(F.min("prod_id").alias("product"))
+    product_of = stored(keys.join(products, "product_id").select("prod_id", "product"), "product-keys")
+    baskets = stored(star.sales_fact.select("order_id", "prod_id").join(sent_if_few(product_of), "prod_id")
+                     .groupBy("order_id").agg(F.collect_set("product").alias("products")).select("products"), "baskets")
+    orders = baskets.count()
+    held = sent_if_few(stored(baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("orders"))
+                              .join(products, "product"), "products-held"))
+    pairs = (baskets.select("products", F.explode("products").alias("_x"))
+             .select("_x", F.explode(F.filter("products", lambda other: other > F.col("_x"))).alias("_y"))
+             .groupBy("_x", "_y").agg(F.count("*").alias("orders_together")))
+    for end in ("_x", "_y"):
+        pairs = (pairs.join(held.withColumnRenamed("product", end), end)
+                 .withColumn(f"{end}_held", F.struct("product_id", "orders")).drop("product_id", "orders"))
+    a, b = F.least("_x_held", "_y_held"), F.greatest("_x_held", "_y_held")
+    counted = pairs.select(a["product_id"].alias("product_a"), b["product_id"].alias("product_b"), "orders_together",
+                           a["orders"].alias("orders_a"), b["orders"].alias("orders_b"))
     together, by_a, by_b = (F.col(c).cast("double") for c in ("orders_together", "orders_a", "orders_b"))
-    return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
-                          (together * F.lit(float(orders)) / (by_a * by_b)).alias("lift"))
+    return counted.withColumn("lift", together * F.lit(float(orders)) / (by_a * by_b))
 
 
 # Reference SQL (DuckDB): the same pairs of the clean lines.

@@ -71,3 +71,9 @@ def test_lines_without_copies_are_staged_without_a_shuffle(spark, small_dir):
     with large_tables(spark):
         p = plan(stage_orders(read_order_lines(spark, small_dir)).rows)
     assert p.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in p
+
+
+def test_baskets_are_brought_together_once(spark, small_build):
+    with large_tables(spark):
+        p = plan(B.products_bought_together(small_build))
+    assert p.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in p
