@@ -148,7 +148,7 @@ def judge_order_batch(batch: DataFrame, seen: DataFrame | None = None) -> Judged
     alone, so that whole lines meet only the few ids that are removed. Earlier lines that were
     not accepted have no ``content``.
     """
-    tagged = ST.tag_order_rules(ST.one_per_row_id(batch))
+    tagged = ST.tag_order_rules(ST.without_copies(batch))
     if seen is not None:
         tagged = tagged.join(seen.select("row_id"), "row_id", "left_anti")
     tagged = stored(tagged, "batch")
