@@ -35,6 +35,7 @@ from pyspark.sql.utils import AnalysisException
 from starmart import contracts as C
 from starmart.functions.decimals import exact_sum, mean_half_up
 from starmart.operators import staging as ST
+from starmart.operators.cleanse import without_replays
 from starmart.session import checkpoint_dir
 from starmart.sources.csv_feed import stage_feed
 from starmart.sources.storage import stored
@@ -164,7 +165,7 @@ def judge_order_batch(batch: DataFrame, seen: DataFrame | None = None) -> Judged
 
     is_kept = F.col("row_id") == F.col("kept_row_id")
     removed = judged.where(~is_kept).select("row_id", "kept_row_id", F.lit("replayed_line").alias("reason"))
-    accepted = staged.rows.join(removed.select("row_id"), "row_id", "left_anti").select(*STAGED_COLUMNS)
+    accepted = without_replays(staged.rows, removed).select(*STAGED_COLUMNS)
     refused = tagged.where(F.col("_rule").isNotNull()).select(
         "row_id", F.lit(None).cast("binary").alias("content"), order_month().alias("order_month"))
     memory = judged.select("row_id", F.when(is_kept, F.col("content")).alias("content"), "order_month")

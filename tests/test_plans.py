@@ -77,3 +77,9 @@ def test_baskets_are_brought_together_once(spark, small_build):
     with large_tables(spark):
         p = plan(B.products_bought_together(small_build))
     assert p.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in p
+
+
+def test_a_stream_does_not_shuffle_the_lines_it_accepts(spark, small_dir):
+    with large_tables(spark):
+        judged = judge_order_batch(read_order_lines(spark, small_dir))
+        assert "Exchange hashpartitioning" not in plan(judged.accepted)
