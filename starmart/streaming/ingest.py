@@ -28,14 +28,14 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart import contracts as C
 from starmart.functions.decimals import exact_sum, mean_half_up
 from starmart.operators import staging as ST
-from starmart.operators.cleanse import without_replays
+from starmart.operators.cleanse import content_digest, without_replays
 from starmart.session import checkpoint_dir
 from starmart.sources.csv_feed import stage_feed
 from starmart.sources.storage import stored
@@ -127,11 +127,6 @@ def order_month() -> Column:
     return F.coalesce(F.year("order_date") * 100 + F.month("order_date"), F.lit(0)).cast("int")
 
 
-def content_digest() -> Column:
-    """SHA-256 of everything that identifies a replay of a staged line."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*C.LINE_CONTENT)), 256))
-
-
 @dataclass
 class JudgedBatch:
     """What becomes of the new lines of a micro-batch, and what to remember of them."""
@@ -156,12 +151,12 @@ def judge_order_batch(batch: DataFrame, seen: DataFrame | None = None) -> Judged
     staged = ST.split_staging(tagged)
 
     lines = staged.rows.select("row_id", content_digest().alias("content"), order_month().alias("order_month"))
-    kept = lines.groupBy("content").agg(F.min("row_id").alias("kept_row_id"))
+    judged = lines.withColumn("kept_row_id", F.min("row_id").over(Window.partitionBy("content")))
     if seen is not None:
         before = seen.where("content IS NOT NULL").groupBy("content").agg(F.min("row_id").alias("_before"))
-        kept = kept.join(before, "content", "left").select(
-            "content", F.coalesce("_before", "kept_row_id").alias("kept_row_id"))
-    judged = stored(lines.join(kept, "content"), "judged")
+        judged = judged.join(before, "content", "left").withColumn(
+            "kept_row_id", F.coalesce("_before", "kept_row_id")).drop("_before")
+    judged = stored(judged, "judged")
 
     is_kept = F.col("row_id") == F.col("kept_row_id")
     removed = judged.where(~is_kept).select("row_id", "kept_row_id", F.lit("replayed_line").alias("reason"))

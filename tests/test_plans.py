@@ -83,3 +83,13 @@ def test_a_stream_does_not_shuffle_the_lines_it_accepts(spark, small_dir):
     with large_tables(spark):
         judged = judge_order_batch(read_order_lines(spark, small_dir))
         assert "Exchange hashpartitioning" not in plan(judged.accepted)
+
+
+def test_a_stream_shuffles_copies_and_digests_only(spark, small_dir, monkeypatch):
+    plans = {}
+    store = ingest.stored
+    monkeypatch.setattr(ingest, "stored", lambda df, purpose: plans.update({purpose: plan(df)}) or store(df, purpose))
+    with large_tables(spark):
+        judge_order_batch(read_order_lines(spark, small_dir))
+    assert "SortMergeJoin" not in plans["batch"]
+    assert plans["judged"].count("Exchange hashpartitioning") == 1
