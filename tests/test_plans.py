@@ -73,6 +73,13 @@ def test_lines_without_copies_are_staged_without_a_shuffle(spark, small_dir):
     assert p.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in p
 
 
+def test_customer_keys_are_looked_up_without_a_shuffle(spark, small_build):
+    b = small_build
+    with large_tables(spark):
+        assert "hashpartitioning(customer_id" not in plan(
+            resolve_keys(b.clean, b.shipping_dim, b.geo_dim, b.customer_dim, b.product_dim))
+
+
 def test_baskets_are_brought_together_once(spark, small_build):
     with large_tables(spark):
         p = plan(B.products_bought_together(small_build))
