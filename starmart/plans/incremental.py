@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from starmart import contracts as C
 from starmart.functions.dates import date_key, utc_month
 from starmart.operators.cleanse import CLEAN_LINES_SQL
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, sent_if_few
 from starmart.operators.keys import assign_keys
 from starmart.session import scratch_path
 from starmart.sources.storage import write_new
@@ -138,7 +138,8 @@ class IncrementalLoader:
     def _append_facts(self, lines: DataFrame, dims: dict[str, DataFrame], attempt: str) -> None:
         j = lines
         for name, (key, pairs) in DIMENSIONS.items():
-            j = lookup(j, dims[name], pairs, [key], null_safe=("postal_code",))
+            members = sent_if_few(dims[name].select("customer_id", key)) if name == "customer_dim" else dims[name]
+            j = lookup(j, members, pairs, [key], null_safe=("postal_code",))
         fact = j.select(
             F.col("row_id").alias("sales_id"), "cust_id",
             date_key(F.col("order_date")).alias("order_date_id"),

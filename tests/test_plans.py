@@ -80,6 +80,15 @@ def test_customer_keys_are_looked_up_without_a_shuffle(spark, small_build):
             resolve_keys(b.clean, b.shipping_dim, b.geo_dim, b.customer_dim, b.product_dim))
 
 
+def test_monthly_facts_look_up_customers_without_a_shuffle(spark, small_build, tmp_path, monkeypatch):
+    b, plans = small_build, []
+    monkeypatch.setattr(INC, "write_new", lambda df, path, partition_by=None: plans.append(plan(df)))
+    dims = {name: getattr(b, name) for name in INC.DIMENSIONS}
+    with large_tables(spark):
+        INC.IncrementalLoader(spark, str(tmp_path))._append_facts(INC.with_batches(b.clean), dims, "first")
+    assert "hashpartitioning(customer_id" not in plans[0]
+
+
 def test_baskets_are_brought_together_once(spark, small_build):
     with large_tables(spark):
         p = plan(B.products_bought_together(small_build))
