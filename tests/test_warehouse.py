@@ -12,6 +12,7 @@ from starmart import contracts as C
 from starmart import jobs
 from starmart.operators import fact as FT
 from starmart.operators import reports as R
+from starmart.plans import star as STAR
 from starmart.plans import warehouse as WH
 from tests.oracle import assert_matches
 
@@ -148,3 +149,16 @@ def test_data_dictionary(spark, small_dir, root):
     for name, schema in C.TABLE_SCHEMAS.items():
         found = [(r["column_name"], r["data_type"]) for r in rows if r["object_name"] == name and r["position"]]
         assert found == [(f.name, f.dataType.simpleString()) for f in schema]
+
+
+def test_rejects_look_up_missing_lines_only(small_build, monkeypatch):
+    looked_up, resolve = [], STAR.resolve_keys
+    monkeypatch.setattr(STAR, "resolve_keys", lambda lines, *dims: looked_up.append(lines.count()) or resolve(lines, *dims))
+    build = STAR.StarBuild(staged_lines=small_build.staged)
+    assert build.rejects.isEmpty() and looked_up == [build.clean.count(), 0]
+    partial = STAR.StarBuild(staged_lines=small_build.staged)
+    partial.geo_dim = small_build.geo_dim.where("geo_id > 1")
+    missing = partial.clean.count() - partial.sales_fact.count()
+    assert missing > 0 and looked_up[2:] == [partial.clean.count()]
+    assert [tuple(r) for r in partial.rejects.groupBy("missing_keys").count().collect()] == [("geo_id", missing)]
+    assert looked_up[3:] == [missing]
