@@ -36,7 +36,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 MAX_BITS = 20
 STRIDE = 256
-# Parts of words whose ids a Python worker remembers; beyond that it starts afresh.
+# Parts of words after which a Python worker begins a new memory of their ids; it keeps the one before.
 REMEMBERED_WORDS = 120_000
 # Bytes of text encoded at once; a longer text is taken whole.
 ENCODED_BYTES = 1 << 19
@@ -67,7 +67,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
+        # Parts met lately, and those met before them: frequent parts move on, rare ones are forgotten.
+        self.recent: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
         upper, lower = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("ABZ", "abz"))
         self.ignores_case = upper == lower
         model, vocabulary = json.loads(definition)["model"], self.tokenizer.get_vocab()
@@ -112,19 +114,26 @@ class WordEncoder:
                 out += self.encode_each(some)
         return out
 
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of every part; only parts that are not remembered reach the tokenizer."""
+        if len(self.recent) > REMEMBERED_WORDS:
+            self.recent, self.older = {"": b""}, self.recent
+        recalled = list(map(self.recent.get, parts))
+        missing = [p for p, ids in zip(parts, recalled) if ids is None]
+        found = {p: self.older[p] for p in missing if p in self.older}
+        new = [p for p in missing if p not in found]
+        letters, others = [p for p in new if p.isalpha()], [p for p in new if not p.isalpha()]
+        found.update(zip(letters, self.encode_letters(letters)))
+        found.update(zip(others, self.encode_each(others)))
+        self.recent.update(found)
+        return [found[p] if ids is None else ids for p, ids in zip(parts, recalled)]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the number of ids of each text."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         parts = self.parts(words.dictionary).dictionary_encode()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        new = [p for p in distinct if p not in self.known]
-        letters, others = [p for p in new if p.isalpha()], [p for p in new if not p.isalpha()]
-        self.known.update(zip(letters, self.encode_letters(letters)))
-        self.known.update(zip(others, self.encode_each(others)))
-        encoded = [self.known[p] for p in distinct]
+        encoded = self.encode_parts(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         # First and second part of every word of the texts, in order.
         picks = parts.indices.to_numpy().reshape(2, -1)[:, words.indices.to_numpy()].T
@@ -133,7 +142,7 @@ class WordEncoder:
         per_text = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
         sizes = np.diff(per_text)
         if len(texts):
-            whole = self.tokenizer.encode(texts[0].as_py(), add_special_tokens=False).ids
+            whole = self.tokenizer.encode_batch_fast([texts[0].as_py()], add_special_tokens=False)[0].ids
             if whole != ids[:sizes[0]].tolist():
                 raise ValueError("this tokenizer does not encode texts word by word")
         return ids, sizes

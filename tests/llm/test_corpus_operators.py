@@ -294,6 +294,18 @@ def test_words_without_ids_do_not_shift_those_of_others():
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
 
 
+def test_frequent_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE), encoding="utf-8") as f:
+        encoder = tokens.WordEncoder(f.read())
+    encoded, encode_letters = [], encoder.encode_letters
+    monkeypatch.setattr(encoder, "encode_letters", lambda parts: encoded.extend(parts) or encode_letters(parts))
+    for text in ("the aa bb cc", "the dd ee ff", "the gg hh ii", "the aa"):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded.count("the") == 1 and encoded.count("aa") == 2
+
+
 def test_code_lengths_are_complete_and_limited():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 34, 55], float)
     for limit in (4, 5, 9):
