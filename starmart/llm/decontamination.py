@@ -70,12 +70,18 @@ def benchmark_seeds(benchmark: DataFrame, rule: Overlap) -> DataFrame:
 
 
 def known_openings(benchmark: DataFrame) -> list[int]:
-    """1 for each bucket that holds three neighbouring words of an item; fixed length."""
+    """One bit for each bucket, set if it holds three neighbouring words of an item.
+
+    64 buckets share a signed number. The list has a fixed length and becomes a part of the
+    query plan, of which the driver keeps several copies, so it must be short.
+    """
     items = benchmark.select(compared_words(F.col("text")).alias("h"))
-    flags = [0] * 2**OPENING_BITS
-    # At most 2**OPENING_BITS small numbers reach the driver.
-    for row in items.select(F.explode(openings(F.col("h"))).alias("bucket")).distinct().collect():
-        flags[row["bucket"]] = 1
+    buckets = items.select(F.explode(openings(F.col("h"))).alias("bucket"))
+    bits = buckets.groupBy(F.shiftright("bucket", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, bucket & 63)")).alias("bits"))
+    flags = [0] * (2**OPENING_BITS // 64)
+    for row in bits.collect():
+        flags[row["at"]] = row["bits"]
     return flags
 
 
@@ -98,12 +104,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
     table on either side gives an empty result.
     """
     seeds = stored(benchmark_seeds(benchmark, rule), "benchmark-seeds")
-    flags = F.split(F.lit(",".join(map(str, known_openings(benchmark)))), ",").cast("array<int>")
+    flags = F.split(F.lit(",".join(map(str, known_openings(benchmark)))), ",").cast("array<long>")
     hashed = docs.select(*keys, compared_words(F.col("text")).alias("h"))
 
     def candidates(h: Column) -> Column:
         """Positions where three neighbouring words also stand together in the benchmark."""
-        marked = F.transform(openings(h), lambda o, i: F.when(F.get(flags, o) == 1, i))
+        marked = F.transform(openings(h), lambda o, i: F.when(
+            F.getbit(F.get(flags, F.shiftright(o, 6)), o.bitwiseAND(63)) == 1, i))
         return F.filter(marked, lambda i: i.isNotNull())
 
     spots = exploded(hashed, let(F.col("h"), lambda h: F.transform(

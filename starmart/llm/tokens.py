@@ -148,11 +148,10 @@ class WordEncoder:
         return ids, sizes
 
 
-def _encode_texts(definition, end_id: int) -> Callable:
+def _encode_texts(definition, end_id: int, width: str) -> Callable:
     """Texts to their ids, in 16 bits each if the vocabulary allows it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition.value)
-        width = _width(len(encoder.ends_word))
         for piece in pieces(batches, "text", ENCODED_BYTES):
             ids, sizes = encoder.encode(pc.fill_null(piece.column("text"), ""))
             data = np.insert(ids, np.cumsum(sizes), end_id).astype(width)
@@ -164,8 +163,11 @@ def _encode_texts(definition, end_id: int) -> Callable:
     return run
 
 
-def _width(vocabulary: int) -> str:
-    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+def _width(definition: str) -> str:
+    """The smallest type for all ids of a tokenizer, read from its definition alone."""
+    parsed = json.loads(definition)
+    ids = [*parsed["model"]["vocab"].values(), *(token["id"] for token in parsed.get("added_tokens") or ())]
+    return "<u2" if max(ids) < 1 << 16 else "<u4"
 
 
 def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
@@ -294,10 +296,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
     spark = docs.sparkSession
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
+    width = _width(definition.value)
     # Hashes of the text order documents with equal ids, so sorting moves ids alone, and no texts.
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
-    encoded = stored(keyed.mapInArrow(_encode_texts(definition, end_id), "doc_id long, a long, b int, ids binary"), "token-ids")
-    width = _width(len(WordEncoder(definition.value).ends_word))
+    encoded = stored(keyed.mapInArrow(_encode_texts(definition, end_id, width), "doc_id long, a long, b int, ids binary"), "token-ids")
     # One row for each id in use, so no more than the vocabulary.
     counts = (encoded.select("ids").mapInArrow(_count_ids(width), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
               .orderBy("n", "id").toPandas())

@@ -198,6 +198,15 @@ def test_benchmark_overlaps(spark):
     assert {r["doc_id"] for r in kept.collect()} == {2, 3, 4, 5}
 
 
+def test_openings_of_the_benchmark_are_a_short_list(spark):
+    bench = spark.createDataFrame([(i, made_up_text(random.Random(i), 40)) for i in range(20)], "item_id long, text string")
+    numbers = decontamination.known_openings(bench)
+    assert len(numbers) == 2**decontamination.OPENING_BITS // 64
+    known = {64 * at + bit for at, x in enumerate(numbers) for bit in range(64) if x >> bit & 1}
+    buckets = bench.select(F.explode(decontamination.openings(decontamination.compared_words(F.col("text")))))
+    assert known == {row[0] for row in buckets.collect()}
+
+
 def test_masks_find_two_changes_in_thirteen_words():
     from itertools import combinations
     for changed in combinations(range(13), 2):
