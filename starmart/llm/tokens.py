@@ -21,6 +21,7 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 MAX_BITS = 20
 STRIDE = 256
-# Parts of words after which a Python worker begins a new memory of their ids; it keeps the one before.
-REMEMBERED_WORDS = 120_000
-# Bytes of text encoded at once; a longer text is taken whole.
+# Parts of words whose ids a task remembers; beyond them, only those met last stay.
+REMEMBERED_WORDS = 500_000
+# Bytes of text whose words are looked up together, and bytes of text or ids handled at once; a longer text is taken whole.
+LOOKUP_BYTES = 1 << 23
 ENCODED_BYTES = 1 << 19
 PARTS_AT_ONCE = 500
 
@@ -59,20 +61,26 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     This needs a tokenizer that drops white space and joins neither words nor letters with
-    punctuation, as those with word-end marks do. The first text of every call is also encoded whole as a check.
+    punctuation, as those with word-end marks do. The first text of every group is also encoded whole as a check.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
-        # Parts met lately, and those met before them: frequent parts move on, rare ones are forgotten.
-        self.recent: dict[str, bytes] = {"": b""}
-        self.older: dict[str, bytes] = {}
+        # Remembered parts, the number of ids of each, and all these ids.
+        self.known, self.sizes, self.ids = pa.array([""]), np.zeros(1, np.int64), np.zeros(0, np.uint32)
         upper, lower = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("ABZ", "abz"))
         self.ignores_case = upper == lower
         model, vocabulary = json.loads(definition)["model"], self.tokenizer.get_vocab()
+        # Words of a-z need no clean-up before the model, unless this tokenizer treats them in a way of its own.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
+        sample = " ".join([*ascii_lowercase, *[w for w in model["vocab"] if w.isascii() and w.isalpha() and w.islower()][:2000]])
+        if len({tuple(t.encode(sample, add_special_tokens=False).ids) for t in (self.plain, self.tokenizer)}) > 1:
+            self.plain = self.tokenizer
         suffix = model.get("end_of_word_suffix")
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         # Special tokens stand outside the model's vocabulary and are words of their own.
@@ -89,76 +97,99 @@ class WordEncoder:
         heads = pc.if_else(plain, pc.ascii_lower(letters) if self.ignores_case else letters, words)
         return pa.concat_arrays([heads, pc.if_else(plain, _after(words, pc.binary_length(letters)), "")])
 
-    def encode_each(self, parts: list[str]) -> list[bytes]:
-        """Ids of every part, encoded one by one."""
-        return [np.array(found.ids, np.uint32).tobytes()
-                for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    def encode_each(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the parts, encoded one by one, and the number of ids of each."""
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return np.array([i for own in ids for i in own], np.uint32), np.array([len(own) for own in ids], np.int64)
 
-    def encode_letters(self, parts: list[str]) -> list[bytes]:
-        """Ids of parts of letters alone, encoded as one text and cut at the word-end marks.
+    def encode_letters(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts of letters alone, encoded as one text and cut at the word-end marks.
 
         Letters always give at least one such mark, so equal numbers of parts and marks mean
         one mark each. Otherwise (a few letters are taken apart) they are encoded one by one.
         Other parts may have no mark, as a no-break space, or several, as a number.
         """
-        out = []
+        out = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
         for at in range(0, len(parts), PARTS_AT_ONCE):
             some = parts[at:at + PARTS_AT_ONCE]
-            joined = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids
-            ids = np.array(joined, np.uint32)
+            text = " ".join(some)
+            tokenizer = self.plain if text.isascii() and text.islower() else self.tokenizer
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(some) and ends[-1] == len(ids):
-                data, cuts = ids.tobytes(), (4 * ends).tolist()
-                out += [data[a:b] for a, b in zip([0, *cuts], cuts)]
-            else:
-                out += self.encode_each(some)
-        return out
-
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        """Ids of every part; only parts that are not remembered reach the tokenizer."""
-        if len(self.recent) > REMEMBERED_WORDS:
-            self.recent, self.older = {"": b""}, self.recent
-        recalled = list(map(self.recent.get, parts))
-        missing = [p for p, ids in zip(parts, recalled) if ids is None]
-        found = {p: self.older[p] for p in missing if p in self.older}
-        new = [p for p in missing if p not in found]
-        letters, others = [p for p in new if p.isalpha()], [p for p in new if not p.isalpha()]
-        found.update(zip(letters, self.encode_letters(letters)))
-        found.update(zip(others, self.encode_each(others)))
-        self.recent.update(found)
-        return [found[p] if ids is None else ids for p, ids in zip(parts, recalled)]
+            whole = len(ends) == len(some) and ends[-1] == len(ids)
+            out.append((ids, np.diff(ends, prepend=0)) if whole else self.encode_each(some))
+        ids, sizes = zip(*out)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct parts, with the start and number of those of each part.
+
+        Only parts that are not remembered reach the tokenizer.
+        """
+        at = pc.fill_null(pc.index_in(parts, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(at < 0)
+        missing = parts.take(pa.array(new))
+        alpha, ascii_only = np.asarray(pc.utf8_is_alpha(missing)), np.asarray(pc.string_is_ascii(missing))
+        new = np.concatenate([new[alpha & ascii_only], new[alpha & ~ascii_only], new[~alpha]])
+        at[new] = len(self.known) + np.arange(len(new))
+        added = parts.take(pa.array(new))
+        texts, letters = added.to_numpy(zero_copy_only=False).tolist(), int(alpha.sum())
+        found = [(self.ids, self.sizes), self.encode_letters(texts[:letters]), self.encode_each(texts[letters:])]
+        ids, sizes = (np.concatenate(x) for x in zip(*found))
+        starts = np.cumsum(sizes) - sizes
+        if len(sizes) > REMEMBERED_WORDS:
+            self.known, self.sizes, self.ids = parts, sizes[at], gather(ids, starts, sizes, at)
+        else:
+            self.known, self.sizes, self.ids = pa.concat_arrays([self.known, added]), sizes, ids
+        return ids, starts[at], sizes[at]
+
+    def encode_all(self, groups: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each group of texts all their ids, and the number of ids of each text.
+
+        The words of all groups are looked up together.
+        """
+        offsets, words = [], []
+        for texts in groups:
+            split = pc.ascii_split_whitespace(texts)
+            offsets.append(split.offsets.to_numpy() - split.offsets[0].as_py())
+            words.append(split.flatten().dictionary_encode())
+        words = pa.chunked_array(words).unify_dictionaries().chunks
+        parts = self.parts(words[0].dictionary).dictionary_encode()
+        encoded, starts, sizes = self.encode_parts(parts.dictionary)
+        # Ids of every distinct word: those of its first and second part.
+        first, second = parts.indices.to_numpy().reshape(2, -1)
+        encoded = gather(encoded, starts, sizes, np.stack([first, second], axis=1).reshape(-1))
+        sizes = sizes[first] + sizes[second]
+        starts = np.cumsum(sizes) - sizes
+        for texts, cuts, own in zip(groups, offsets, words):
+            picks = own.indices.to_numpy()
+            ids = gather(encoded, starts, sizes, picks)
+            ends = np.concatenate([[0], np.cumsum(sizes[picks])])
+            per_text = np.diff(ends[cuts])
+            if len(texts):
+                whole = self.tokenizer.encode_batch_fast([texts[0].as_py()], add_special_tokens=False)[0].ids
+                if whole != ids[:per_text[0]].tolist():
+                    raise ValueError("this tokenizer does not encode texts word by word")
+            yield ids, per_text
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the number of ids of each text."""
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        parts = self.parts(words.dictionary).dictionary_encode()
-        encoded = self.encode_parts(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        # First and second part of every word of the texts, in order.
-        picks = parts.indices.to_numpy().reshape(2, -1)[:, words.indices.to_numpy()].T
-        ids = gather(np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(sizes) - sizes, sizes, picks.reshape(-1))
-        ends = np.concatenate([[0], np.cumsum(sizes[picks].sum(axis=1))])
-        per_text = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        sizes = np.diff(per_text)
-        if len(texts):
-            whole = self.tokenizer.encode_batch_fast([texts[0].as_py()], add_special_tokens=False)[0].ids
-            if whole != ids[:sizes[0]].tolist():
-                raise ValueError("this tokenizer does not encode texts word by word")
-        return ids, sizes
+        return next(self.encode_all([texts]))
 
 
 def _encode_texts(definition, end_id: int, width: str) -> Callable:
     """Texts to their ids, in 16 bits each if the vocabulary allows it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition.value)
-        for piece in pieces(batches, "text", ENCODED_BYTES):
-            ids, sizes = encoder.encode(pc.fill_null(piece.column("text"), ""))
-            data = np.insert(ids, np.cumsum(sizes), end_id).astype(width)
-            ends = np.concatenate([[0], np.cumsum(sizes + 1)]) * data.itemsize
-            rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*piece.drop_columns(["text"]).columns, rows.cast(pa.binary())],
-                                             [*piece.drop_columns(["text"]).schema.names, "ids"])
+        for neighbours in pieces(batches, "text", LOOKUP_BYTES):
+            group = list(pieces(iter([neighbours]), "text", ENCODED_BYTES))
+            encoded = encoder.encode_all([pc.fill_null(piece.column("text"), "") for piece in group])
+            for piece, (ids, sizes) in zip(group, encoded):
+                data = np.insert(ids, np.cumsum(sizes), end_id).astype(width)
+                ends = np.concatenate([[0], np.cumsum(sizes + 1)]) * data.itemsize
+                rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*piece.drop_columns(["text"]).columns, rows.cast(pa.binary())],
+                                                 [*piece.drop_columns(["text"]).schema.names, "ids"])
 
     return run
 

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -315,6 +316,24 @@ def test_frequent_words_are_encoded_once(monkeypatch):
     assert encoded.count("the") == 1 and encoded.count("aa") == 2
 
 
+def test_words_of_neighbouring_texts_are_encoded_once(monkeypatch):
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(tokens, "ENCODED_BYTES", 12)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE)
+    encoded, encode_letters = [], tokens.WordEncoder.encode_letters
+    monkeypatch.setattr(tokens.WordEncoder, "encode_letters", lambda self, parts: encoded.extend(parts) or encode_letters(self, parts))
+    with open(path, encoding="utf-8") as f:
+        definition = SimpleNamespace(value=f.read())
+    texts = ["the aa bb cc", "the dd Été ff", None, "the gg hh ii", "", "the aa, été"]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    rows = [np.frombuffer(ids, "<u2").tolist() for out in tokens._encode_texts(definition, tokens.END_ID, "<u2")(iter([batch]))
+            for ids in out.column("ids").to_pylist()]
+    tokenizer = Tokenizer.from_file(path)
+    assert rows == [tokenizer.encode(t or "", add_special_tokens=False).ids + [tokens.END_ID] for t in texts]
+    assert encoded.count("the") == encoded.count("aa") == 1
+
+
 def test_code_lengths_are_complete_and_limited():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 34, 55], float)
     for limit in (4, 5, 9):
