@@ -50,14 +50,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Substrings:
-    """64-bit hashes of any substrings of one buffer, each in constant time."""
+    """64-bit hashes of any substrings of one buffer, each in constant time.
+
+    The buffer holds bytes, or 64-bit hashes that stand for longer symbols.
+    """
 
     _byte_values = np.random.default_rng(20240229).integers(0, 2**64, 256, dtype=np.uint64)
 
     def __init__(self, data: np.ndarray):
         self.inverse = powers(pow(_BASE, -1, 2**64), len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self._byte_values[data] * powers(_BASE, len(data)), out=self.sums[1:])
+        values = self._byte_values[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * powers(_BASE, len(data)), out=self.sums[1:])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))

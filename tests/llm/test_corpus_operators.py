@@ -65,6 +65,20 @@ def test_repeated_passages(spark, texts, members, monkeypatch):
         assert bytes(got[i][2]) == bytes(x for x, gone in zip(d, cut) if not gone)
 
 
+@pytest.mark.parametrize("members", [20_000, 1])
+def test_repeated_passages_of_over_50_words(spark, texts, members, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MAX_MEMBERS", members)
+    shared = [f"w{i}" for i in range(51)]
+    texts = [*texts, "a " + " ".join(shared) + " b", "c\n" + "\n".join(shared) + " d", " ".join(shared[1:]) + " e", "é " * 60]
+    words = [WORD.findall(t or "") for t in texts]
+    seen = Counter(tuple(w[k:k + 51]) for w in words for k in range(len(w) - 50))
+    got = rows_of(repeated_passages.remove_repeats(table(spark, texts)), "doc_id", "passages")
+    for i, w in enumerate(words):
+        inside = {k + j for k in range(len(w) - 50) if seen[tuple(w[k:k + 51])] > 1 for j in range(51)}
+        assert [j for a, b in got[i][0] for j in range(a, b)] == sorted(inside)
+    assert [len(got[len(texts) - k][0]) for k in (4, 3, 2)] == [1, 1, 0]
+
+
 def shingles(text):
     words = WORD.findall((text or "").translate({i: i + 32 for i in range(65, 91)}))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
